@@ -133,6 +133,16 @@ def strict_timestamp_ntz(c) -> Column:
                                            hh, mi, ss.cast("decimal(8,6)")))
 
 
+def seconds_to_ntz(seconds) -> Column:
+    """Epoch seconds as a wall-clock ``timestamp_ntz`` (UTC), time-zone free."""
+    s = as_col(seconds)
+    day = F.date_from_unix_date(F.floor(s / 86400).cast("int"))
+    rem = s - F.floor(s / 86400) * 86400
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day),
+                                F.floor(rem / 3600).cast("int"), F.floor(rem % 3600 / 60).cast("int"),
+                                (rem % 60).cast("decimal(8,6)"))
+
+
 def epoch_seconds(c, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Unix seconds of text in ``pattern``; NULL when it does not match.
 
