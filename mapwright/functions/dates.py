@@ -78,7 +78,7 @@ def year_month(c) -> Column:
     return F.when(is_iso_date(c), F.substring(c, 1, 7))
 
 
-_LENIENT = r"(?s)^\s*(\d{4})-(\d{1,2})-(\d{1,2})([ T].*)?$"
+_LENIENT = r"(?s)^\s*(\d{4})-(\d{1,2})-(\d{1,2})([ T].*)?\s*\z"
 
 
 def lenient_date(c) -> Column:

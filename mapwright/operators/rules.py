@@ -122,12 +122,13 @@ def check_rules(rules: list[Rule], input_columns: Iterable[str]) -> list[tuple[R
 
 
 def effective_rules(rules: list[Rule]) -> list[Rule]:
-    """Drop rules overridden by a later rule of the same name (ignoring case).
+    """Drop rules overridden by a later rule with the same output column
+    (ignoring case).
 
     ``rules`` must be in ``seq`` order; the survivors keep that order.
     """
-    last = {r.name.lower(): i for i, r in enumerate(rules)}
-    return [r for i, r in enumerate(rules) if last[r.name.lower()] == i]
+    last = {r.output_column.lower(): i for i, r in enumerate(rules)}
+    return [r for i, r in enumerate(rules) if last[r.output_column.lower()] == i]
 
 
 def _ref(env: dict, name: str) -> Column:

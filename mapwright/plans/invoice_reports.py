@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from mapwright.functions import checks, dates, numbers, text
 from mapwright.operators import aggregates as A
 from mapwright.operators.lines import distinct_lines
+from mapwright.plans.sql_fragments import WS, amount as amount_sql, iso_date_ok, qty
 from mapwright.sources.tables import invoice_lines
 
 # Month rule of the standard rule set: two characters from the 6th.
@@ -47,6 +48,12 @@ def quantity_by_line_number(spark: SparkSession, base_dir: str) -> DataFrame:
                        numbers.cast_int("quantity").cast("bigint"), "Sum")
 
 
+QUANTITY_BY_LINE_NUMBER_SQL = f"""
+SELECT invoice_line_number, CAST(sum({qty("quantity")}) AS BIGINT) AS "Sum"
+FROM invoice_lines GROUP BY 1
+"""
+
+
 def commodity_distinct_per_mode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact number of distinct commodity codes per raw ship mode."""
     return A.group_count_distinct(invoice_lines(spark, base_dir), ["ship_mode"], "erp_commodity_id")
@@ -96,6 +103,18 @@ def date_shape_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.count_if(dates.is_iso_date(d)).alias("valid_lines")))
 
 
+DATE_SHAPE_BY_FILE_SQL = f"""
+SELECT file_name,
+       count(*) FILTER (WHERE accounting_date IS NULL) AS null_lines,
+       count(*) FILTER (WHERE accounting_date IS NOT NULL
+                        AND regexp_matches(accounting_date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|NULL')) AS more_lines,
+       count(*) FILTER (WHERE accounting_date IS NOT NULL
+                        AND NOT regexp_matches(accounting_date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|NULL')) AS less_lines,
+       count(*) FILTER (WHERE {iso_date_ok("accounting_date")}) AS valid_lines
+FROM (SELECT DISTINCT file_name, line_no, accounting_date FROM invoice_lines) GROUP BY 1
+"""
+
+
 def late_line_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines loaded more than thirty days after their accounting date."""
     lines = distinct_lines(invoice_lines(spark, base_dir), ["accounting_date", "loaded_at"])
@@ -105,6 +124,16 @@ def late_line_report(spark: SparkSession, base_dir: str) -> DataFrame:
             .where(F.col("days_late") > 30))
 
 
+LATE_LINE_REPORT_SQL = f"""
+SELECT * FROM (
+  SELECT DISTINCT file_name, line_no, accounting_date, loaded_at,
+         CAST(date_diff('day', CAST(try_strptime(accounting_date, '%Y-%m-%d') AS DATE),
+                        CAST(loaded_at AS DATE)) AS INTEGER) AS days_late
+  FROM invoice_lines WHERE {iso_date_ok("accounting_date")})
+WHERE days_late > 30
+"""
+
+
 def _valid_month_lines(spark, base_dir, columns):
     lines = distinct_lines(invoice_lines(spark, base_dir), ["accounting_date", *columns])
     return (lines.where(dates.is_iso_date("accounting_date"))
@@ -121,6 +150,15 @@ def monthly_amount_filled(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.sum(numbers.parse_amount(filled)).try_cast("decimal(18,2)").alias("amount_total")))
 
 
+MONTHLY_AMOUNT_FILLED_SQL = f"""
+SELECT substring(accounting_date, 1, 7) AS month, count(*) AS lines,
+       count(*) FILTER (WHERE amount IS NULL) AS filled_lines,
+       CAST(sum({amount_sql("coalesce(amount, '0.00')")}) AS DECIMAL(18, 2)) AS amount_total
+FROM (SELECT DISTINCT file_name, line_no, accounting_date, amount FROM invoice_lines)
+WHERE {iso_date_ok("accounting_date")} GROUP BY 1
+"""
+
+
 def monthly_quantity_by_commodity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quantity per month and raw commodity code over distinct lines."""
     lines = _valid_month_lines(spark, base_dir, ["erp_commodity_id", "quantity"])
@@ -130,6 +168,13 @@ def monthly_quantity_by_commodity(spark: SparkSession, base_dir: str) -> DataFra
                  F.sum(numbers.cast_int("quantity")).cast("bigint").alias("total_qty")))
 
 
+MONTHLY_QUANTITY_BY_COMMODITY_SQL = f"""
+SELECT substring(accounting_date, 1, 7) AS month, erp_commodity_id AS commodity, count(*) AS lines,
+       CAST(sum({qty("quantity")}) AS BIGINT) AS total_qty
+FROM (SELECT DISTINCT file_name, line_no, accounting_date, erp_commodity_id, quantity FROM invoice_lines)
+WHERE {iso_date_ok("accounting_date")} AND erp_commodity_id IS NOT NULL GROUP BY 1, 2
+"""
+
 TOP_N_COMMODITIES = 10
 
 
@@ -146,6 +191,14 @@ def top_commodities_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("month", "rank", "commodity", "total_qty"))
 
 
+TOP_COMMODITIES_BY_MONTH_SQL = """
+SELECT month, CAST(rank AS INTEGER) AS rank, commodity, total_qty FROM (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY total_qty DESC, commodity COLLATE "C" ASC) AS rank
+  FROM (""" + MONTHLY_QUANTITY_BY_COMMODITY_SQL + """) WHERE total_qty IS NOT NULL)
+WHERE rank <= 10
+"""
+
+
 def city_normalization_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """How raw city spellings collapse under the canonical form."""
     lines = invoice_lines(spark, base_dir).where(F.col("city").isNotNull())
@@ -156,6 +209,13 @@ def city_normalization_report(spark: SparkSession, base_dir: str) -> DataFrame:
                            F.count(F.lit(1)).over(w).alias("spellings"))
 
 
+CITY_NORMALIZATION_REPORT_SQL = f"""
+SELECT city, canonical, lines, count(*) OVER (PARTITION BY canonical) AS spellings FROM (
+  SELECT city, lower(trim(regexp_replace(city, '{WS}+', ' ', 'g'), ' ')) AS canonical, count(*) AS lines
+  FROM invoice_lines WHERE city IS NOT NULL GROUP BY city)
+"""
+
+
 def commodity_code_normalization(spark: SparkSession, base_dir: str) -> DataFrame:
     """Canonical commodity codes with the lines and raw spellings behind them."""
     per_raw = (invoice_lines(spark, base_dir).groupBy("erp_commodity_id")
@@ -166,6 +226,17 @@ def commodity_code_normalization(spark: SparkSession, base_dir: str) -> DataFram
             .agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("spellings")))
 
 
+COMMODITY_CODE_NORMALIZATION_SQL = f"""
+WITH c AS (
+  SELECT erp_commodity_id, count(*) AS n,
+         regexp_replace(translate(trim(erp_commodity_id, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)),
+                                  'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'),
+                        '^([A-Z]{{5}})([0-9]{{5}})$', '\\1-\\2') AS code
+  FROM invoice_lines GROUP BY 1)
+SELECT code, sum(n)::BIGINT AS lines, count(*) AS spellings FROM c
+WHERE regexp_full_match(code, '[A-Z]{{5}}-[0-9]{{5}}') GROUP BY 1
+"""
+
 OUTLIER_MIN_LINES = 20
 OUTLIER_FACTOR = 10
 
@@ -190,6 +261,17 @@ def quantity_outliers_by_commodity(spark: SparkSession, base_dir: str) -> DataFr
             .select("file_name", "line_no", "commodity", "qty", "median_qty"))
 
 
+QUANTITY_OUTLIERS_BY_COMMODITY_SQL = f"""
+WITH l AS (SELECT file_name, line_no, erp_commodity_id AS commodity, {qty("quantity")} AS qty
+           FROM (SELECT DISTINCT file_name, line_no, erp_commodity_id, quantity FROM invoice_lines)),
+k AS (SELECT * FROM l WHERE commodity IS NOT NULL AND qty IS NOT NULL),
+m AS (SELECT commodity, CAST(quantile_disc(qty, 0.5) AS INTEGER) AS median_qty FROM k
+      GROUP BY 1 HAVING count(*) >= 20)
+SELECT file_name, line_no, commodity, qty, median_qty FROM k JOIN m USING (commodity)
+WHERE qty > 10 * median_qty
+"""
+
+
 REVIEW_SAMPLE_SIZE = 5
 REVIEW_SAMPLE_SEED = 17
 
@@ -252,3 +334,22 @@ def approx_heavy_commodities(spark: SparkSession, base_dir: str) -> DataFrame:
     return (per_code
             .where(F.col("commodity").isNotNull() & (F.col("lines_est") >= n_lines * HEAVY_SHARE))
             .select("commodity", "lines_est"))
+
+
+COLUMN_NULL_PROFILE_SQL = """
+SELECT column_name, total, nulls, empties, blanks FROM (
+""" + "\nUNION ALL\n".join(
+    f"SELECT {i} AS o, '{c}' AS column_name, count(*) AS total, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    + (f"count(*) FILTER (WHERE {c} = '') AS empties, "
+       f"count(*) FILTER (WHERE regexp_full_match({c}, '{WS}+')) AS blanks"
+       if t == "s" else "0::BIGINT AS empties, 0::BIGINT AS blanks")
+    + " FROM invoice_lines"
+    for i, (c, t) in enumerate([("file_name", "s"), ("line_no", "n"), ("loaded_at", "n"),
+                                ("accounting_date", "s"), ("quantity", "s"), ("invoice_id", "s"),
+                                ("invoice_line_number", "s"), ("erp_commodity_id", "s"),
+                                ("amount", "s"), ("city", "s"), ("ship_mode", "s")])) + ") ORDER BY o"
+
+COLUMN_DISTINCT_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c}) AS distinct_values FROM invoice_lines"
+    for c in ["file_name", "line_no", "loaded_at", "accounting_date", "quantity", "invoice_id",
+              "invoice_line_number", "erp_commodity_id", "amount", "city", "ship_mode"])

@@ -259,3 +259,39 @@ def carrier_monthly_rate_cost(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.sum(F.when(F.col("picked_rate").isNotNull(), n).otherwise(0)).alias("priced"),
                  F.sum(F.when(F.col("n_rates") > 1, n).otherwise(0)).alias("ambiguous"),
                  F.sum(F.col("picked_rate") * n).alias("cost")))
+
+
+def lane_network_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Places grouped into connected freight networks by shipment and rate lanes.
+
+    ``network`` is the smallest place (code-point order) of the network and
+    ``size`` its number of places.
+    """
+    from mapwright.operators.graph import connected_components
+    ships = shipments(spark, base_dir).select(F.col("origin").alias("src"),
+                                              F.col("destination").alias("dst"))
+    rates = freight_rates(spark, base_dir).select(F.col("rate_origin").alias("src"),
+                                                  F.col("rate_destination").alias("dst"))
+    links = ships.unionByName(rates)
+    places = (links.select(F.col("src").alias("v")).unionByName(links.select(F.col("dst").alias("v")))
+              .where(F.col("v").isNotNull()))
+    edges = links.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    labels = connected_components(places, edges)
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "label").select(F.col("v").alias("place"),
+                                              F.col("label").alias("network"), "size")
+
+
+LANE_NETWORK_COMPONENTS_SQL = """
+WITH RECURSIVE links AS (
+  SELECT origin AS s, destination AS d FROM shipments WHERE origin IS NOT NULL AND destination IS NOT NULL
+  UNION SELECT rate_origin, rate_destination FROM freight_rates
+   WHERE rate_origin IS NOT NULL AND rate_destination IS NOT NULL),
+e AS (SELECT s, d FROM links UNION SELECT d, s FROM links),
+places AS (SELECT origin AS p FROM shipments UNION SELECT destination FROM shipments
+           UNION SELECT rate_origin FROM freight_rates UNION SELECT rate_destination FROM freight_rates),
+reach(p, q) AS (SELECT p, p FROM places WHERE p IS NOT NULL
+                UNION SELECT reach.p, e.d FROM reach JOIN e ON reach.q = e.s),
+lab AS (SELECT p, min(q COLLATE "C") AS network FROM reach GROUP BY p)
+SELECT p AS place, network, count(*) OVER (PARTITION BY network) AS size FROM lab
+"""

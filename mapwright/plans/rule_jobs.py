@@ -229,9 +229,7 @@ def ruleset_effective_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     from pyspark.sql import Window
     rules = rule_mappings(spark, base_dir).withColumn("ruleset", F.lower("transformation"))
-    name = F.lower(F.when(F.col("command") == "FillNull",
-                          F.coalesce(F.get(F.split("logic", r"\|"), 1), F.col("output_column")))
-                   .otherwise(F.col("output_column")))
+    name = F.lower(F.col("output_column"))
     rules = rules.withColumn("__name", name)
     by_name = Window.partitionBy("ruleset", "__name").orderBy(F.col("seq").desc())
     ranked = (rules.withColumn("__k", F.row_number().over(by_name))

@@ -15,11 +15,12 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="mapwright-tests-")
     session = build_session("local[4]", "mapwright-tests", shuffle_partitions=4,
-                            checkpoint_dir=os.path.join(scratch, "checkpoints"),
                             extra_conf={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        scratch = tempfile.mkdtemp(prefix="mapwright-tests-")
+        session.conf.set("spark.checkpoint.dir", scratch)
     yield session
 
 
