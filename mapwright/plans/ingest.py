@@ -107,3 +107,10 @@ def incremental_file_ingest(spark: SparkSession, base_dir: str, target: str | No
     target = target or job_dir(spark, "incremental_file_ingest")
     run_ingest(spark, landed_files(spark, base_dir), invoice_lines(spark, base_dir), target)
     return read_ingested(spark, target)
+
+
+INCREMENTAL_FILE_INGEST_SQL = """
+WITH r AS (SELECT file_path, row_number() OVER (ORDER BY received_at, file_path COLLATE "C") AS batch_order
+           FROM landed_files WHERE feed = 'erp')
+SELECT DISTINCT l.*, r.batch_order FROM invoice_lines l JOIN r ON l.file_name = r.file_path
+"""

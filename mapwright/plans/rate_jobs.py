@@ -20,6 +20,7 @@ from mapwright.operators.lookup import (
 )
 from mapwright.session import job_dir
 from mapwright.sources.csv import inline_table
+from mapwright.plans.sql_fragments import ts_seconds
 from mapwright.sources.tables import SHIPMENT_COLUMNS, freight_rates, shipments
 
 # Order that decides the current version of a shipment: the last record by
@@ -295,3 +296,102 @@ reach(p, q) AS (SELECT p, p FROM places WHERE p IS NOT NULL
 lab AS (SELECT p, min(q COLLATE "C") AS network FROM reach GROUP BY p)
 SELECT p AS place, network, count(*) OVER (PARTITION BY network) AS size FROM lab
 """
+
+
+_RATES_SQL = f"""
+  SELECT *, {ts_seconds("rate_effective_date")} AS e, {ts_seconds("rate_expiry_date")} AS x
+  FROM freight_rates"""
+
+_CURRENT_SHIPMENTS_SQL = """
+  SELECT * EXCLUDE (k) FROM (
+    SELECT *, row_number() OVER (PARTITION BY shipment_id ORDER BY received_at DESC NULLS LAST,
+             source_file COLLATE "C" DESC NULLS LAST, shipped_at COLLATE "C" DESC NULLS LAST,
+             destination COLLATE "C" DESC NULLS LAST, carrier COLLATE "C" DESC NULLS LAST,
+             origin COLLATE "C" DESC NULLS LAST) AS k
+    FROM shipments) WHERE k = 1"""
+
+
+def _lookup_sql(groups: str) -> str:
+    return f"""
+WITH r AS ({_RATES_SQL}),
+s AS (SELECT DISTINCT carrier, origin, destination, shipped_at, {ts_seconds("shipped_at")} AS t FROM ({groups})),
+m AS (SELECT s.*, r.ocean_l1q_ou, r.e FROM s LEFT JOIN r
+        ON s.carrier = r.rate_carrier AND s.origin = r.rate_origin
+       AND s.destination = r.rate_destination AND s.t BETWEEN r.e AND r.x AND r.e <= r.x)
+SELECT carrier, origin, destination, shipped_at, count(DISTINCT ocean_l1q_ou) AS n_rates,
+       arg_min(ocean_l1q_ou, (e, ocean_l1q_ou)) FILTER (WHERE ocean_l1q_ou IS NOT NULL) AS picked_rate
+FROM m GROUP BY carrier, origin, destination, shipped_at"""
+
+
+QUOTE_RATES_FOR_GIVEN_SHIPMENTS_SQL = _lookup_sql(
+    "SELECT * FROM (VALUES " + ", ".join("(" + ", ".join(f"'{v}'" for v in row) + ")"
+                                          for row in QUOTE_ROWS)
+    + ") t(carrier, origin, destination, shipped_at)")
+
+UNMATCHED_SHIPMENTS_SQL = f"""
+WITH r AS ({_RATES_SQL}),
+s AS (SELECT carrier, origin, destination, shipped_at, {ts_seconds("shipped_at")} AS t, count(*) AS shipments
+      FROM shipments GROUP BY ALL),
+hit AS (SELECT DISTINCT s.carrier, s.origin, s.destination, s.shipped_at FROM s JOIN r
+          ON s.carrier = r.rate_carrier AND s.origin = r.rate_origin
+         AND s.destination = r.rate_destination AND s.t BETWEEN r.e AND r.x),
+lanes AS (SELECT DISTINCT rate_carrier, rate_origin, rate_destination FROM freight_rates)
+SELECT carrier, origin, destination, shipped_at,
+       CASE WHEN t IS NULL THEN 'bad_time'
+            WHEN NOT EXISTS (SELECT 1 FROM lanes WHERE rate_carrier = s.carrier AND rate_origin = s.origin
+                                                  AND rate_destination = s.destination) THEN 'no_lane'
+            ELSE 'no_period' END AS reason, shipments
+FROM s WHERE NOT EXISTS (SELECT 1 FROM hit WHERE hit.carrier IS NOT DISTINCT FROM s.carrier
+                           AND hit.origin IS NOT DISTINCT FROM s.origin
+                           AND hit.destination IS NOT DISTINCT FROM s.destination
+                           AND hit.shipped_at IS NOT DISTINCT FROM s.shipped_at)
+"""
+
+LANE_RATE_HISTORY_SQL = f"""
+WITH u AS (SELECT * FROM ({_RATES_SQL}) WHERE e IS NOT NULL AND x IS NOT NULL AND e <= x
+           AND ocean_l1q_ou IS NOT NULL),
+o AS (SELECT *, max(x) OVER (PARTITION BY rate_carrier, rate_origin, rate_destination, ocean_l1q_ou
+                             ORDER BY e, x ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM u),
+g AS (SELECT *, sum(CASE WHEN prev IS NULL OR e > prev + 1 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY rate_carrier, rate_origin, rate_destination, ocean_l1q_ou
+                        ORDER BY e, x ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS island FROM o)
+SELECT rate_carrier, rate_origin, rate_destination, ocean_l1q_ou,
+       CAST(make_timestamp(CAST(min(e) * 1000000 AS BIGINT)) AS TIMESTAMP) AS valid_from,
+       CAST(make_timestamp(CAST(max(x) * 1000000 AS BIGINT)) AS TIMESTAMP) AS valid_to, count(*) AS rates
+FROM g GROUP BY rate_carrier, rate_origin, rate_destination, ocean_l1q_ou, island
+"""
+
+RATE_TABLE_VALIDATION_SQL = f"""
+WITH r AS ({_RATES_SQL}),
+u AS (SELECT * FROM r WHERE e IS NOT NULL AND x IS NOT NULL AND e <= x),
+amb AS (SELECT a.rate_id FROM u a JOIN u b ON a.rate_carrier = b.rate_carrier AND a.rate_origin = b.rate_origin
+          AND a.rate_destination = b.rate_destination AND a.rate_id <> b.rate_id
+          AND a.e <= b.x AND b.e <= a.x
+        WHERE NOT coalesce(a.ocean_l1q_ou = b.ocean_l1q_ou, false)),
+c AS (SELECT rate_id, list_filter([CASE WHEN e IS NULL THEN 'bad_effective' END,
+                                   CASE WHEN x IS NULL THEN 'bad_expiry' END,
+                                   CASE WHEN x < e THEN 'inverted' END,
+                                   CASE WHEN ocean_l1q_ou IS NULL THEN 'no_amount' END,
+                                   CASE WHEN rate_id IN (SELECT rate_id FROM amb) THEN 'ambiguous' END],
+                                  lambda v: v IS NOT NULL) AS reasons FROM r)
+SELECT * FROM c WHERE len(reasons) > 0
+"""
+
+MONTHLY_LANE_VOLUME_SQL = f"""
+SELECT carrier, origin, destination, substring(shipped_at, 1, 7) AS month, count(shipment_id) AS shipments
+FROM ({_CURRENT_SHIPMENTS_SQL})
+WHERE carrier IS NOT NULL AND origin IS NOT NULL AND destination IS NOT NULL
+  AND {ts_seconds("shipped_at")} IS NOT NULL
+GROUP BY ALL
+"""
+
+CARRIER_MONTHLY_RATE_COST_SQL = f"""
+WITH cur AS (SELECT * FROM ({_CURRENT_SHIPMENTS_SQL}) WHERE {ts_seconds("shipped_at")} IS NOT NULL),
+lk AS ({_lookup_sql("SELECT * FROM cur")})
+SELECT cur.carrier, substring(cur.shipped_at, 1, 7) AS month, count(*) AS shipments,
+       count(lk.picked_rate) AS priced, count(*) FILTER (WHERE lk.n_rates > 1) AS ambiguous,
+       sum(lk.picked_rate) AS cost
+FROM cur JOIN lk ON cur.carrier IS NOT DISTINCT FROM lk.carrier AND cur.origin IS NOT DISTINCT FROM lk.origin
+  AND cur.destination IS NOT DISTINCT FROM lk.destination AND cur.shipped_at = lk.shipped_at
+GROUP BY 1, 2
+"""

@@ -286,3 +286,50 @@ def route_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
         "ruleset",
         F.coalesce(F.col("routes") - 1, F.lit(0)).cast("bigint").alias("shadowed_routes"),
         F.coalesce("ruleset_rules", F.lit(0)).cast("bigint").alias("ruleset_rules"))
+
+
+RULESET_EFFECTIVE_RULES_SQL = """
+WITH r AS (SELECT *, lower(transformation) AS ruleset, lower(output_column) AS nm FROM rule_mappings),
+k AS (SELECT *, row_number() OVER (PARTITION BY ruleset, nm ORDER BY seq DESC) AS k,
+             count(*) OVER (PARTITION BY ruleset, nm) - 1 AS shadowed FROM r)
+SELECT ruleset, seq, output_column, command, logic,
+       CAST(row_number() OVER (PARTITION BY ruleset ORDER BY seq) AS INTEGER) AS position,
+       CAST(shadowed AS BIGINT) AS shadowed
+FROM k WHERE k = 1
+"""
+
+_STEM_SQL = "lower(split_part(regexp_replace({0}, '^.*/', ''), '.', 1))"
+
+UNROUTED_FILES_SQL = f"""
+SELECT file_path, feed, received_at, {_STEM_SQL.format("file_path")} AS stem, declared_rows
+FROM landed_files
+WHERE {_STEM_SQL.format("file_path")} NOT IN (SELECT lower(file_config_name) FROM file_routes)
+"""
+
+ROUTE_COVERAGE_SQL = f"""
+WITH f AS (SELECT {_STEM_SQL.format("file_path")} AS stem, count(*) AS files FROM landed_files GROUP BY 1),
+l AS (SELECT {_STEM_SQL.format("file_name")} AS stem, count(*) AS lines FROM invoice_lines GROUP BY 1),
+r AS (SELECT lower(file_config_name) AS stem, arg_min(transformation, seq) AS ruleset, count(*) AS n
+      FROM file_routes GROUP BY 1),
+m AS (SELECT lower(transformation) AS rs, count(*) AS n FROM rule_mappings GROUP BY 1)
+SELECT f.stem, f.files, coalesce(l.lines, 0)::BIGINT AS lines, r.ruleset,
+       coalesce(r.n - 1, 0)::BIGINT AS shadowed_routes, coalesce(m.n, 0)::BIGINT AS ruleset_rules
+FROM f LEFT JOIN l USING (stem) LEFT JOIN r USING (stem) LEFT JOIN m ON m.rs = lower(r.ruleset)
+"""
+
+APPLY_NAMED_RULESET_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM invoice_lines),
+v AS (SELECT file_name, line_no,
+        accounting_date AS src_date, 'ERP|EU' AS source_system, 'INV-' || invoice_id AS invoice_ref,
+        NULL::VARCHAR AS blank_col, substring(accounting_date, 1, 4) AS period_year,
+        CASE WHEN regexp_full_match(accounting_date, '\d{4}-\d{2}-\d{2}')
+             THEN strftime(try_strptime(accounting_date, '%Y-%m-%d'), '%d-%m-%Y') END AS date_dmy,
+        CASE WHEN erp_commodity_id = '' THEN '' ELSE 'CMD-' || erp_commodity_id END AS commodity_ref,
+        coalesce(amount, '0.00') AS amount, 'INV-' || invoice_id || '-L' AS line_key,
+        CASE WHEN ship_mode = 'AIR' THEN ship_mode ELSE city END AS mode_or_city,
+        coalesce(city, ship_mode) AS city_or_mode, substring(accounting_date, 6, 3) AS period_month
+      FROM d)
+SELECT file_name, line_no, output_column, value FROM v
+UNPIVOT INCLUDE NULLS (value FOR output_column IN (src_date, source_system, invoice_ref, blank_col,
+  period_year, date_dmy, commodity_ref, amount, line_key, mode_or_city, city_or_mode, period_month))
+"""
