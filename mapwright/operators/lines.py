@@ -12,21 +12,24 @@ def distinct_lines(lines: DataFrame, columns=None) -> DataFrame:
     """One row per distinct ``(file_name, line_no)``.
 
     Rows that agree on the line key are copies of each other (loader double
-    inserts), so keeping any one of them is exact.  Only ``columns`` (plus
-    the key) are carried through the shuffle; the hash aggregate combines
-    copies map-side, so a heavily copied line never lands whole on one task.
+    inserts), so the distinct rows of the key plus any other columns are
+    exactly one row per line.  Only ``columns`` (plus the key) are carried
+    through the shuffle.  A plain ``distinct`` plans as a hash aggregate that
+    combines copies on each map task (keeping other columns with ``first``
+    would force a sort-based aggregate), so a heavily copied line never lands
+    whole on one task.
     """
     columns = list(columns) if columns is not None else INVOICE_COLUMNS
     keep = LINE_KEY + [c for c in columns if c not in LINE_KEY]
-    return lines.select(*keep).dropDuplicates(LINE_KEY)
+    return lines.select(*keep).distinct()
 
 
 def dedupe_with_copies(lines: DataFrame) -> DataFrame:
-    """One row per distinct line with ``copies``, how often it was loaded."""
-    others = [c for c in lines.columns if c not in LINE_KEY]
-    return (lines.groupBy(*LINE_KEY)
-            .agg(*[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies"))
-            .select(*lines.columns, "copies"))
+    """One row per distinct stored row with ``copies``, how often it occurs.
+
+    Groups on every column (NULL equal to NULL) with a hash aggregate.
+    """
+    return lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def latest_per_key(df: DataFrame, keys, order) -> DataFrame:
