@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ SHIP_MODES = ["AIR", "SEA", "FTL", "LTL", "RAIL", "PARCEL"]
 HOLDOUT_SHARE = 0.2
 SEED = 42
 
+log = logging.getLogger(__name__)
+
 
 def ship_mode_label(c) -> F.Column:
     """The usable mode of a raw value (trimmed, upper-cased), else NULL."""
@@ -37,15 +41,14 @@ def line_features() -> dict:
     }
 
 
-def predict_missing_ship_mode(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFrame:
-    """A predicted mode for every line whose ship mode is missing or unusable.
+def predict_ship_modes(lines: DataFrame, seed: int = SEED) -> DataFrame:
+    """A predicted mode for every distinct line whose ship mode is missing or unusable.
 
     Trained on labelled lines minus a seeded 20% hold-out; the model is kept
     only if it beats the majority mode on the hold-out, else every line gets
     the majority mode.
     """
-    lines = distinct_lines(invoice_lines(spark, base_dir)).withColumn(
-        "label", ship_mode_label(F.col("ship_mode")))
+    lines = distinct_lines(lines).withColumn("label", ship_mode_label(F.col("ship_mode")))
     bucket = F.abs(F.xxhash64(F.lit(seed), *LINE_KEY)) % 1000
     lines = lines.withColumn("__holdout", bucket < int(HOLDOUT_SHARE * 1000))
     feats = line_features()
@@ -55,5 +58,12 @@ def predict_missing_ship_mode(spark: SparkSession, base_dir: str, seed: int = SE
     model = classify.fit(train, LINE_KEY, "label", feats, SHIP_MODES)
     model_acc, majority_acc = classify.accuracy(model, held, LINE_KEY, "label", feats)
     model.use_model = model_acc > majority_acc
+    log.info("ship-mode model hold-out accuracy %.4f, majority rule %.4f, using %s",
+             model_acc, majority_acc, "model" if model.use_model else "majority")
     unlabelled = lines.where(F.col("label").isNull())
     return classify.predict(model, unlabelled, LINE_KEY, feats, "predicted_mode")
+
+
+def predict_missing_ship_mode(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFrame:
+    """Fill missing or unusable ship modes with a mode predicted from the line."""
+    return predict_ship_modes(invoice_lines(spark, base_dir), seed)
