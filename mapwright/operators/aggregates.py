@@ -66,8 +66,14 @@ def describe_columns(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
 
 
 def describe_table(df: DataFrame) -> DataFrame:
-    """Spark's ``describe``: count, mean, stddev, min and max as text."""
-    return df.describe()
+    """Spark's ``describe``: count, mean, stddev, min and max as text.
+
+    Columns are renamed around the call so names with dots, spaces or
+    hyphens are described like any other.
+    """
+    safe = [f"c{i}" for i in range(len(df.columns))]
+    out = df.toDF(*safe).describe()
+    return out.toDF("summary", *df.columns)
 
 
 

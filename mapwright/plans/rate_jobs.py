@@ -395,3 +395,24 @@ FROM cur JOIN lk ON cur.carrier IS NOT DISTINCT FROM lk.carrier AND cur.origin I
   AND cur.destination IS NOT DISTINCT FROM lk.destination AND cur.shipped_at = lk.shipped_at
 GROUP BY 1, 2
 """
+
+
+def shipment_rate_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every (distinct shipment group, valid rate) pair of the lookup before it
+    is collapsed; groups without a rate keep one row with NULL rate fields."""
+    groups = shipments(spark, base_dir).select(*SHIPMENT_GROUP).distinct()
+    matched = match_rates(groups, freight_rates(spark, base_dir))
+    return matched.select(*SHIPMENT_GROUP, "rate_id", "ocean_l1q_ou",
+                          seconds_to_ntz("__eff").alias("valid_from"),
+                          seconds_to_ntz("__exp").alias("valid_to"))
+
+
+SHIPMENT_RATE_MATCHES_SQL = f"""
+WITH r AS ({_RATES_SQL}),
+s AS (SELECT DISTINCT carrier, origin, destination, shipped_at, {ts_seconds("shipped_at")} AS t FROM shipments)
+SELECT s.carrier, s.origin, s.destination, s.shipped_at, r.rate_id, r.ocean_l1q_ou,
+       CAST(make_timestamp(CAST(r.e * 1000000 AS BIGINT)) AS TIMESTAMP) AS valid_from,
+       CAST(make_timestamp(CAST(r.x * 1000000 AS BIGINT)) AS TIMESTAMP) AS valid_to
+FROM s LEFT JOIN r ON s.carrier = r.rate_carrier AND s.origin = r.rate_origin
+  AND s.destination = r.rate_destination AND s.t BETWEEN r.e AND r.x AND r.e <= r.x
+"""
