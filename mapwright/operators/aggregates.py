@@ -68,12 +68,13 @@ def describe_columns(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
 def describe_table(df: DataFrame) -> DataFrame:
     """Spark's ``describe``: count, mean, stddev, min and max as text.
 
+    Numeric and text columns are described (Spark skips other types).
     Columns are renamed around the call so names with dots, spaces or
     hyphens are described like any other.
     """
-    safe = [f"c{i}" for i in range(len(df.columns))]
+    safe = {f"c{i}": name for i, name in enumerate(df.columns)}
     out = df.toDF(*safe).describe()
-    return out.toDF("summary", *df.columns)
+    return out.toDF(*[safe.get(c, c) for c in out.columns])
 
 
 
