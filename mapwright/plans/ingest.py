@@ -2,17 +2,18 @@
 
 Files are ranked by arrival (``received_at``, then path) among the ERP feed.
 A run loads every file not yet in the progress log with one scan of the
-lines: the lines of the pending files are de-duplicated and written
-partitioned by the file's rank, then the files are appended to the progress
-log.  Readers only see lines of logged files, so a run stopped anywhere
-leaves nothing half-visible, and the next run rewrites exactly the
-partitions of files still pending (dynamic partition overwrite), so no line
-is ever visible twice.
+lines: the lines of the pending files are de-duplicated and written to a
+folder of their own run, partitioned by the file's rank; then the files are
+appended to the progress log with that run.  Readers only see lines of a
+file from the run that logged it, so a run stopped anywhere leaves nothing
+half-visible, nothing is ever overwritten or deleted, and no line is ever
+visible twice.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ from mapwright.operators.joins import broadcast_if_small
 from mapwright.session import job_dir
 from mapwright.sources.tables import INVOICE_COLUMNS, LINE_KEY, invoice_lines, landed_files
 
-LOG_SCHEMA = "file_path string, batch_order bigint"
+LOG_SCHEMA = "file_path string, batch_order bigint, run string"
+RANK_SCHEMA = "file_path string, batch_order bigint"
 
 
 def _log_path(target: str) -> str:
@@ -34,7 +36,7 @@ def _data_path(target: str) -> str:
 
 
 def read_progress(spark: SparkSession, target: str) -> DataFrame:
-    """Files already loaded (``file_path``, ``batch_order``)."""
+    """Files already loaded (``file_path``, ``batch_order``, ``run``)."""
     try:
         return spark.read.parquet(_log_path(target))
     except AnalysisException:
@@ -51,7 +53,7 @@ def rank_files(spark: SparkSession, landed: DataFrame) -> DataFrame:
     erp = landed.where(F.col("feed") == "erp").select("file_path", "received_at") \
         .orderBy("received_at", "file_path")
     ranked = erp.rdd.zipWithIndex().map(lambda p: (p[0]["file_path"], p[1] + 1))
-    return spark.createDataFrame(ranked, LOG_SCHEMA)
+    return spark.createDataFrame(ranked, RANK_SCHEMA)
 
 
 def run_ingest(spark: SparkSession, landed: DataFrame, lines: DataFrame, target: str,
@@ -72,12 +74,11 @@ def run_ingest(spark: SparkSession, landed: DataFrame, lines: DataFrame, target:
     if n == 0:
         pending.unpersist()
         return 0
+    run = uuid.uuid4().hex
     picked = lines.join(broadcast_if_small(pending.withColumnRenamed("file_path", "file_name")),
-                        "file_name").dropDuplicates(LINE_KEY)
-    (picked.select(*INVOICE_COLUMNS, "batch_order").write
-     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_order").parquet(_data_path(target)))
-    pending.write.mode("append").parquet(_log_path(target))
+                        "file_name").select(*INVOICE_COLUMNS, "batch_order").distinct()
+    picked.write.partitionBy("batch_order").parquet(os.path.join(_data_path(target), f"run={run}"))
+    pending.withColumn("run", F.lit(run)).write.mode("append").parquet(_log_path(target))
     pending.unpersist()
     return n
 
@@ -90,8 +91,8 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     except AnalysisException:
         return spark.createDataFrame([], invoice_lines_schema_with_order(spark))
     return data.join(done, (data["batch_order"] == done["batch_order"])
-                     & (data["file_name"] == done["file_path"]), "left_semi") \
-        .select(*INVOICE_COLUMNS, "batch_order")
+                     & (data["file_name"] == done["file_path"]) & (data["run"] == done["run"]),
+                     "left_semi").select(*INVOICE_COLUMNS, "batch_order")
 
 
 def invoice_lines_schema_with_order(spark: SparkSession) -> str:

@@ -190,7 +190,7 @@ def rate_table_validation(spark: SparkSession, base_dir: str, out_dir: str | Non
     checked = rate_problems(freight_rates(spark, base_dir))
     out_dir = out_dir or job_dir(spark, "rate_table_validation")
     outcome = F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
-    checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome") \
+    checked.withColumn("outcome", outcome).write.partitionBy("outcome") \
         .parquet(os.path.join(out_dir, "rates"))
     quarantined = spark.read.parquet(os.path.join(out_dir, "rates")).where(
         F.col("outcome") == "quarantine")

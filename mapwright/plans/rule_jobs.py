@@ -263,7 +263,7 @@ def unrouted_files(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     unrouted = routed.where(F.col("ruleset").isNull()).select(
         "file_path", "feed", "received_at", "stem", "declared_rows")
     out_dir = out_dir or os.path.join(job_dir(spark, "unrouted_files"), "quarantine")
-    unrouted.write.mode("overwrite").parquet(out_dir)
+    unrouted.write.parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 

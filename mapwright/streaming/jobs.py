@@ -37,10 +37,10 @@ def read_stream(spark: SparkSession, path: str, schema: str,
     return reader.parquet(path)
 
 
-def _batch_writer(out_dir: str, fmt: str = "parquet"):
-    """``foreachBatch`` sink writing ``<out_dir>/batch=<id>`` (replay-safe)."""
+def _batch_writer(out_dir: str):
+    """``foreachBatch`` sink writing ``<out_dir>/batch=<id>`` once (replay-safe)."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(os.path.join(out_dir, f"batch={batch_id}"))
+        store.write_once(batch, os.path.join(out_dir, f"batch={batch_id}"))
     return write
 
 
@@ -125,8 +125,7 @@ def start_hourly_arrivals(stream: DataFrame, out_dir: str, checkpoint: str,
     kept across batches, so nothing waits for a watermark to be emitted.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        hourly_file_counts(batch).write.mode("overwrite").parquet(
-            os.path.join(out_dir, f"batch={batch_id}"))
+        store.write_once(hourly_file_counts(batch), os.path.join(out_dir, f"batch={batch_id}"))
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if trigger_once else writer).start()
@@ -147,8 +146,8 @@ def start_quarantine_lines(stream: DataFrame, out_dir: str, checkpoint: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         outcome = F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
-        (batch.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome")
-         .parquet(os.path.join(out_dir, f"batch={batch_id}")))
+        store.write_once(batch.withColumn("outcome", outcome),
+                         os.path.join(out_dir, f"batch={batch_id}"), ["outcome"])
 
     writer = checked.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if trigger_once else writer).start()
@@ -172,10 +171,9 @@ def start_route_and_map(stream: DataFrame, plan: RM.RoutingPlan, out_dir: str, c
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.cache()
-        RM.map_routed(batch, plan, INVOICE_COLUMNS).write.mode("overwrite").parquet(
-            os.path.join(out_dir, "mapped", f"batch={batch_id}"))
-        RM.quarantined(batch).write.mode("overwrite").parquet(
-            os.path.join(out_dir, "quarantine", f"batch={batch_id}"))
+        store.write_once(RM.map_routed(batch, plan, INVOICE_COLUMNS),
+                         os.path.join(out_dir, "mapped", f"batch={batch_id}"))
+        store.write_once(RM.quarantined(batch), os.path.join(out_dir, "quarantine", f"batch={batch_id}"))
         batch.unpersist()
 
     writer = tagged.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -202,8 +200,7 @@ def start_shipment_rate_lookup(stream: DataFrame, rates: DataFrame, out_dir: str
     groups = stream.select(*SHIPMENT_GROUP).dropDuplicates(SHIPMENT_GROUP)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rate_lookup(batch, rates).write.mode("overwrite").parquet(
-            os.path.join(out_dir, f"batch={batch_id}"))
+        store.write_once(rate_lookup(batch, rates), os.path.join(out_dir, f"batch={batch_id}"))
 
     writer = groups.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if trigger_once else writer).start()
