@@ -1,8 +1,8 @@
 """Connected components of an undirected graph held as an edge table.
 
-Min-label propagation: every vertex starts with its own label and repeatedly
-takes the smallest label among itself and its neighbours, until no label
-changes.  Each round is one join of the (de-duplicated) edges with the labels
+Min-label propagation with shortcutting: every vertex starts with its own
+label and repeatedly takes the smallest label among itself, its neighbours
+and its label's label, until no label changes.  Each round is one join of the (de-duplicated) edges with the labels
 and one grouped ``min``, which combines map-side, so a vertex with a huge
 degree is never gathered on one task.  After every round the labels are cut
 from their lineage with a reliable ``checkpoint()`` into the shared
@@ -39,7 +39,13 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     for _ in range(max_rounds):
         offers = (both.join(labels.withColumnRenamed("v", "src"), "src")
                   .select(F.col("dst").alias("v"), "label"))
-        new = (labels.unionByName(offers).groupBy("v").agg(F.min("label").alias("label"))
+        proposed = labels.unionByName(offers).groupBy("v").agg(F.min("label").alias("label"))
+        # Shortcut: a vertex may also take its label's label, which lies in
+        # the same component and is no larger; long chains then collapse in
+        # a logarithmic number of rounds instead of one hop per round.
+        hop = proposed.select(F.col("v").alias("label"), F.col("label").alias("__via"))
+        new = (proposed.join(hop, "label", "left")
+               .select("v", F.least("label", F.coalesce("__via", "label")).alias("label"))
                .checkpoint())
         changed = (new.join(labels.withColumnRenamed("label", "old"), "v")
                    .where(F.col("label") != F.col("old")).limit(1).count())

@@ -131,6 +131,23 @@ def effective_rules(rules: list[Rule]) -> list[Rule]:
     return [r for i, r in enumerate(rules) if last[r.output_column.lower()] == i]
 
 
+def referenced_columns(rules: list[Rule], columns) -> list[str]:
+    """The input columns (of ``columns``) that ``rules`` read or fill, in
+    table order.  Names compare ignoring case."""
+    wanted = set()
+    for rule in rules:
+        spec = COMMANDS.get(rule.command)
+        if spec is None:
+            continue
+        args = rule.args
+        wanted.update(args[i].lower() for i in spec.columns if i < len(args))
+        if spec.reads_dependent and rule.dependent_column:
+            wanted.add(rule.dependent_column.lower())
+        if rule.command == "FillNull" and len(args) >= 2:
+            wanted.add(args[1].lower())
+    return [c for c in columns if c.lower() in wanted]
+
+
 def _ref(env: dict, name: str) -> Column:
     return env[name.lower()][1]
 

@@ -20,10 +20,9 @@ from mapwright.sources.tables import (
 
 
 def _single_rule(spark, base_dir, rule: R.Rule, value_name: str = "value") -> DataFrame:
-    lines = distinct_lines(invoice_lines(spark, base_dir))
+    lines = invoice_lines(spark, base_dir)
+    lines = distinct_lines(lines, R.referenced_columns([rule], lines.columns))
     long = R.apply_rules_long(lines, [rule], LINE_KEY)
-    if rule.command == "FillNull":
-        return long.select(*LINE_KEY, F.col("value").alias(value_name))
     return long.select(*LINE_KEY, F.col("value").alias(value_name))
 
 
@@ -169,10 +168,11 @@ def apply_named_ruleset(spark: SparkSession, base_dir: str, name: str = NAMED_RU
     The set's rules are checked before any line is read; the first invalid
     rule (by seq) fails the job.
     """
-    lines = distinct_lines(invoice_lines(spark, base_dir))
+    table = invoice_lines(spark, base_dir)
     all_rules = R.load_rules(rule_mappings(spark, base_dir), name)
     counted = R.effective_rules(all_rules)
-    _raise_if_set_invalid(all_rules, counted, lines.columns)
+    _raise_if_set_invalid(all_rules, counted, table.columns)
+    lines = distinct_lines(table, R.referenced_columns(counted, table.columns))
     return R.apply_rules_long(lines, counted, LINE_KEY, check=False)
 
 
