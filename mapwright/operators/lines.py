@@ -21,7 +21,10 @@ def distinct_lines(lines: DataFrame, columns=None) -> DataFrame:
     """
     columns = list(columns) if columns is not None else INVOICE_COLUMNS
     keep = LINE_KEY + [c for c in columns if c not in LINE_KEY]
-    return lines.select(*keep).distinct()
+    # The key is never NULL.  Saying so up front gives every branch that
+    # joins on it the same plan below the shuffle, so Spark can reuse it.
+    has_key = F.col("file_name").isNotNull() & F.col("line_no").isNotNull()
+    return lines.select(*keep).where(has_key).distinct()
 
 
 def dedupe_with_copies(lines: DataFrame) -> DataFrame:
