@@ -416,3 +416,72 @@ SELECT s.carrier, s.origin, s.destination, s.shipped_at, r.rate_id, r.ocean_l1q_
 FROM s LEFT JOIN r ON s.carrier = r.rate_carrier AND s.origin = r.rate_origin
   AND s.destination = r.rate_destination AND s.t BETWEEN r.e AND r.x AND r.e <= r.x
 """
+
+
+def lane_rate_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stretches of time inside a lane's rate history with no usable, priced rate.
+
+    Usable rates with an amount are merged per lane (overlapping or touching
+    periods join); each gap runs from one second after a merged stretch ends
+    to one second before the next begins.  Shipments in a gap cannot be
+    priced, so this is the list of rate periods to fill.
+    """
+    from pyspark.sql import Window
+    usable = (rate_bounds(freight_rates(spark, base_dir))
+              .where(F.col("__usable") & F.col("ocean_l1q_ou").isNotNull()))
+    stretches = merge_touching(usable, RATE_LANE, "__eff", "__exp", gap=1)
+    nxt = F.lead("__eff").over(Window.partitionBy(*RATE_LANE).orderBy("__eff"))
+    gaps = stretches.withColumn("__next", nxt).where(F.col("__next").isNotNull())
+    return gaps.select(*RATE_LANE,
+                       seconds_to_ntz(F.col("__exp") + 1).alias("gap_from"),
+                       seconds_to_ntz(F.col("__next") - 1).alias("gap_to"),
+                       (F.col("__next") - F.col("__exp") - 1).cast("bigint").alias("gap_seconds"))
+
+
+LANE_RATE_GAPS_SQL = f"""
+WITH u AS (SELECT * FROM ({_RATES_SQL}) WHERE e IS NOT NULL AND x IS NOT NULL AND e <= x
+           AND ocean_l1q_ou IS NOT NULL),
+o AS (SELECT *, max(x) OVER (PARTITION BY rate_carrier, rate_origin, rate_destination
+                             ORDER BY e, x ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM u),
+g AS (SELECT *, sum(CASE WHEN prev IS NULL OR e > prev + 1 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY rate_carrier, rate_origin, rate_destination
+                        ORDER BY e, x ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS island FROM o),
+s AS (SELECT rate_carrier, rate_origin, rate_destination, min(e) AS lo, max(x) AS hi FROM g
+      GROUP BY rate_carrier, rate_origin, rate_destination, island),
+n AS (SELECT *, lead(lo) OVER (PARTITION BY rate_carrier, rate_origin, rate_destination ORDER BY lo) AS nxt FROM s)
+SELECT rate_carrier, rate_origin, rate_destination,
+       CAST(make_timestamp(CAST((hi + 1) * 1000000 AS BIGINT)) AS TIMESTAMP) AS gap_from,
+       CAST(make_timestamp(CAST((nxt - 1) * 1000000 AS BIGINT)) AS TIMESTAMP) AS gap_to,
+       CAST(nxt - hi - 1 AS BIGINT) AS gap_seconds
+FROM n WHERE nxt IS NOT NULL
+"""
+
+SHIPMENT_CONTENT = ["carrier", "origin", "destination", "shipped_at"]
+
+
+def shipment_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shipments delivered in more than one version, with what changed.
+
+    A version is a distinct (carrier, origin, destination, shipped_at) of a
+    shipment id, NULL equal to NULL.  Counts are distinct counts that combine
+    map-side; nothing per shipment is collected.
+    """
+    ships = shipments(spark, base_dir)
+    changed = {c: (F.count_distinct(F.struct(c)) > 1).alias(f"{c}_changed") for c in SHIPMENT_CONTENT}
+    return (ships.groupBy("shipment_id")
+            .agg(F.count_distinct(F.struct(*SHIPMENT_CONTENT)).alias("versions"),
+                 F.min("received_at").alias("first_received"),
+                 F.max("received_at").alias("last_received"),
+                 *changed.values())
+            .where(F.col("versions") > 1))
+
+
+SHIPMENT_CORRECTIONS_SQL = """
+SELECT shipment_id, count(DISTINCT (carrier, origin, destination, shipped_at)) AS versions,
+       min(received_at) AS first_received, max(received_at) AS last_received,
+       count(DISTINCT (carrier,)) > 1 AS carrier_changed, count(DISTINCT (origin,)) > 1 AS origin_changed,
+       count(DISTINCT (destination,)) > 1 AS destination_changed,
+       count(DISTINCT (shipped_at,)) > 1 AS shipped_at_changed
+FROM shipments GROUP BY 1
+HAVING count(DISTINCT (carrier, origin, destination, shipped_at)) > 1
+"""
