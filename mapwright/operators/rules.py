@@ -69,13 +69,6 @@ class Rule:
     def args(self) -> list[str]:
         return ("" if self.logic is None else self.logic).split("|")
 
-    @property
-    def name(self) -> str:
-        """The column the rule writes: FillNull writes its target column."""
-        if self.command == "FillNull" and len(self.args) >= 2:
-            return self.args[1]
-        return self.output_column
-
     def describe(self) -> str:
         where = f"seq {self.seq}" if self.seq is not None else "rule"
         return f"{where} ({self.command} -> {self.output_column!r}, logic {self.logic!r})"

@@ -21,7 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 from mapwright.operators.joins import broadcast_if_small
 from mapwright.session import job_dir
-from mapwright.sources.tables import INVOICE_COLUMNS, LINE_KEY, invoice_lines, landed_files
+from mapwright.sources.tables import INVOICE_COLUMNS, invoice_lines, landed_files
 
 LOG_SCHEMA = "file_path string, batch_order bigint, run string"
 RANK_SCHEMA = "file_path string, batch_order bigint"

@@ -18,9 +18,10 @@ from mapwright.operators.lines import latest_per_key
 from mapwright.operators.lookup import (
     LANE, RATE_LANE, SHIPMENT_GROUP, match_rates, rate_bounds, rate_lookup, resolve_lookup,
 )
+from mapwright.plans import sql_fragments as Q
+from mapwright.plans.sql_fragments import ts_seconds
 from mapwright.session import job_dir
 from mapwright.sources.csv import inline_table
-from mapwright.plans.sql_fragments import ts_seconds
 from mapwright.sources.tables import SHIPMENT_COLUMNS, freight_rates, shipments
 
 # Order that decides the current version of a shipment: the last record by
@@ -39,26 +40,19 @@ def shipment_rate_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     return rate_lookup(shipments(spark, base_dir), freight_rates(spark, base_dir))
 
 
-_READ_RATES_SQL = r"""
-  SELECT *, CASE WHEN regexp_full_match(rate_effective_date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
-                 THEN epoch(try_strptime(rate_effective_date, '%Y-%m-%d %H:%M:%S')) END AS e,
-            CASE WHEN regexp_full_match(rate_expiry_date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
-                 THEN epoch(try_strptime(rate_expiry_date, '%Y-%m-%d %H:%M:%S')) END AS x
-  FROM freight_rates"""
-
-SHIPMENT_RATE_LOOKUP_SQL = r"""
-WITH r AS (""" + _READ_RATES_SQL + r"""),
-s AS (SELECT DISTINCT carrier, origin, destination, shipped_at,
-             CASE WHEN regexp_full_match(shipped_at, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
-                  THEN epoch(try_strptime(shipped_at, '%Y-%m-%d %H:%M:%S')) END AS t
-      FROM shipments),
+def _lookup_sql(groups: str) -> str:
+    return f"""
+WITH r AS ({Q.RATES_WITH_SECONDS_SQL}),
+s AS (SELECT DISTINCT carrier, origin, destination, shipped_at, {ts_seconds("shipped_at")} AS t FROM ({groups})),
 m AS (SELECT s.*, r.ocean_l1q_ou, r.e FROM s LEFT JOIN r
         ON s.carrier = r.rate_carrier AND s.origin = r.rate_origin
-       AND s.destination = r.rate_destination AND s.t BETWEEN r.e AND r.x)
+       AND s.destination = r.rate_destination AND s.t BETWEEN r.e AND r.x AND r.e <= r.x)
 SELECT carrier, origin, destination, shipped_at, count(DISTINCT ocean_l1q_ou) AS n_rates,
        arg_min(ocean_l1q_ou, (e, ocean_l1q_ou)) FILTER (WHERE ocean_l1q_ou IS NOT NULL) AS picked_rate
-FROM m GROUP BY carrier, origin, destination, shipped_at
-"""
+FROM m GROUP BY carrier, origin, destination, shipped_at"""
+
+
+SHIPMENT_RATE_LOOKUP_SQL = _lookup_sql("SELECT * FROM shipments")
 
 
 # Shipments priced on request: (carrier, origin, destination, shipped_at).
@@ -298,38 +292,13 @@ SELECT p AS place, network, count(*) OVER (PARTITION BY network) AS size FROM la
 """
 
 
-_RATES_SQL = f"""
-  SELECT *, {ts_seconds("rate_effective_date")} AS e, {ts_seconds("rate_expiry_date")} AS x
-  FROM freight_rates"""
-
-_CURRENT_SHIPMENTS_SQL = """
-  SELECT * EXCLUDE (k) FROM (
-    SELECT *, row_number() OVER (PARTITION BY shipment_id ORDER BY received_at DESC NULLS LAST,
-             source_file COLLATE "C" DESC NULLS LAST, shipped_at COLLATE "C" DESC NULLS LAST,
-             destination COLLATE "C" DESC NULLS LAST, carrier COLLATE "C" DESC NULLS LAST,
-             origin COLLATE "C" DESC NULLS LAST) AS k
-    FROM shipments) WHERE k = 1"""
-
-
-def _lookup_sql(groups: str) -> str:
-    return f"""
-WITH r AS ({_RATES_SQL}),
-s AS (SELECT DISTINCT carrier, origin, destination, shipped_at, {ts_seconds("shipped_at")} AS t FROM ({groups})),
-m AS (SELECT s.*, r.ocean_l1q_ou, r.e FROM s LEFT JOIN r
-        ON s.carrier = r.rate_carrier AND s.origin = r.rate_origin
-       AND s.destination = r.rate_destination AND s.t BETWEEN r.e AND r.x AND r.e <= r.x)
-SELECT carrier, origin, destination, shipped_at, count(DISTINCT ocean_l1q_ou) AS n_rates,
-       arg_min(ocean_l1q_ou, (e, ocean_l1q_ou)) FILTER (WHERE ocean_l1q_ou IS NOT NULL) AS picked_rate
-FROM m GROUP BY carrier, origin, destination, shipped_at"""
-
-
 QUOTE_RATES_FOR_GIVEN_SHIPMENTS_SQL = _lookup_sql(
     "SELECT * FROM (VALUES " + ", ".join("(" + ", ".join(f"'{v}'" for v in row) + ")"
                                           for row in QUOTE_ROWS)
     + ") t(carrier, origin, destination, shipped_at)")
 
 UNMATCHED_SHIPMENTS_SQL = f"""
-WITH r AS ({_RATES_SQL}),
+WITH r AS ({Q.RATES_WITH_SECONDS_SQL}),
 s AS (SELECT carrier, origin, destination, shipped_at, {ts_seconds("shipped_at")} AS t, count(*) AS shipments
       FROM shipments GROUP BY ALL),
 hit AS (SELECT DISTINCT s.carrier, s.origin, s.destination, s.shipped_at FROM s JOIN r
@@ -348,7 +317,7 @@ FROM s WHERE NOT EXISTS (SELECT 1 FROM hit WHERE hit.carrier IS NOT DISTINCT FRO
 """
 
 LANE_RATE_HISTORY_SQL = f"""
-WITH u AS (SELECT * FROM ({_RATES_SQL}) WHERE e IS NOT NULL AND x IS NOT NULL AND e <= x
+WITH u AS (SELECT * FROM ({Q.RATES_WITH_SECONDS_SQL}) WHERE e IS NOT NULL AND x IS NOT NULL AND e <= x
            AND ocean_l1q_ou IS NOT NULL),
 o AS (SELECT *, max(x) OVER (PARTITION BY rate_carrier, rate_origin, rate_destination, ocean_l1q_ou
                              ORDER BY e, x ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM u),
@@ -362,7 +331,7 @@ FROM g GROUP BY rate_carrier, rate_origin, rate_destination, ocean_l1q_ou, islan
 """
 
 RATE_TABLE_VALIDATION_SQL = f"""
-WITH r AS ({_RATES_SQL}),
+WITH r AS ({Q.RATES_WITH_SECONDS_SQL}),
 u AS (SELECT * FROM r WHERE e IS NOT NULL AND x IS NOT NULL AND e <= x),
 amb AS (SELECT a.rate_id FROM u a JOIN u b ON a.rate_carrier = b.rate_carrier AND a.rate_origin = b.rate_origin
           AND a.rate_destination = b.rate_destination AND a.rate_id <> b.rate_id
@@ -379,14 +348,14 @@ SELECT * FROM c WHERE len(reasons) > 0
 
 MONTHLY_LANE_VOLUME_SQL = f"""
 SELECT carrier, origin, destination, substring(shipped_at, 1, 7) AS month, count(shipment_id) AS shipments
-FROM ({_CURRENT_SHIPMENTS_SQL})
+FROM ({Q.CURRENT_SHIPMENTS_SQL})
 WHERE carrier IS NOT NULL AND origin IS NOT NULL AND destination IS NOT NULL
   AND {ts_seconds("shipped_at")} IS NOT NULL
 GROUP BY ALL
 """
 
 CARRIER_MONTHLY_RATE_COST_SQL = f"""
-WITH cur AS (SELECT * FROM ({_CURRENT_SHIPMENTS_SQL}) WHERE {ts_seconds("shipped_at")} IS NOT NULL),
+WITH cur AS (SELECT * FROM ({Q.CURRENT_SHIPMENTS_SQL}) WHERE {ts_seconds("shipped_at")} IS NOT NULL),
 lk AS ({_lookup_sql("SELECT * FROM cur")})
 SELECT cur.carrier, substring(cur.shipped_at, 1, 7) AS month, count(*) AS shipments,
        count(lk.picked_rate) AS priced, count(*) FILTER (WHERE lk.n_rates > 1) AS ambiguous,
@@ -408,7 +377,7 @@ def shipment_rate_matches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 SHIPMENT_RATE_MATCHES_SQL = f"""
-WITH r AS ({_RATES_SQL}),
+WITH r AS ({Q.RATES_WITH_SECONDS_SQL}),
 s AS (SELECT DISTINCT carrier, origin, destination, shipped_at, {ts_seconds("shipped_at")} AS t FROM shipments)
 SELECT s.carrier, s.origin, s.destination, s.shipped_at, r.rate_id, r.ocean_l1q_ou,
        CAST(make_timestamp(CAST(r.e * 1000000 AS BIGINT)) AS TIMESTAMP) AS valid_from,
@@ -439,7 +408,7 @@ def lane_rate_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 LANE_RATE_GAPS_SQL = f"""
-WITH u AS (SELECT * FROM ({_RATES_SQL}) WHERE e IS NOT NULL AND x IS NOT NULL AND e <= x
+WITH u AS (SELECT * FROM ({Q.RATES_WITH_SECONDS_SQL}) WHERE e IS NOT NULL AND x IS NOT NULL AND e <= x
            AND ocean_l1q_ou IS NOT NULL),
 o AS (SELECT *, max(x) OVER (PARTITION BY rate_carrier, rate_origin, rate_destination
                              ORDER BY e, x ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM u),

@@ -15,7 +15,7 @@ from mapwright.operators.routing import file_stem, route_files as route_files_op
 from mapwright.session import job_dir
 from mapwright.sources import csv as csv_io
 from mapwright.sources.tables import (
-    INVOICE_COLUMNS, LINE_KEY, file_routes, invoice_lines, landed_files, rule_mappings, shipments,
+    LINE_KEY, file_routes, invoice_lines, landed_files, rule_mappings, shipments,
 )
 
 

@@ -45,3 +45,19 @@ def line_reasons() -> str:
         "THEN 'bad_line_number' END, "
         "CASE WHEN NOT coalesce(regexp_full_match(erp_commodity_id, '[A-Z]{5}-[0-9]{5}'), false) "
         "THEN 'bad_commodity' END], lambda x: x IS NOT NULL)")
+
+
+# Rates with their bounds as epoch seconds (``e``, ``x``), NULL when unreadable.
+RATES_WITH_SECONDS_SQL = f"""
+  SELECT *, {ts_seconds("rate_effective_date")} AS e, {ts_seconds("rate_expiry_date")} AS x
+  FROM freight_rates"""
+
+# The current version of every shipment: the last record by arrival, file and
+# corrected fields (text in code-point order, NULL first).
+CURRENT_SHIPMENTS_SQL = """
+  SELECT * EXCLUDE (k) FROM (
+    SELECT *, row_number() OVER (PARTITION BY shipment_id ORDER BY received_at DESC NULLS LAST,
+             source_file COLLATE "C" DESC NULLS LAST, shipped_at COLLATE "C" DESC NULLS LAST,
+             destination COLLATE "C" DESC NULLS LAST, carrier COLLATE "C" DESC NULLS LAST,
+             origin COLLATE "C" DESC NULLS LAST) AS k
+    FROM shipments) WHERE k = 1"""

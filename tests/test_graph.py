@@ -1,6 +1,5 @@
 import random
 
-from pyspark.sql import functions as F
 
 from mapwright.operators.graph import connected_components
 

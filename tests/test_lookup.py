@@ -3,7 +3,6 @@
 import itertools
 import random
 
-from pyspark.sql import functions as F
 
 from mapwright.operators import intervals, lookup
 from mapwright.operators.joins import effective_date_join
