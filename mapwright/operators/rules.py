@@ -289,3 +289,26 @@ def load_rules(mappings: DataFrame, ruleset: str | None = None) -> list[Rule]:
     if len(rows) > MAX_RULES:
         raise RuleError(f"rule table has more than {MAX_RULES} rules")
     return rules_from_rows(rows)
+
+
+def set_problems(all_rules: list[Rule], input_columns) -> list[tuple[Rule, str]]:
+    """Problems of the rules that take effect in a set, each rule checked
+    against the input columns and the outputs of every earlier rule."""
+    seqs = {r.seq for r in effective_rules(all_rules)}
+    return [(r, why) for r, why in check_rules(all_rules, input_columns) if r.seq in seqs]
+
+
+def apply_ruleset(table: DataFrame, mappings: DataFrame, name: str) -> DataFrame:
+    """Map ``table`` with the rules of the set ``name`` (matched ignoring case).
+
+    The set's rules are collected from the rule table ``mappings``, checked
+    before any row is read (the first bad rule by seq raises ``RuleError``)
+    and applied as one projection.  An unknown set name has no rules and
+    returns the table unchanged.
+    """
+    all_rules = load_rules(mappings, name)
+    problems = set_problems(all_rules, table.columns)
+    if problems:
+        rule, reason = min(problems, key=lambda p: p[0].seq)
+        raise RuleError(f"invalid rule {rule.describe()}: {reason}")
+    return apply_rules(table, effective_rules(all_rules), check=False)

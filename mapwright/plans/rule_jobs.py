@@ -176,14 +176,8 @@ def apply_named_ruleset(spark: SparkSession, base_dir: str, name: str = NAMED_RU
     return R.apply_rules_long(lines, counted, LINE_KEY, check=False)
 
 
-def _set_problems(all_rules, counted, columns):
-    """Problems of the counted rules, each checked as the rule table reads."""
-    counted_seqs = {r.seq for r in counted}
-    return [(r, why) for r, why in R.check_rules(all_rules, columns) if r.seq in counted_seqs]
-
-
 def _raise_if_set_invalid(all_rules, counted, columns):
-    problems = _set_problems(all_rules, counted, columns)
+    problems = R.set_problems(all_rules, columns)
     if problems:
         rule, reason = min(problems, key=lambda p: p[0].seq)
         raise R.RuleError(f"invalid rule {rule.describe()}: {reason}")

@@ -147,3 +147,17 @@ def test_compiled_projection_equals_step_by_step(spark, rules):
     cols = [c for c in want.columns]
     assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == \
         sorted(map(tuple, want.select(*cols).collect()), key=repr)
+
+
+def test_apply_ruleset_from_a_rule_table(spark, df):
+    mappings = spark.createDataFrame(
+        [(1, "Set_A", "m", "accounting_date", "Substring", "accounting_date|6|2"),
+         (2, "set_a", "amount", "amount", "FillNull", "0|amount"),
+         (3, "other", "z", None, "Nope", "x")],
+        "seq int, transformation string, output_column string, dependent_column string, "
+        "command string, logic string")
+    out = R.apply_ruleset(df, mappings, "SET_A")
+    assert [r["m"] for r in out.collect()] == ["03", "02", None, "/2"]
+    assert R.apply_ruleset(df, mappings, "missing").columns == df.columns
+    with pytest.raises(R.RuleError, match="seq 3"):
+        R.apply_ruleset(df, mappings, "other")
