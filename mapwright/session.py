@@ -9,6 +9,7 @@ storage.  Tests and local runs set that option when building the session.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,12 +56,18 @@ def build_session(master: str = "local[*]", app_name: str = "mapwright",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder configured in ``spark.checkpoint.dir``.
 
-    Raises ``RuntimeError`` when the session has none: a job must not fall
-    back to a folder that only one machine can see.
+    A local session without the setting gets a scratch folder; on a cluster
+    the setting is required (``RuntimeError``): a job must not fall back to
+    a folder that only one machine can see.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A local session runs on one machine, so a scratch folder is shared
+        # by all of its tasks.
+        root = tempfile.mkdtemp(prefix="mapwright-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "

@@ -75,6 +75,7 @@ def start_dedupe_lines(stream: DataFrame, out_dir: str, checkpoint: str,
     return (writer.trigger(availableNow=True) if trigger_once else writer).start()
 
 
+MONTH_STATE_PARTITIONS = 4
 MONTH_RULE = Rule(output_column="month", dependent_column="accounting_date", command="Substring",
                   logic="accounting_date|6|2")
 
@@ -84,24 +85,29 @@ def start_monthly_quantity(stream: DataFrame, results: str, checkpoint: str,
     """Running quantity totals per month, kept in streaming state.
 
     No watermark: a line accounted long before it is loaded still counts.
-    The state holds one running total per month.  Each batch's changed
-    totals are merged into the versioned results table at ``results``.
+    The state holds one running total per month value, so it stays small;
+    after each batch the complete, current totals are committed as the next
+    version of the results table at ``results``.
     """
     spark = stream.sparkSession
     totals = (stream.select(rule_column(MONTH_RULE).alias("month"),
                             numbers.cast_int("quantity").alias("qty"))
               .groupBy("month").agg(F.sum(F.col("qty").cast("bigint")).alias("quantity_sum")))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        current = store.read_current(spark, results)
-        if current is not None:
-            kept = current.join(batch, current["month"].eqNullSafe(batch["month"]), "left_anti")
-            batch = kept.unionByName(batch)
+    def commit(batch: DataFrame, batch_id: int) -> None:
         store.commit_new_version(spark, results, batch)
 
-    writer = (totals.writeStream.outputMode("update").foreachBatch(merge)
+    writer = (totals.writeStream.outputMode("complete").foreachBatch(commit)
               .option("checkpointLocation", checkpoint))
-    return (writer.trigger(availableNow=True) if trigger_once else writer).start()
+    # Partial aggregation leaves one row per month and task before the
+    # shuffle, whatever the input size, so a few state partitions suffice.
+    # The count is fixed in the checkpoint when the query first starts.
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(MONTH_STATE_PARTITIONS))
+    try:
+        return (writer.trigger(availableNow=True) if trigger_once else writer).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def read_monthly_quantity(spark: SparkSession, results: str) -> DataFrame:
