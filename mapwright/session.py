@@ -66,8 +66,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root and spark.sparkContext.master.startswith("local"):
         # A local session runs on one machine, so a scratch folder is shared
         # by all of its tasks.
+        # ``spark.checkpoint.dir`` is a core setting that a running session
+        # cannot change, so the folder is registered with the context.
         root = tempfile.mkdtemp(prefix="mapwright-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "

@@ -18,9 +18,8 @@ def spark():
     session = build_session("local[4]", "mapwright-tests", shuffle_partitions=4,
                             extra_conf={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="mapwright-tests-")
-        session.conf.set("spark.checkpoint.dir", scratch)
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="mapwright-tests-"))
     yield session
 
 
