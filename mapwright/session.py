@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for the jobs in this package: adaptive execution
 # (runtime join conversion, partition coalescing, skew-join splitting) and a
@@ -82,3 +82,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return os.path.join(checkpoint_root(spark), "mapwright", job, uuid.uuid4().hex)
+
+
+def stage(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the shared folder and read it back.
+
+    Used where several branches of one job need the same shuffled result:
+    they then read the staged columns they need (pruned at the scan) instead
+    of each recomputing the shuffle, and the lineage is cut at the stage, so a
+    lost executor costs a re-read rather than a recomputation.
+    """
+    path = os.path.join(job_dir(spark, job), "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
