@@ -2,8 +2,8 @@
 
 Files are ranked by arrival (``received_at``, then path) among the ERP feed.
 A run loads every file not yet in the progress log with one scan of the
-lines: the lines of the pending files are de-duplicated and written to a
-folder of their own run, partitioned by the file's rank; then the files are
+lines: the lines of the pending files are de-duplicated and written, with the file's
+rank as a column, to a folder of their own run; then the files are
 appended to the progress log with that run.  Readers only see lines of a
 file from the run that logged it, so a run stopped anywhere leaves nothing
 half-visible, nothing is ever overwritten or deleted, and no line is ever
@@ -77,7 +77,11 @@ def run_ingest(spark: SparkSession, landed: DataFrame, lines: DataFrame, target:
     run = uuid.uuid4().hex
     picked = lines.join(broadcast_if_small(pending.withColumnRenamed("file_path", "file_name")),
                         "file_name").select(*INVOICE_COLUMNS, "batch_order").distinct()
-    picked.write.partitionBy("batch_order").parquet(os.path.join(_data_path(target), f"run={run}"))
+    # batch_order stays a column: a folder per file would make every task
+    # write one small file per landed file.  Sorting within each task keeps
+    # the Parquet min/max statistics of batch_order tight for readers.
+    picked.sortWithinPartitions("batch_order").write.parquet(
+        os.path.join(_data_path(target), f"run={run}"))
     pending.withColumn("run", F.lit(run)).write.mode("append").parquet(_log_path(target))
     pending.unpersist()
     return n

@@ -55,7 +55,7 @@ def test_incremental_ingest_restarts_without_repeats(spark, tmp_path):
     # a stopped run: data of the next files written, progress not yet logged
     pending = ingest.rank_files(spark, landed).join(ingest.read_progress(spark, target), "file_path", "left_anti")
     part = lines.join(pending.withColumnRenamed("file_path", "file_name"), "file_name").dropDuplicates(["file_name", "line_no"])
-    part.select(*lines.columns, "batch_order").write.partitionBy("batch_order") \
+    part.select(*lines.columns, "batch_order").write \
         .parquet(os.path.join(target, "lines", "run=stopped"))
     assert ingest.read_ingested(spark, target).select("file_name").distinct().count() == 2
     while ingest.run_ingest(spark, landed, lines, target, max_files=3):
