@@ -12,6 +12,7 @@ from mapwright.operators import rules as R
 from mapwright.operators.joins import broadcast_if_small
 from mapwright.operators.lines import distinct_lines
 from mapwright.operators.routing import file_stem, route_files as route_files_op, winning_routes
+from mapwright.plans.route_and_map import MAX_ROUTES
 from mapwright.session import job_dir
 from mapwright.sources import csv as csv_io
 from mapwright.sources.tables import (
@@ -188,7 +189,9 @@ def _ruleset_targets(spark, base_dir) -> dict[str, str]:
     comes from the 'shipments' stem, else 'invoice_lines'."""
     rows = file_routes(spark, base_dir).select(
         F.lower("transformation").alias("ruleset"),
-        F.lower("file_config_name").alias("stem")).distinct().collect()
+        F.lower("file_config_name").alias("stem")).distinct().limit(MAX_ROUTES + 1).collect()
+    if len(rows) > MAX_ROUTES:
+        raise ValueError(f"more than {MAX_ROUTES} routes")
     stems: dict[str, set] = {}
     for r in rows:
         stems.setdefault(r["ruleset"], set()).add(r["stem"])
