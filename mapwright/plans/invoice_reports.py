@@ -331,8 +331,11 @@ def approx_heavy_commodities(spark: SparkSession, base_dir: str) -> DataFrame:
     per_code = lines.groupBy(F.col("erp_commodity_id").alias("commodity")).agg(
         F.count(F.lit(1)).alias("lines_est"))
     n_lines = per_code.agg(F.sum("lines_est")).scalar()
-    return (per_code
-            .where(F.col("commodity").isNotNull() & (F.col("lines_est") >= n_lines * HEAVY_SHARE))
+    # The NULL-code test reads the aggregated count too, so the optimizer
+    # cannot push it below the aggregate; both branches then plan the same
+    # shuffle and Spark runs it once.
+    counted = F.when(F.col("commodity").isNotNull(), F.col("lines_est"))
+    return (per_code.where(counted >= n_lines * HEAVY_SHARE)
             .select("commodity", "lines_est"))
 
 
