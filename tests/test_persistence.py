@@ -102,3 +102,22 @@ def test_control_table_reader_keeps_line_order_and_commas(spark, tmp_path):
                                                  "command", "logic"])
     got = [tuple(r) for r in df.orderBy("seq").collect()]
     assert got == [(1, "SET_A", "b", "null", "StaticValue", "EU, VAT"), (2, "set_a", "a", "x", "DirectMap", "x")]
+
+
+def test_stage_round_trips_below_the_checkpoint_folder(spark):
+    from mapwright.session import checkpoint_root, stage
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "k int, v string")
+    staged = stage(spark, df, "stage_test")
+    assert rows(staged, ["k", "v"]) == rows(df, ["k", "v"])
+    from urllib.parse import urlparse
+    root = os.path.normpath(urlparse(checkpoint_root(spark)).path)
+    assert staged.inputFiles()
+    assert all(os.path.normpath(urlparse(p).path).startswith(root + os.sep) for p in staged.inputFiles())
+
+
+def test_staged_resent_detection_matches_unstaged_lines(spark):
+    lines = spark.read.parquet(f"{data_dir('odd')}/invoice_lines.parquet")
+    hashed = D.hashed_content_lines(lines)
+    staged = D.staged_content_lines(spark, lines, "resent_test")
+    cols = ["file_name", "original_file", "lines"]
+    assert rows(D.resent_files(staged), cols) == rows(D.resent_files(hashed), cols)
