@@ -9,7 +9,6 @@ storage.  Tests and local runs set that option when building the session.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +32,9 @@ RECOMMENDED_CONF = {
 }
 
 
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def build_session(master: str = "local[*]", app_name: str = "mapwright",
                   shuffle_partitions: int | None = None,
                   checkpoint_dir: str | None = None,
@@ -56,20 +58,10 @@ def build_session(master: str = "local[*]", app_name: str = "mapwright",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder configured in ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a scratch folder; on a cluster
-    the setting is required (``RuntimeError``): a job must not fall back to
-    a folder that only one machine can see.
+    The setting (or a checkpoint folder registered with the context) is
+    required: a job must not fall back to a folder only one machine can see.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        # A local session runs on one machine, so a scratch folder is shared
-        # by all of its tasks.
-        # ``spark.checkpoint.dir`` is a core setting that a running session
-        # cannot change, so the folder is registered with the context.
-        root = tempfile.mkdtemp(prefix="mapwright-")
-        spark.sparkContext.setCheckpointDir(root)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
@@ -93,5 +85,14 @@ def stage(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     lost executor costs a re-read rather than a recomputation.
     """
     path = os.path.join(job_dir(spark, job), "stage")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    before = spark.conf.get(CLEAN_SHUFFLES, None)
+    # The staged files replace the shuffle files, which can go at once.
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        df.select("*").write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(CLEAN_SHUFFLES)
+        else:
+            spark.conf.set(CLEAN_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
