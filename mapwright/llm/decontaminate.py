@@ -140,50 +140,50 @@ def _hits(index: Index, words: Words, threshold: float, overlap: float):
             yield t, item, score, *shares
 
 
-def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, overlap: float = 0.6,
-                         text: str = "text", doc_id: str = "doc_id", item_id: str = "item_id",
-                         item_text: str = "text") -> DataFrame:
-    """Every benchmark item that a training text contains.
-
-    Returns ``doc_id``, ``item_id``, ``score`` (share of the item's own BM25
-    score reached by the best passage), ``question_overlap`` and
-    ``answer_overlap``; texts without an item have no row.  A-Z count as a-z.
-    An item of one sentence is all answer.  NULL, empty and blank texts and items
-    match nothing.  Repeated rows of either table give repeated rows.
+def with_benchmark_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, overlap: float = 0.6,
+                         text: str = "text", item_id: str = "item_id", item_text: str = "text",
+                         into: str = "benchmark_items") -> DataFrame:
+    """Add to each text the benchmark items it contains.
+
+    Keeps the rows and columns of ``docs`` and adds ``into`` (replaced if it
+    exists): an array of structs with ``item_id``, ``score`` (share of the item's own
+    BM25 score reached by the best passage), ``question_overlap`` and
+    ``answer_overlap``; empty for clean texts.  A-Z count as a-z.  An item of one
+    sentence is all answer.  NULL, empty and blank texts and items match nothing.
+    Repeated items are reported once each.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text")).where("text IS NOT NULL")
     passes = int(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // INDEX_BYTES + 1
-    schema = (f"doc_id {docs.schema[doc_id].dataType.simpleString()}, "
-              f"item_id {items.schema['item_id'].dataType.simpleString()}, "
-              "score double, question_overlap double, answer_overlap double")
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-
-    def matcher(shared):
-        def run(batches):
-            index = shared.value
-            for batch in batches:
-                for block in blocks(batch, "text"):
-                    hits = list(_hits(index, Words(block.column("text")), threshold, overlap))
-                    columns = [list(c) for c in zip(*hits)] or [[]] * 5
-                    yield pa.RecordBatch.from_arrays(
-                        [block.column("doc_id").take(pa.array(columns[0], pa.int64())),
-                         pa.array([index.ids[i] for i in columns[1]], batch_type)]
-                        + [pa.array(c, pa.float64()) for c in columns[2:]],
-                        ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
-        return run
-
-    batch_type = items.select("item_id").limit(0).toArrow().schema.field(0).type
-    found = None
+    kind = (f"array<struct<item_id: {items.schema['item_id'].dataType.simpleString()}, score: double, "
+            "question_overlap: double, answer_overlap: double>>")
+
+    def finder(shared):
+        @F.arrow_udf(kind)
+        def find(texts: pa.Array) -> pa.Array:
+            index, ends, rows = shared.value, [0], []
+            for block in blocks(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
+                hits = sorted(_hits(index, Words(block.column("text")), threshold, overlap))
+                ends += (len(rows) + np.searchsorted([h[0] for h in hits], np.arange(len(block)), "right")).tolist()
+                rows += hits
+            fields = [pa.array([index.ids[h[1]] for h in rows], item_type)] + [
+                pa.array([h[k] for h in rows], pa.float64()) for k in (2, 3, 4)]
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
+                fields, ["item_id", "score", "question_overlap", "answer_overlap"]))
+        return find
+
+    item_type = items.select("item_id").limit(0).toArrow().schema.field(0).type
+    found = []
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k)
         rows = [(r["item_id"], r["text"]) for r in part.orderBy("item_id", "text").collect()]
-        hits = texts.mapInArrow(matcher(spark.sparkContext.broadcast(build_index(rows))), schema)
-        found = hits if found is None else found.unionByName(hits)
-    return found
+        found.append(finder(spark.sparkContext.broadcast(build_index(rows)))(F.col(text)))
+    return docs.withColumn(into, F.concat(*found) if passes > 1 else found[0])
 
 
 def find_benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Items of the ``benchmark`` table inside the whole ``documents`` table."""
-    return find_benchmark_items(spark.read.parquet(f"{base_dir}/documents.parquet"),
-                                spark.read.parquet(f"{base_dir}/benchmark.parquet"))
+    """Items of the ``benchmark`` table inside the whole ``documents`` table: a row
+    for each document and item it contains."""
+    docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
+    return with_benchmark_items(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet")).select(
+        "doc_id", F.inline("benchmark_items"))
