@@ -8,14 +8,15 @@ prefixes unless a text consists of little else.
 
 Candidates are verified by vertical partitioning: the order is cut into
 fragments, every fragment counts the n-grams a pair shares in it, and the
-partial counts are summed per pair.  No task sees a whole long text, and the
-counts are exact.
+partial counts are summed per pair.  The first fragments already rule out most
+candidates: what they leave unshared cannot be made up for later.  Only the
+others are counted in full, so the links are exact.
 
 Texts with equal sets are one node from the start.  Within a group that shares
-an n-gram every set is first compared with the group's smallest one; afterwards
-only sets that are still in different components are compared.  So thousands
-of near copies cost about one comparison each, and yet no link between
-components is missed.
+an n-gram every set is first compared with a few hubs of the group; afterwards
+only sets that are still in different components are compared.  So thousands of
+near copies cost a few comparisons each, and yet no link between components is
+missed.
 """
 
 from __future__ import annotations
@@ -29,46 +30,50 @@ from mapwright.llm.words import Words, blocks, mix, shingles
 from mapwright.operators.graph import component_stars
 from mapwright.session import stage
 
-FRAGMENTS = 8
+FRAGMENTS, FIRST = 8, 2
+HUBS = 4
+# Each n-gram flips one of 64 * PARITY_WORDS bits of its set.  Bits in which two
+# sets differ are no more than the n-grams they do not share.
+PARITY_WORDS = 4
+PARITY = [f"parity{i}" for i in range(PARITY_WORDS)]
 # The order needs to know which n-grams are common, not how common: one in
 # SAMPLE occurrences is counted, and the most frequent n-grams with at least
 # COMMON counted occurrences are put last, at most COMMON_LIMIT of them (8 MB).
 # Any choice gives the same links; a good one keeps the candidates few.
-SAMPLE, COMMON, COMMON_LIMIT = 8, 16, 1_000_000
+SAMPLE, COMMON, COMMON_LIMIT = 8, 2, 1_000_000
 
 
-def _set_id(grams: np.ndarray) -> int:
-    """An id of the whole set; equal sets have equal ids."""
-    total = mix(grams ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)
-    return int(mix(np.array([total + np.uint64(len(grams))], np.uint64)).view(np.int64)[0])
+def _sets(batches, width: int):
+    """For each block of texts: the block, its n-grams, where each text's begin,
+    and an id of each whole set; equal sets have equal ids."""
+    for batch in batches:
+        for block in blocks(batch, "text"):
+            grams, first = shingles(Words(block.column("text")), width)
+            sums = np.append(np.uint64(0), np.cumsum(mix(grams ^ np.uint64(0x5851F42D4C957F2D)), dtype=np.uint64))
+            yield block, grams, first, mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64))
 
 
-def _sets(docs: DataFrame, width: int) -> DataFrame:
+def _sizes(docs: DataFrame, width: int) -> DataFrame:
     """One slim row per text: its id, the size of its set and the set's id."""
     def run(batches):
-        for batch in batches:
-            for block in blocks(batch, "text"):
-                sets = shingles(Words(block.column("text")), width)
-                yield pa.RecordBatch.from_arrays(
-                    [block.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64())],
-                    ["doc_id", "n_shingles", "set_id"])
-    return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
-                                "n_shingles long, set_id long")
+        for block, grams, first, ids in _sets(batches, width):
+            size, bits = np.diff(first), 64 * PARITY_WORDS
+            flips = np.repeat(np.arange(len(size)), size) * bits + (grams % np.uint64(bits)).astype(np.int64)
+            odd = np.bincount(flips, minlength=len(size) * bits).astype(np.uint8) & 1
+            parity = np.packbits(odd).view(np.int64).reshape(-1, PARITY_WORDS)
+            yield pa.RecordBatch.from_arrays(
+                [block.column("doc_id"), pa.array(size.astype(np.int64)), pa.array(ids.view(np.int64), mask=size == 0)]
+                + [pa.array(c) for c in parity.T], ["doc_id", "n_shingles", "set_id", *PARITY])
+    return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, "
+                                "set_id long, " + ", ".join(f"{c} long" for c in PARITY))
 
 
 def _common(docs: DataFrame, width: int) -> np.ndarray:
     """Sorted hashes of the common n-grams."""
     def run(batches):
-        for batch in batches:
-            for block in blocks(batch, "text"):
-                kept = [np.zeros(0, np.uint64)]
-                for grams in shingles(Words(block.column("text")), width):
-                    if len(grams):
-                        pick = mix(grams ^ np.uint64(_set_id(grams) & (2**64 - 1)))
-                        kept.append(grams[pick % np.uint64(SAMPLE) == 0])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(kept).view(np.int64))], ["gram"])
+        for _, grams, first, ids in _sets(batches, width):
+            pick = mix(grams ^ np.repeat(ids, np.diff(first))) % np.uint64(SAMPLE) == 0
+            yield pa.RecordBatch.from_arrays([pa.array(grams[pick].view(np.int64))], ["gram"])
     top = (docs.select("text").mapInArrow(run, "gram long").groupBy("gram").count()
            .where(F.col("count") >= COMMON).orderBy(F.desc("count"), "gram").limit(COMMON_LIMIT))
     return np.sort(top.select("gram").toArrow().column(0).to_numpy().view(np.uint64))
@@ -77,55 +82,53 @@ def _common(docs: DataFrame, width: int) -> np.ndarray:
 def _prefixes(docs: DataFrame, width: int, percent: int, common) -> DataFrame:
     """The prefix n-grams of every distinct set: gram, set_id, n, position."""
     def run(batches):
-        for batch in batches:
-            seen = set()
-            for block in blocks(batch, "text"):
-                rows = []
-                for grams in shingles(Words(block.column("text")), width):
-                    if not len(grams) or (key := _set_id(grams)) in seen:
-                        continue
-                    seen.add(key)
-                    n = len(grams)
-                    last = np.isin(grams, common.value, assume_unique=True)
-                    take = n - -(-percent * n // 100) + 1
-                    head = np.concatenate([grams[~last][:take], grams[last][:take]])[:take]
-                    rows.append((head, key, n))
-                sizes = [len(r[0]) for r in rows]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate([np.zeros(0, np.uint64)] + [r[0] for r in rows]).view(np.int64)),
-                    pa.array(np.repeat(np.array([r[1] for r in rows], np.int64), sizes)),
-                    pa.array(np.repeat(np.array([r[2] for r in rows], np.int32), sizes)),
-                    pa.array(np.concatenate([np.zeros(0, np.int32)]
-                                            + [np.arange(s, dtype=np.int32) for s in sizes]))],
-                    ["gram", "set_id", "n", "position"])
+        seen = np.zeros(0, np.uint64)
+        for _, grams, first, ids in _sets(batches, width):
+            size = np.diff(first)
+            new = np.zeros(len(ids), bool)
+            new[np.unique(ids, return_index=True)[1]] = True
+            new &= ~np.isin(ids, seen)
+            seen = np.append(seen, ids[new])[-100_000:]
+            last = np.zeros(len(grams), bool)
+            if len(common.value):
+                at = np.minimum(np.searchsorted(common.value, grams), len(common.value) - 1)
+                last = common.value[at] == grams
+            # Places in the order: the rare n-grams of a set by hash, then its common ones.
+            before = np.append(0, np.cumsum(last))
+            text = np.repeat(np.arange(len(size)), size)
+            lasts = before[:-1] - before[first[text]]
+            rares = np.arange(len(grams)) - first[text] - lasts
+            position = np.where(last, size[text] - (before[first[text + 1]] - before[first[text]]) + lasts, rares)
+            keep = (position <= size[text] - -(-percent * size[text] // 100)) & new[text]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(grams[keep].view(np.int64)), pa.array(ids[text[keep]].view(np.int64)),
+                 pa.array(size[text[keep]].astype(np.int32)), pa.array(position[keep].astype(np.int32))],
+                ["gram", "set_id", "n", "position"])
     return docs.select("text").mapInArrow(run, "gram long, set_id long, n int, position int")
 
 
-def _fragments(docs: DataFrame, width: int) -> DataFrame:
+def _fragments(docs: DataFrame, width: int, parts: range) -> DataFrame:
     """The sets cut by the n-gram order: set_id, fragment, grams."""
-    shift = np.uint64(64 - (FRAGMENTS - 1).bit_length())
+    edges = np.array(parts, np.uint64) << np.uint64(64 - (FRAGMENTS - 1).bit_length())
 
     def run(batches):
-        for batch in batches:
-            for block in blocks(batch, "text"):
-                ids, parts, pieces = [], [], []
-                for grams in shingles(Words(block.column("text")), width):
-                    if len(grams):
-                        cuts = np.searchsorted(grams >> shift, np.arange(FRAGMENTS + 1, dtype=np.uint64))
-                        for part in np.flatnonzero(np.diff(cuts)):
-                            pieces.append(grams[cuts[part]:cuts[part + 1]].view(np.int64))
-                            parts.append(part)
-                        ids += [_set_id(grams)] * (len(pieces) - len(ids))
-                flat = np.concatenate([np.zeros(0, np.int64)] + pieces)
-                ends = np.cumsum([0] + [len(p) for p in pieces])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(parts, pa.int32()),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))],
-                    ["set_id", "fragment", "grams"])
-    return docs.select("text").mapInArrow(run, "set_id long, fragment int, grams array<long>")
-
-
-def _can_link(a: Column, b: Column, lost: Column | int, percent: int) -> Column:
+        for _, grams, first, ids in _sets(batches, width):
+            text = np.repeat(np.arange(len(ids)), np.diff(first))
+            part = np.searchsorted(edges, grams, "right") - 1
+            inside = grams >> np.uint64(64 - (FRAGMENTS - 1).bit_length()) < parts.stop
+            grams, both = grams[inside], (text * FRAGMENTS + part)[inside]
+            opens = np.flatnonzero(np.diff(both, prepend=-1))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[both[opens] // FRAGMENTS].view(np.int64)),
+                 pa.array((both[opens] % FRAGMENTS).astype(np.int32)),
+                 pa.ListArray.from_arrays(pa.array(np.append(opens, len(both)).astype(np.int32)),
+                                          pa.array(grams.view(np.int64)))],
+                ["set_id", "fragment", "grams"])
+    return docs.select("text").mapInArrow(run, "set_id long, fragment int, grams array<long>").dropDuplicates(
+        ["set_id", "fragment"])
+
+
+def _can_link(a: Column, b: Column, lost: Column, percent: int) -> Column:
     """Whether sets of sizes ``a`` and ``b`` can be similar enough when
     ``lost`` n-grams of the two are known not to be shared."""
     shared = (a + b - lost) / 2
@@ -133,15 +136,35 @@ def _can_link(a: Column, b: Column, lost: Column | int, percent: int) -> Column:
         shared * (100 + percent) >= (a + b) * percent)
 
 
-def _verified(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose partial overlaps sum to the similarity asked for."""
+def _overlaps(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
+    """Per pair, the n-grams it shares and has in the given fragments."""
     left = fragments.select(F.col("set_id").alias("a"), "fragment", F.col("grams").alias("ga"))
     right = fragments.select(F.col("set_id").alias("b"), "fragment", F.col("grams").alias("gb"))
     partial = (pairs.join(left, "a").join(right, ["b", "fragment"])
                .select("a", "b", "na", "nb", F.size(F.array_intersect("ga", "gb")).alias("shared")))
-    total = partial.groupBy("a", "b", "na", "nb").agg(F.sum("shared").alias("shared"))
-    return total.where(F.col("shared") * (100 + percent) >= (F.col("na") + F.col("nb")) * percent) \
-        .select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    return partial.groupBy("a", "b", "na", "nb").agg(F.sum("shared").alias("shared"))
+
+
+def _linked(docs: DataFrame, sets: DataFrame, firsts: DataFrame, pairs: DataFrame, width: int, percent: int
+            ) -> DataFrame:
+    """The pairs that are similar enough, as ``src`` and ``dst``."""
+    spark = docs.sparkSession
+    held = firsts.select("set_id", F.size("grams").alias("held"))
+    begun = _overlaps(pairs, firsts)
+    for side in "ab":
+        begun = begun.join(held.groupBy(F.col("set_id").alias(side)).agg(F.sum("held").alias("held_" + side)), side)
+    lost = F.col("held_a") + F.col("held_b") - 2 * F.col("shared")
+    alive = stage(spark, begun.where(_can_link(F.col("na"), F.col("nb"), lost, percent))
+                  .select("a", "b", "na", "nb"), "ngram-alive")
+    wanted = alive.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    # One text stands for each set.
+    wanted = sets.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(
+        F.min("doc_id").alias("wanted")).select("wanted").distinct()
+    texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["wanted"]), "left_semi")
+    fragments = stage(spark, _fragments(texts, width, range(FRAGMENTS)), "ngram-fragments")
+    enough = F.col("shared") * (100 + percent) >= (F.col("na") + F.col("nb")) * percent
+    return stage(spark, _overlaps(alive, fragments).where(enough)
+                 .select(F.col("a").alias("src"), F.col("b").alias("dst")), "ngram-links")
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
@@ -159,28 +182,25 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    sets = stage(spark, _sets(docs, width), "ngram-sets")
+    sets = stage(spark, _sizes(docs, width), "ngram-sets")
     common = spark.sparkContext.broadcast(_common(docs, width))
     group = Window.partitionBy("gram")
-    # Prefix n-grams of at least two different sets, with the smallest such set.
+    # Prefix n-grams of at least two different sets, each with one of its hubs.
+    draw = F.xxhash64("set_id", F.pmod("gram", F.lit(HUBS)))
     shared = stage(spark, _prefixes(docs, width, percent, common)
-                   .withColumns({"hub": F.min(F.struct("set_id", "n")).over(group),
-                                 "top": F.max("set_id").over(group)})
-                   .where(F.col("hub.set_id") != F.col("top")).drop("top"), "ngram-prefixes")
-
-    spokes = shared.where(F.col("set_id") != F.col("hub.set_id")).select(
-        F.col("hub.set_id").alias("a"), F.col("set_id").alias("b"),
-        F.col("hub.n").alias("na"), F.col("n").alias("nb"))
-    spokes = stage(spark, spokes.where(_can_link(F.col("na"), F.col("nb"), 0, percent)).distinct(),
+                   .withColumns({"hub": F.min(F.struct(draw.alias("draw"), "set_id", "n")).over(group),
+                                 "least": F.min("set_id").over(group), "most": F.max("set_id").over(group)})
+                   .where("least != most").select("gram", "set_id", "n", "position", "hub.set_id", "hub.n")
+                   .toDF("gram", "set_id", "n", "position", "hub", "hub_n"), "ngram-prefixes")
+    firsts = stage(spark, _fragments(docs, width, range(FIRST)), "ngram-firsts")
+
+    spokes = shared.where(F.col("set_id") != F.col("hub")).select(
+        F.least("hub", "set_id").alias("a"), F.greatest("hub", "set_id").alias("b"),
+        F.when(F.col("hub") < F.col("set_id"), F.col("hub_n")).otherwise(F.col("n")).alias("na"),
+        F.when(F.col("hub") < F.col("set_id"), F.col("n")).otherwise(F.col("hub_n")).alias("nb"))
+    spokes = stage(spark, spokes.where(_can_link(F.col("na"), F.col("nb"), F.lit(0), percent)).distinct(),
                    "ngram-pairs")
-
-    # Only sets that share a prefix n-gram can link; one text stands for each.
-    wanted = (sets.join(shared.select("set_id").distinct(), "set_id", "left_semi")
-              .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct())
-    fragments = stage(spark, _fragments(
-        docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi"), width)
-                      .dropDuplicates(["set_id", "fragment"]), "ngram-fragments")
-    links = stage(spark, _verified(spokes, fragments, percent), "ngram-links")
+    links = _linked(docs, sets, firsts, spokes, width, percent)
 
     found = component_stars(links)
     member = stage(spark, shared.join(found.withColumnRenamed("v", "set_id"), "set_id", "left")
@@ -189,17 +209,17 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     sizes = member.groupBy("gram", "part").count()
     largest = sizes.groupBy("gram").agg(F.max_by("part", F.struct("count", "part")).alias("main"),
                                         F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    open_groups = member.join(largest, "gram")
-    x = open_groups.where("part != main").select(
-        "gram", *[F.col(c).alias(c + "_x") for c in ("set_id", "n", "position", "part")])
-    y = open_groups.select("gram", "main", *[F.col(c).alias(c + "_y")
-                                             for c in ("set_id", "n", "position", "part")])
-    pairs = x.join(y, "gram").where(
-        (F.col("part_x") != F.col("part_y"))
-        & ((F.col("part_y") == F.col("main")) | (F.col("set_id_x") < F.col("set_id_y")))
-        # In the first n-gram a pair shares, all earlier ones of both differ.
-        & _can_link(F.col("n_x"), F.col("n_y"), F.col("position_x") + F.col("position_y"),
-                    percent))
+    parity = sets.select("set_id", *PARITY).dropDuplicates(["set_id"])
+    open_groups = stage(spark, member.join(largest, "gram").join(parity, "set_id"), "ngram-open")
+    columns = ["set_id", "n", "position", "part", *PARITY]
+    x = open_groups.where("part != main").select("gram", *[F.col(c).alias(c + "_x") for c in columns])
+    y = open_groups.select("gram", "main", *[F.col(c).alias(c + "_y") for c in columns])
+    differ = sum((F.bit_count(F.col(c + "_x").bitwiseXOR(F.col(c + "_y"))) for c in PARITY), F.lit(0))
+    pairs = x.join(y, (x["gram"] == y["gram"]) & (F.col("part_x") != F.col("part_y"))
+                   & ((F.col("part_y") == F.col("main")) | (F.col("set_id_x") < F.col("set_id_y")))
+                   # In the first n-gram a pair shares, all earlier ones of both differ.
+                   & _can_link(F.col("n_x"), F.col("n_y"), F.greatest(
+                       differ, F.col("position_x") + F.col("position_y")), percent))
     swap = F.col("set_id_x") > F.col("set_id_y")
     pairs = pairs.select(
         F.when(swap, F.col("set_id_y")).otherwise(F.col("set_id_x")).alias("a"),
@@ -207,7 +227,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         F.when(swap, F.col("n_y")).otherwise(F.col("n_x")).alias("na"),
         F.when(swap, F.col("n_x")).otherwise(F.col("n_y")).alias("nb")).distinct()
     pairs = pairs.join(spokes.select("a", "b"), ["a", "b"], "left_anti")
-    more = stage(spark, _verified(pairs, fragments, percent), "ngram-links")
+    more = _linked(docs, sets, firsts, stage(spark, pairs, "ngram-pairs"), width, percent)
 
     groups = component_stars(links.unionByName(more)).withColumnRenamed("v", "set_id")
     copies = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(

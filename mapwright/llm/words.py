@@ -91,25 +91,28 @@ def blocks(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         row = upto
 
 
-def shingles(words: Words, width: int) -> list[np.ndarray]:
-    """Per text, the sorted distinct hashes of its runs of ``width`` words.
+def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs of ``width`` words of each text, as sorted hashes.
 
-    A text with fewer words has its whole sequence as one shingle; a text
-    without words has none.
+    Returns all hashes and where each text's begin.  A text with fewer words has
+    its whole sequence as one shingle; a text without words has none.
     """
-    h = words.hashes()
+    h, first = words.hashes(), words.first
+    sizes = np.diff(first)
     factors = mix(np.arange(1, width + 1, dtype=np.uint64)) | np.uint64(1)
-    runs = np.zeros(max(len(h) - width + 1, 0), np.uint64)
+    runs = np.zeros(len(h), np.uint64)
     for i in range(width):
-        runs += h[i:i + len(runs)] * factors[i]
+        runs[:len(h) - i] += h[i:] * factors[i]
     runs = mix(runs)
-    out = []
-    for a, b in zip(words.first[:-1], words.first[1:]):
-        if b - a >= width:
-            out.append(np.unique(runs[a:b - width + 1]))
-        elif b > a:
-            short = (h[a:b] * factors[:b - a]).sum(dtype=np.uint64) + np.uint64(b - a)
-            out.append(mix(np.array([short], np.uint64)))
-        else:
-            out.append(np.zeros(0, np.uint64))
-    return out
+    valid = np.arange(len(h)) <= np.repeat(first[1:] - width, sizes)
+    for text in np.flatnonzero((sizes > 0) & (sizes < width)):
+        a, b = first[text], first[text + 1]
+        short = (h[a:b] * factors[:b - a]).sum(dtype=np.uint64) + np.uint64(b - a)
+        runs[a], valid[a] = mix(np.array([short], np.uint64))[0], True
+    runs, text = runs[valid], np.repeat(np.arange(len(sizes)), sizes)[valid]
+    first = np.searchsorted(text, np.arange(len(sizes) + 1))
+    for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
+        runs[a:b].sort()
+    new = np.ones(len(runs), bool)
+    new[1:] = (runs[1:] != runs[:-1]) | (text[1:] != text[:-1])
+    return runs[new], np.append(0, np.cumsum(new))[first]
