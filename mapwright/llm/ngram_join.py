@@ -8,9 +8,9 @@ prefixes unless a text consists of little else.
 
 Candidates are verified by vertical partitioning: the order is cut into
 fragments, every fragment counts the n-grams a pair shares in it, and the
-partial counts are summed per pair.  The first fragments already rule out most
-candidates: what they leave unshared cannot be made up for later.  Only the
-others are counted in full, so the links are exact.
+partial counts are summed per pair, so the links are exact.  Before that, a
+short parity bitmap of each set rules out most candidates: the bits in which two
+bitmaps differ are a lower bound on the n-grams two sets do not share.
 
 Texts with equal sets are one node from the start.  Within a group that shares
 an n-gram every set is first compared with a few hubs of the group; afterwards
@@ -30,11 +30,11 @@ from mapwright.llm.words import Words, blocks, mix, shingles
 from mapwright.operators.graph import component_stars
 from mapwright.session import stage
 
-FRAGMENTS, FIRST = 8, 2
+FRAGMENTS = 4
 HUBS = 4
 # Each n-gram flips one of 64 * PARITY_WORDS bits of its set.  Bits in which two
 # sets differ are no more than the n-grams they do not share.
-PARITY_WORDS = 4
+PARITY_WORDS = 8
 PARITY = [f"parity{i}" for i in range(PARITY_WORDS)]
 # The order needs to know which n-grams are common, not how common: one in
 # SAMPLE occurrences is counted, and the most frequent n-grams with at least
@@ -107,16 +107,13 @@ def _prefixes(docs: DataFrame, width: int, percent: int, common) -> DataFrame:
     return docs.select("text").mapInArrow(run, "gram long, set_id long, n int, position int")
 
 
-def _fragments(docs: DataFrame, width: int, parts: range) -> DataFrame:
+def _fragments(docs: DataFrame, width: int) -> DataFrame:
     """The sets cut by the n-gram order: set_id, fragment, grams."""
-    edges = np.array(parts, np.uint64) << np.uint64(64 - (FRAGMENTS - 1).bit_length())
+    shift = np.uint64(64 - (FRAGMENTS - 1).bit_length())
 
     def run(batches):
         for _, grams, first, ids in _sets(batches, width):
-            text = np.repeat(np.arange(len(ids)), np.diff(first))
-            part = np.searchsorted(edges, grams, "right") - 1
-            inside = grams >> np.uint64(64 - (FRAGMENTS - 1).bit_length()) < parts.stop
-            grams, both = grams[inside], (text * FRAGMENTS + part)[inside]
+            both = np.repeat(np.arange(len(ids)), np.diff(first)) * FRAGMENTS + (grams >> shift).astype(np.int64)
             opens = np.flatnonzero(np.diff(both, prepend=-1))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids[both[opens] // FRAGMENTS].view(np.int64)),
@@ -145,23 +142,20 @@ def _overlaps(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
     return partial.groupBy("a", "b", "na", "nb").agg(F.sum("shared").alias("shared"))
 
 
-def _linked(docs: DataFrame, sets: DataFrame, firsts: DataFrame, pairs: DataFrame, width: int, percent: int
-            ) -> DataFrame:
-    """The pairs that are similar enough, as ``src`` and ``dst``."""
+def _differ(a: str, b: str) -> Column:
+    """In how many bits the parity bitmaps with these suffixes differ."""
+    return sum((F.bit_count(F.col(c + a).bitwiseXOR(F.col(c + b))) for c in PARITY), F.lit(0))
+
+
+def _linked(docs: DataFrame, sets: DataFrame, alive: DataFrame, width: int, percent: int) -> DataFrame:
+    """The candidate pairs that are similar enough, as ``src`` and ``dst``."""
     spark = docs.sparkSession
-    held = firsts.select("set_id", F.size("grams").alias("held"))
-    begun = _overlaps(pairs, firsts)
-    for side in "ab":
-        begun = begun.join(held.groupBy(F.col("set_id").alias(side)).agg(F.sum("held").alias("held_" + side)), side)
-    lost = F.col("held_a") + F.col("held_b") - 2 * F.col("shared")
-    alive = stage(spark, begun.where(_can_link(F.col("na"), F.col("nb"), lost, percent))
-                  .select("a", "b", "na", "nb"), "ngram-alive")
     wanted = alive.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     # One text stands for each set.
     wanted = sets.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(
         F.min("doc_id").alias("wanted")).select("wanted").distinct()
     texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["wanted"]), "left_semi")
-    fragments = stage(spark, _fragments(texts, width, range(FRAGMENTS)), "ngram-fragments")
+    fragments = stage(spark, _fragments(texts, width), "ngram-fragments")
     enough = F.col("shared") * (100 + percent) >= (F.col("na") + F.col("nb")) * percent
     return stage(spark, _overlaps(alive, fragments).where(enough)
                  .select(F.col("a").alias("src"), F.col("b").alias("dst")), "ngram-links")
@@ -192,15 +186,18 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                                  "least": F.min("set_id").over(group), "most": F.max("set_id").over(group)})
                    .where("least != most").select("gram", "set_id", "n", "position", "hub.set_id", "hub.n")
                    .toDF("gram", "set_id", "n", "position", "hub", "hub_n"), "ngram-prefixes")
-    firsts = stage(spark, _fragments(docs, width, range(FIRST)), "ngram-firsts")
+    parity = stage(spark, sets.where("set_id IS NOT NULL").select("set_id", *PARITY).distinct(), "ngram-parity")
 
     spokes = shared.where(F.col("set_id") != F.col("hub")).select(
         F.least("hub", "set_id").alias("a"), F.greatest("hub", "set_id").alias("b"),
         F.when(F.col("hub") < F.col("set_id"), F.col("hub_n")).otherwise(F.col("n")).alias("na"),
         F.when(F.col("hub") < F.col("set_id"), F.col("n")).otherwise(F.col("hub_n")).alias("nb"))
-    spokes = stage(spark, spokes.where(_can_link(F.col("na"), F.col("nb"), F.lit(0), percent)).distinct(),
-                   "ngram-pairs")
-    links = _linked(docs, sets, firsts, spokes, width, percent)
+    spokes = spokes.where(_can_link(F.col("na"), F.col("nb"), F.lit(0), percent)).distinct()
+    for side in "ab":
+        spokes = spokes.join(parity.toDF(side, *[c + side for c in PARITY]), side)
+    spokes = stage(spark, spokes.where(_can_link(F.col("na"), F.col("nb"), _differ("a", "b"), percent))
+                   .select("a", "b", "na", "nb"), "ngram-pairs")
+    links = _linked(docs, sets, spokes, width, percent)
 
     found = component_stars(links)
     member = stage(spark, shared.join(found.withColumnRenamed("v", "set_id"), "set_id", "left")
@@ -209,17 +206,15 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     sizes = member.groupBy("gram", "part").count()
     largest = sizes.groupBy("gram").agg(F.max_by("part", F.struct("count", "part")).alias("main"),
                                         F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    parity = sets.select("set_id", *PARITY).dropDuplicates(["set_id"])
     open_groups = stage(spark, member.join(largest, "gram").join(parity, "set_id"), "ngram-open")
     columns = ["set_id", "n", "position", "part", *PARITY]
     x = open_groups.where("part != main").select("gram", *[F.col(c).alias(c + "_x") for c in columns])
     y = open_groups.select("gram", "main", *[F.col(c).alias(c + "_y") for c in columns])
-    differ = sum((F.bit_count(F.col(c + "_x").bitwiseXOR(F.col(c + "_y"))) for c in PARITY), F.lit(0))
     pairs = x.join(y, (x["gram"] == y["gram"]) & (F.col("part_x") != F.col("part_y"))
                    & ((F.col("part_y") == F.col("main")) | (F.col("set_id_x") < F.col("set_id_y")))
                    # In the first n-gram a pair shares, all earlier ones of both differ.
                    & _can_link(F.col("n_x"), F.col("n_y"), F.greatest(
-                       differ, F.col("position_x") + F.col("position_y")), percent))
+                       _differ("_x", "_y"), F.col("position_x") + F.col("position_y")), percent))
     swap = F.col("set_id_x") > F.col("set_id_y")
     pairs = pairs.select(
         F.when(swap, F.col("set_id_y")).otherwise(F.col("set_id_x")).alias("a"),
@@ -227,7 +222,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         F.when(swap, F.col("n_y")).otherwise(F.col("n_x")).alias("na"),
         F.when(swap, F.col("n_x")).otherwise(F.col("n_y")).alias("nb")).distinct()
     pairs = pairs.join(spokes.select("a", "b"), ["a", "b"], "left_anti")
-    more = _linked(docs, sets, firsts, stage(spark, pairs, "ngram-pairs"), width, percent)
+    more = _linked(docs, sets, stage(spark, pairs, "ngram-pairs"), width, percent)
 
     groups = component_stars(links.unionByName(more)).withColumnRenamed("v", "set_id")
     copies = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(
