@@ -77,7 +77,7 @@ def _sequences(docs: DataFrame, head: np.ndarray, head_logs: np.ndarray) -> Data
                 yield pa.RecordBatch.from_arrays(
                     [block.column("doc_id"), block.column("held_out"), pa.array(np.diff(ends)),
                      pa.array([raw[2 * a:2 * b] for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
-                     pa.ListArray.from_arrays(pa.array(tails), pa.array(h[tail].view(np.int64))), pa.array(known)],
+                     pa.ListArray.from_arrays(pa.array(tails), pa.array(h[tail].view(np.int64))), pa.array(known.astype(float))],
                     ["doc_id", "held_out", "n_tokens", "classes", "tail", "head_log"])
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInArrow(run, f"doc_id {kind}, held_out boolean, n_tokens long, classes binary, "

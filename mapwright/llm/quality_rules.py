@@ -74,14 +74,20 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def log_ratios(trusted: DataFrame, corpus: DataFrame, text: str = "text") -> list[float]:
-    """Per bucket, the log ratio of its smoothed shares in the two corpora."""
-    def shares(df):
+    """Per bucket, the log ratio of its shares in trusted texts and in the corpus.
+
+    Trusted counts are filled up with BUCKETS n-grams in the corpus's proportions, so
+    little trusted text gives ratios near zero.
+    """
+    def counts(df):
         grams = with_buckets(df.select(words_of(F.col(text)).alias("words")))
-        counts = {r[0]: r[1] for r in grams.select(F.explode("buckets").alias("b"))
-                  .groupBy("b").count().collect()}
-        total = sum(counts.values()) + BUCKETS
-        return [(counts.get(b, 0) + 1) / total for b in range(BUCKETS)]
-    return [math.log(p / q) for p, q in zip(shares(trusted), shares(corpus))]
+        found = {r[0]: r[1] for r in grams.select(F.explode("buckets").alias("b")).groupBy("b").count().collect()}
+        return [found.get(b, 0) for b in range(BUCKETS)]
+
+    good, every = counts(trusted), counts(corpus)
+    n_good, n_every = sum(good), sum(every)
+    shares = [(n + 1) / (n_every + BUCKETS) for n in every]
+    return [math.log((n + BUCKETS * q) / (n_good + BUCKETS) / q) for n, q in zip(good, shares)]
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, text: str = "text",

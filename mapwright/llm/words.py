@@ -101,7 +101,7 @@ def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.diff(first)
     factors = mix(np.arange(1, width + 1, dtype=np.uint64)) | np.uint64(1)
     runs = np.zeros(len(h), np.uint64)
-    for i in range(width):
+    for i in range(min(width, len(h))):
         runs[:len(h) - i] += h[i:] * factors[i]
     runs = mix(runs)
     valid = np.arange(len(h)) <= np.repeat(first[1:] - width, sizes)
