@@ -24,7 +24,9 @@ def cast_int(c) -> Column:
     """
     c = as_col(c)
     text = F.regexp_replace(c.cast("string"), _SURROUNDING_WS, "")
-    number = text.try_cast("decimal(38,18)")
+    # The fraction is cut from the text, as a cast would round a long one.
+    whole = F.regexp_replace(text, r"^(?<sign>[+-]?)(?<digits>\d*)\.\d*$", "${sign}0${digits}")
+    number = whole.try_cast("decimal(38,18)")
     return F.when(c.cast("string").rlike(_NUMBER), number.try_cast("int"))
 
 

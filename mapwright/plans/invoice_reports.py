@@ -257,7 +257,7 @@ def quantity_outliers_by_commodity(spark: SparkSession, base_dir: str) -> DataFr
                .where(F.col("n") >= OUTLIER_MIN_LINES)
                .select("commodity", F.col("median_qty").cast("int").alias("median_qty")))
     return (lines.join(medians, "commodity")
-            .where(F.col("qty") > F.col("median_qty") * OUTLIER_FACTOR)
+            .where(F.col("qty") > F.col("median_qty").cast("bigint") * OUTLIER_FACTOR)
             .select("file_name", "line_no", "commodity", "qty", "median_qty"))
 
 

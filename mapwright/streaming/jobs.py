@@ -22,12 +22,6 @@ INVOICE_SCHEMA = ("file_name string, line_no int, loaded_at timestamp_ntz, accou
 SHIPMENT_SCHEMA = ("shipment_id bigint, source_file string, carrier string, origin string, "
                    "destination string, shipped_at string, received_at timestamp_ntz")
 
-# How far behind the newest load time a copy of a line may still arrive and
-# be recognised.  Copies carry the same load time as the original, so any
-# copy arriving later than this is behind the watermark and dropped as late.
-DEFAULT_LATENESS = "1 day"
-
-
 def read_stream(spark: SparkSession, path: str, schema: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of rows from Parquet files arriving in ``path``."""
@@ -52,24 +46,20 @@ def read_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def dedupe_lines(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def dedupe_lines(stream: DataFrame) -> DataFrame:
     """Drop repeated arrivals of a line, keeping the first.
 
-    The state is keyed by line and load time and expires once the watermark
-    passes, so it stays bounded however long the stream runs.  Watermarks
-    need a zoned timestamp, so the wall-clock load time is read as one.
+    A file may arrive however late, so there is no watermark: its lines count as
+    long as they have not been seen.  The state holds one key per line and lives in
+    the state store, not on the heap.
     """
-    return (stream.withColumn("__event_time", F.col("loaded_at").cast("timestamp"))
-            .withWatermark("__event_time", lateness)
-            .dropDuplicates([*LINE_KEY, "__event_time"])
-            .drop("__event_time"))
+    return stream.dropDuplicates(LINE_KEY)
 
 
-def start_dedupe_lines(stream: DataFrame, out_dir: str, checkpoint: str,
-                       lateness: str = DEFAULT_LATENESS, trigger_once: bool = True
+def start_dedupe_lines(stream: DataFrame, out_dir: str, checkpoint: str, trigger_once: bool = True
                        ) -> StreamingQuery:
     """Append each invoice line once to the Parquet table at ``out_dir``."""
-    writer = (dedupe_lines(stream, lateness).writeStream.format("parquet")
+    writer = (dedupe_lines(stream).writeStream.format("parquet")
               .option("path", out_dir).option("checkpointLocation", checkpoint)
               .outputMode("append"))
     return (writer.trigger(availableNow=True) if trigger_once else writer).start()
@@ -143,12 +133,11 @@ def read_hourly_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
                                              F.count_distinct("file_name").alias("files"))
 
 
-def start_quarantine_lines(stream: DataFrame, out_dir: str, checkpoint: str,
-                           lateness: str = DEFAULT_LATENESS, trigger_once: bool = True
+def start_quarantine_lines(stream: DataFrame, out_dir: str, checkpoint: str, trigger_once: bool = True
                            ) -> StreamingQuery:
     """Validate each distinct line once and append it to the clean or the
     quarantine table (``<out_dir>/clean``, ``<out_dir>/quarantine``)."""
-    checked = dedupe_lines(stream, lateness).withColumn("reasons", checks.line_check_failures())
+    checked = dedupe_lines(stream).withColumn("reasons", checks.line_check_failures())
 
     def write(batch: DataFrame, batch_id: int) -> None:
         outcome = F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
@@ -164,8 +153,7 @@ def read_quarantine_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     return rows.select(*LINE_KEY, (F.size("reasons") == 0).alias("valid"), "reasons")
 
 
-def start_route_and_map(stream: DataFrame, plan: RM.RoutingPlan, out_dir: str, checkpoint: str,
-                        lateness: str = DEFAULT_LATENESS, trigger_once: bool = True
+def start_route_and_map(stream: DataFrame, plan: RM.RoutingPlan, out_dir: str, checkpoint: str, trigger_once: bool = True
                         ) -> StreamingQuery:
     """Map invoice lines as they arrive, with routes and rules resolved once.
 
@@ -173,7 +161,7 @@ def start_route_and_map(stream: DataFrame, plan: RM.RoutingPlan, out_dir: str, c
     long form; mapped rows go to ``<out_dir>/mapped`` and unmappable lines
     to ``<out_dir>/quarantine``, one replay-safe folder per batch.
     """
-    tagged = RM.tag_lines(dedupe_lines(stream, lateness).select(*INVOICE_COLUMNS), plan)
+    tagged = RM.tag_lines(dedupe_lines(stream).select(*INVOICE_COLUMNS), plan)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.cache()

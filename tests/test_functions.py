@@ -172,3 +172,9 @@ def test_canonical_forms(spark):
                                                "ABCDE-01234"]
     assert run(spark, ["  San\t José ", "OSLO", None], checks.canonical_city) == \
         ["san josé", "oslo", None]
+
+
+def test_cast_int_cuts_long_fractions(spark):
+    values = {"0.9999999999999999999": 0, "-1.99999999999999999999": -1, "1.5": 1, "12e1": 120}
+    df = spark.createDataFrame([(v,) for v in values], "t string")
+    assert {r.t: r.n for r in df.select("t", numbers.cast_int("t").alias("n")).collect()} == values

@@ -13,25 +13,25 @@ SHIP_SCHEMA = "carrier string, origin string, destination string, shipped_at str
 
 # made-up lanes and rates for the test
 RATES = [
-    (1, "ups", "ws", "lima", "2020-01-01 00:00:00", "2020-01-31 23:59:59", 10.0),
-    (2, "ups", "ws", "lima", "2020-01-31 23:59:59", "2020-03-01 00:00:00", 12.0),
-    (3, "ups", "ws", "lima", "2020-02-01 00:00:00", "2020-02-10 00:00:00", 12.0),
-    (4, "ups", "ws", "lima", "2020-02-05 00:00:00", "2020-02-06 00:00:00", None),
-    (5, "ups", "ws", "lima", "2020/02/01", "2020-02-10 00:00:00", 99.0),
-    (6, "ups", "ws", "lima", "2020-05-01 00:00:00", "2020-04-01 00:00:00", 50.0),
-    (7, "dhl", "ws", "lima", "2019-12-01 00:00:00", "2021-01-01 00:00:00", 7.0),
+    (1, "corvane", "harrowmere", "tolvik", "2020-01-01 00:00:00", "2020-01-31 23:59:59", 10.0),
+    (2, "corvane", "harrowmere", "tolvik", "2020-01-31 23:59:59", "2020-03-01 00:00:00", 12.0),
+    (3, "corvane", "harrowmere", "tolvik", "2020-02-01 00:00:00", "2020-02-10 00:00:00", 12.0),
+    (4, "corvane", "harrowmere", "tolvik", "2020-02-05 00:00:00", "2020-02-06 00:00:00", None),
+    (5, "corvane", "harrowmere", "tolvik", "2020/02/01", "2020-02-10 00:00:00", 99.0),
+    (6, "corvane", "harrowmere", "tolvik", "2020-05-01 00:00:00", "2020-04-01 00:00:00", 50.0),
+    (7, "brightline", "harrowmere", "tolvik", "2019-12-01 00:00:00", "2021-01-01 00:00:00", 7.0),
 ]
 SHIPS = [
-    ("ups", "ws", "lima", "2020-01-31 23:59:59"),   # on both bounds
-    ("ups", "ws", "lima", "2020-01-01 00:00:00"),   # on a lower bound
-    ("ups", "ws", "lima", "2019-12-31 23:59:59"),   # one second before
-    ("ups", "ws", "lima", "2020-03-01 00:00:01"),   # one second after
-    ("ups", "ws", "lima", "2020-02-05 12:00:00"),   # overlapping, equal and NULL amounts
-    ("ups", "ws", "lima", "2020-02-05 12:00:00"),   # duplicate row
-    (None, "ws", "lima", "2020-02-05 12:00:00"),    # NULL key
-    ("ups", "ws", "lima", None),                    # NULL time
-    ("ups", "ws", "lima", "2020-02-05"),            # unreadable time
-    ("dhl", "ws", "lima", "2020-06-15 10:00:00"),   # long period across months
+    ("corvane", "harrowmere", "tolvik", "2020-01-31 23:59:59"),   # on both bounds
+    ("corvane", "harrowmere", "tolvik", "2020-01-01 00:00:00"),   # on a lower bound
+    ("corvane", "harrowmere", "tolvik", "2019-12-31 23:59:59"),   # one second before
+    ("corvane", "harrowmere", "tolvik", "2020-03-01 00:00:01"),   # one second after
+    ("corvane", "harrowmere", "tolvik", "2020-02-05 12:00:00"),   # overlapping, equal and NULL amounts
+    ("corvane", "harrowmere", "tolvik", "2020-02-05 12:00:00"),   # duplicate row
+    (None, "harrowmere", "tolvik", "2020-02-05 12:00:00"),    # NULL key
+    ("corvane", "harrowmere", "tolvik", None),                    # NULL time
+    ("corvane", "harrowmere", "tolvik", "2020-02-05"),            # unreadable time
+    ("brightline", "harrowmere", "tolvik", "2020-06-15 10:00:00"),   # long period across months
 ]
 
 
@@ -61,8 +61,8 @@ def test_lookup_matches_brute_force(spark):
                              spark.createDataFrame(RATES, RATE_SCHEMA)).collect()
     got = {tuple(r[:4]): (r["n_rates"], r["picked_rate"]) for r in got}
     assert got == brute_lookup(SHIPS, RATES)
-    assert got[("ups", "ws", "lima", "2020-01-31 23:59:59")] == (2, 10.0)
-    assert got[("ups", "ws", "lima", "2020-02-05 12:00:00")] == (1, 12.0)
+    assert got[("corvane", "harrowmere", "tolvik", "2020-01-31 23:59:59")] == (2, 10.0)
+    assert got[("corvane", "harrowmere", "tolvik", "2020-02-05 12:00:00")] == (1, 12.0)
 
 
 def test_lookup_random_against_brute_force(spark):

@@ -76,3 +76,16 @@ def test_stream_rate_lookup_equals_batch(spark, tmp_path):
     got = J.read_shipment_rate_lookup(spark, str(tmp_path / "o"))
     assert got.count() == got.select("carrier", "origin", "destination", "shipped_at").distinct().count()
     assert same(got, shipment_rate_lookup(spark, base))
+
+
+def test_a_file_that_arrives_late_keeps_its_lines(spark, tmp_path):
+    feed, out, checkpoint = (str(tmp_path / n) for n in ("feed", "out", "checkpoint"))
+    names = [c.split()[0] for c in J.INVOICE_SCHEMA.split(", ")]
+    for name, day in (("new.csv", "2024-05-20"), ("newer.csv", "2024-05-25"), ("old.csv", "2023-01-01"), ("old.csv", "2023-01-01")):
+        rows = spark.range(1, 4).selectExpr(f"'{name}' file_name", "cast(id AS int) line_no",
+                                            f"timestamp_ntz'{day} 10:00:00' loaded_at",
+                                            *[f"'x' {n}" for n in names[3:]])
+        rows.write.mode("append").parquet(feed)
+        J.start_dedupe_lines(J.read_stream(spark, feed, J.INVOICE_SCHEMA), out, checkpoint).awaitTermination()
+    found = spark.read.parquet(out).select("file_name", "line_no").collect()
+    assert len(found) == len(set(found)) == 9
