@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 BUCKETS = 1 << 14
+MOST_WORDS = (1 << 31) - 1
 # The trusted multinomial is counted from at most this many trusted documents.
 TRUSTED_LIMIT = 20_000
 THRESHOLD = -0.1
@@ -80,8 +81,12 @@ def log_ratios(trusted: DataFrame, corpus: DataFrame, text: str = "text") -> lis
     little trusted text gives ratios near zero.
     """
     def counts(df):
-        grams = with_buckets(df.select(words_of(F.col(text)).alias("words")))
-        found = {r[0]: r[1] for r in grams.select(F.explode("buckets").alias("b")).groupBy("b").count().collect()}
+        words = df.select(words_of(F.col(text)).alias("a")).select("a", F.slice("a", 2, MOST_WORDS).alias("b"))
+        # Each word with the next one, which the last word lacks.
+        rows = words.select(F.inline(F.arrays_zip("a", "b"))).toDF("a", "b")
+        pair = F.when(F.col("b").isNotNull(), F.pmod(F.hash("a", "b"), F.lit(BUCKETS)))
+        rows = rows.select(F.explode(F.array(F.pmod(F.hash("a"), F.lit(BUCKETS)), pair)).alias("bucket"))
+        found = {r[0]: r[1] for r in rows.where("bucket IS NOT NULL").groupBy("bucket").count().collect()}
         return [found.get(b, 0) for b in range(BUCKETS)]
 
     good, every = counts(trusted), counts(corpus)
