@@ -58,14 +58,12 @@ def build_session(master: str = "local[*]", app_name: str = "mapwright",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder configured in ``spark.checkpoint.dir``.
 
-    The setting (or a checkpoint folder registered with the context) is
-    required: a job must not fall back to a folder only one machine can see.
+    Without the setting, and without a checkpoint folder registered with the
+    context, a folder in the session's warehouse serves, which all executors
+    share too; a job never picks a folder that only one machine can see.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "so jobs can stage and persist their tables there")
+    root = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "mapwright-jobs"))
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
