@@ -27,18 +27,20 @@ def explode_months(df: DataFrame, lo: str, hi: str, out: str = "__bucket") -> Da
 
 
 def range_lookup(left: DataFrame, right: DataFrame, pairs, at: str, lo: str, hi: str,
-                 how: str = "left", broadcast_right: bool = False) -> DataFrame:
+                 within: tuple, how: str = "left") -> DataFrame:
     """Join ``left`` rows to the ``right`` intervals that contain ``at``.
 
     Equality on ``pairs`` plus ``lo <= at <= hi``, both ends inclusive.  The
     right side is exploded into its months and both sides also join on the
-    month of ``at``; every match is found exactly once.  Left rows with a
-    NULL ``at`` or key find nothing (and are kept by a left join).
+    month of ``at``; every match is found exactly once.  ``within`` holds the
+    least and the greatest ``at`` (None if there is none): intervals are cut to the
+    months between them, so an open end costs no more rows than that.  Left rows with a NULL ``at`` or key find nothing (and are
+    kept by a left join).
     """
-    r = explode_months(right.where(F.col(lo).isNotNull() & F.col(hi).isNotNull()
-                                   & (F.col(lo) <= F.col(hi))), lo, hi, "__rbucket")
-    if broadcast_right:
-        r = F.broadcast(r)
+    first, last = (F.lit(x).cast("bigint") for x in within)
+    r = right.where((F.col(lo) <= F.col(hi)) & (F.col(lo) <= last) & (F.col(hi) >= first))
+    r = r.withColumn("__rbucket", F.explode(F.sequence(month_index(F.greatest(F.col(lo), first)),
+                                                       month_index(F.least(F.col(hi), last)))))
     lft = left.withColumn("__lbucket", month_index(at))
     cond = lft["__lbucket"] == r["__rbucket"]
     for a, b in pairs:

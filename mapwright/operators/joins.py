@@ -1,25 +1,10 @@
-"""Join helpers: size-checked broadcasts and the effective-dated join."""
+"""The effective-dated join."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows a control table (routes, rules, parameter rows) may have and still be
-# broadcast.  Above it the join falls back to a shuffle join.
-MAX_BROADCAST_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when a count proves it has at most ``max_rows`` rows.
-
-    The count reads at most ``max_rows + 1`` rows.  Larger inputs are left
-    to the planner (and adaptive execution) as ordinary shuffle joins.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def effective_date_join(df: DataFrame, right: DataFrame, pairs, at, lo, hi,
                         how: str = "left") -> DataFrame:
     """Join on key pairs plus ``lo <= at <= hi`` (both ends inclusive).

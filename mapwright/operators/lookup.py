@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapwright.functions.dates import strict_timestamp_seconds
-from mapwright.operators.intervals import month_index, range_lookup
-from mapwright.operators.joins import MAX_BROADCAST_ROWS
+from mapwright.operators.intervals import range_lookup
 
 LANE = ["carrier", "origin", "destination"]
 RATE_LANE = ["rate_carrier", "rate_origin", "rate_destination"]
@@ -22,22 +21,20 @@ def rate_bounds(rates: DataFrame) -> DataFrame:
             .withColumn("__usable", F.coalesce(F.col("__eff") <= F.col("__exp"), F.lit(False))))
 
 
-def match_rates(groups: DataFrame, rates: DataFrame) -> DataFrame:
+def match_rates(groups: DataFrame, rates: DataFrame, ships: DataFrame) -> DataFrame:
     """Left-join shipment groups to every rate valid on their lane at their time.
 
-    ``groups`` has the lane columns and ``shipped_at``.  The rate side is
-    broadcast when a count proves it small (a rate table is typically far
-    smaller than the shipments), else both sides shuffle on lane and month.
+    ``groups`` has the lane columns and ``shipped_at``.  Both sides
+    join on lane and month, so a hot lane is spread over its months.  ``ships`` is
+    the table that the groups come from; its ``shipped_at`` alone is read first, to
+    find the months that matter.
     """
     usable = (rate_bounds(rates).where("__usable")
               .select(*RATE_LANE, "rate_id", "__eff", "__exp", "ocean_l1q_ou"))
-    # The broadcast side is the month-exploded rate table: size it by its
-    # bucket count, not by its rows.
-    buckets = usable.select(F.sum(month_index("__exp") - month_index("__eff") + 1)).first()[0]
-    small = (buckets or 0) <= MAX_BROADCAST_ROWS
-    g = groups.withColumn("__t", strict_timestamp_seconds("shipped_at"))
-    return range_lookup(g, usable, list(zip(LANE, RATE_LANE)), "__t", "__eff", "__exp",
-                        how="left", broadcast_right=small)
+    at = strict_timestamp_seconds("shipped_at")
+    within = ships.agg(F.min(at), F.max(at)).first()
+    g = groups.withColumn("__t", at)
+    return range_lookup(g, usable, list(zip(LANE, RATE_LANE)), "__t", "__eff", "__exp", within)
 
 
 def resolve_lookup(joined: DataFrame, keys, value: str = "ocean_l1q_ou", lo: str = "__eff"
@@ -56,5 +53,5 @@ def resolve_lookup(joined: DataFrame, keys, value: str = "ocean_l1q_ou", lo: str
 
 def rate_lookup(groups: DataFrame, rates: DataFrame) -> DataFrame:
     """``n_rates`` and ``picked_rate`` per distinct shipment group."""
-    return resolve_lookup(match_rates(groups.select(*SHIPMENT_GROUP).distinct(), rates),
+    return resolve_lookup(match_rates(groups.select(*SHIPMENT_GROUP).distinct(), rates, groups),
                           SHIPMENT_GROUP)

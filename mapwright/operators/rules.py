@@ -188,7 +188,7 @@ class CompiledRules:
     """A rule list compiled against an input schema."""
 
     columns: list[tuple[str, Column]]     # final wide projection, in order
-    outputs: list[tuple[str, Column]]     # (spelling, value) per applied rule
+    outputs: list[tuple[str, Column]]     # (spelling, value) per written column
 
 
 def compile_rules(rules: list[Rule], schema) -> CompiledRules:
@@ -202,7 +202,7 @@ def compile_rules(rules: list[Rule], schema) -> CompiledRules:
                                           for f in schema.fields}
     input_order = [f.name.lower() for f in schema.fields]
     added: list[str] = []
-    outputs: list[tuple[str, Column]] = []
+    outputs: dict[str, str] = {}          # the last rule that writes a column spells it
     for rule in rules:
         if rule.command == "FillNull":
             target = rule.args[1]
@@ -213,16 +213,16 @@ def compile_rules(rules: list[Rule], schema) -> CompiledRules:
                 continue          # only text columns are filled
             name, expr = env[key]
             env[key] = (name, F.coalesce(expr, F.lit(rule.args[0])))
-            outputs.append((target, key))
+            outputs[key] = target
             continue
         key = rule.output_column.lower()
         env[key] = (rule.output_column, rule_column(rule, env))
         if key not in input_order and key not in added:
             added.append(key)
-        outputs.append((rule.output_column, key))
+        outputs[key] = rule.output_column
     columns = [(env[k][0], env[k][1]) for k in input_order + added]
     return CompiledRules(columns=columns,
-                         outputs=[(spelling, env[key][1]) for spelling, key in outputs])
+                         outputs=[(spelling, env[key][1]) for key, spelling in outputs.items()])
 
 
 def apply_rules(df: DataFrame, rules: list[Rule], check: bool = True) -> DataFrame:
@@ -248,14 +248,14 @@ def raise_on_problems(rules: list[Rule], input_columns) -> None:
 
 
 def long_form_values(compiled: CompiledRules) -> Column:
-    """Array of ``(output_column, value)`` structs, one per applied rule."""
+    """Array of ``(output_column, value)`` structs, one per written column."""
     return F.array(*[F.struct(F.lit(name).alias("output_column"),
                               expr.cast("string").alias("value"))
                      for name, expr in compiled.outputs])
 
 
 def apply_rules_long(df: DataFrame, rules: list[Rule], keys, check: bool = True) -> DataFrame:
-    """Apply rules and return one row per input row and applied rule:
+    """Apply rules and return one row per input row and written column:
     ``keys`` + ``output_column`` + ``value`` (the column's final text)."""
     rules = effective_rules(rules)
     if check:
@@ -276,26 +276,22 @@ def rules_from_rows(rows) -> list[Rule]:
     return sorted(rules, key=lambda r: r.seq)
 
 
-# Guard on the size of a rule table collected to the driver.
-MAX_RULES = 100_000
-
-
 def load_rules(mappings: DataFrame, ruleset: str | None = None) -> list[Rule]:
     """Collect the rules of one set (matched ignoring case), or all rules."""
     if ruleset is not None:
         mappings = mappings.where(F.lower("transformation") == ruleset.lower())
-    rows = mappings.select("seq", "transformation", "output_column", "dependent_column",
-                           "command", "logic").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise RuleError(f"rule table has more than {MAX_RULES} rules")
-    return rules_from_rows(rows)
+    return rules_from_rows(mappings.select("seq", "transformation", "output_column", "dependent_column",
+                                           "command", "logic").collect())
 
 
-def set_problems(all_rules: list[Rule], input_columns) -> list[tuple[Rule, str]]:
-    """Problems of the rules that take effect in a set, each rule checked
-    against the input columns and the outputs of every earlier rule."""
-    seqs = {r.seq for r in effective_rules(all_rules)}
-    return [(r, why) for r, why in check_rules(all_rules, input_columns) if r.seq in seqs]
+def checked_ruleset(mappings: DataFrame, name: str, input_columns) -> list[Rule]:
+    """The rules that take effect in the set ``name`` (matched ignoring case).
+
+    The first of them (by seq) that cannot be applied raises ``RuleError``.
+    """
+    rules = effective_rules(load_rules(mappings, name))
+    raise_on_problems(rules, input_columns)
+    return rules
 
 
 def apply_ruleset(table: DataFrame, mappings: DataFrame, name: str) -> DataFrame:
@@ -306,9 +302,41 @@ def apply_ruleset(table: DataFrame, mappings: DataFrame, name: str) -> DataFrame
     and applied as one projection.  An unknown set name has no rules and
     returns the table unchanged.
     """
-    all_rules = load_rules(mappings, name)
-    problems = set_problems(all_rules, table.columns)
-    if problems:
-        rule, reason = min(problems, key=lambda p: p[0].seq)
-        raise RuleError(f"invalid rule {rule.describe()}: {reason}")
-    return apply_rules(table, effective_rules(all_rules), check=False)
+    return apply_rules(table, checked_ruleset(mappings, name, table.columns), check=False)
+
+
+def invalid_rules(mappings: DataFrame, input_columns: Column) -> DataFrame:
+    """The rows of a rule table that cannot be applied, once per ``reason``.
+
+    ``input_columns`` gives the lower-cased column names of the table that a
+    rule's set maps.  A rule may also read what rules before it in its set write.
+    """
+    def per_command(value) -> Column:
+        entries = [x for name, spec in COMMANDS.items() for x in (F.lit(name), value(spec))]
+        return F.try_element_at(F.create_map(*entries), F.coalesce("command", F.lit("")))
+
+    def positions(found) -> Column:
+        return F.array(*map(F.lit, found)).cast("array<int>")
+
+    ruleset, within = F.lower("transformation"), lambda i: i < F.size("args")
+    rules = mappings.withColumns({
+        "ruleset": ruleset, "known": input_columns,
+        "args": F.split(F.coalesce("logic", F.lit("")), r"\|", -1),
+        "arity": per_command(lambda spec: F.lit(spec.arity))})
+    names = F.transform(F.filter(per_command(lambda spec: positions(spec.columns)), within),
+                        lambda i: F.get("args", i))
+    dependent = F.when(per_command(lambda spec: F.lit(spec.reads_dependent)), F.array("dependent_column"))
+    no_integer = F.exists(F.filter(per_command(lambda spec: positions(spec.numbers)), within),
+                          lambda i: ~F.get("args", i).rlike(r"^\s*[+-]?[0-9]+\s*$"))
+    own = rules.withColumn("reason", F.explode(F.array_compact(F.array(
+        F.when(F.col("arity").isNull(), "unknown_command"),
+        F.when(F.size("args") < F.col("arity"), "too_few_arguments"),
+        F.when(no_integer, "bad_number")))))
+    written = (rules.where(~F.col("command").eqNullSafe("FillNull"))
+               .groupBy("ruleset", F.lower("output_column").alias("name")).agg(F.min("seq").alias("since")))
+    read = rules.withColumn("name", F.explode(F.coalesce(dependent, names))).withColumn("name", F.lower("name"))
+    known = F.array_contains("known", F.col("name")) | (F.col("since") < F.col("seq"))
+    unknown = (read.join(written, ["ruleset", "name"], "left").where(~F.coalesce(known, F.lit(False)))
+               .withColumn("reason", F.lit("unknown_column")))
+    columns = [*mappings.columns, "reason"]
+    return own.select(columns).unionByName(unknown.select(columns).distinct())

@@ -1,13 +1,14 @@
 """Incremental, restartable loading of landed invoice files.
 
-Files are ranked by arrival (``received_at``, then path) among the ERP feed.
-A run loads every file not yet in the progress log with one scan of the
-lines: the lines of the pending files are de-duplicated and written, with the file's
-rank as a column, to a folder of their own run; then the files are
-appended to the progress log with that run.  Readers only see lines of a
-file from the run that logged it, so a run stopped anywhere leaves nothing
-half-visible, nothing is ever overwritten or deleted, and no line is ever
-visible twice.
+A run loads every ERP file not yet in the progress log with one scan of the
+lines: the lines of the pending files are de-duplicated and written to a folder
+of their own run; then the files are appended to the progress log with that run.
+Readers only see lines of a file from the run that logged it, so a run stopped
+anywhere leaves nothing half-visible, nothing is ever overwritten or deleted,
+and no line is ever visible twice.
+
+Files are ranked by arrival (``received_at``, then path) when the table is read,
+so a file that is listed late still takes its place among the others.
 """
 
 from __future__ import annotations
@@ -15,16 +16,17 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from mapwright.operators.joins import broadcast_if_small
 from mapwright.session import job_dir
+from mapwright.sources.store import read_if_exists
 from mapwright.sources.tables import INVOICE_COLUMNS, invoice_lines, landed_files
 
-LOG_SCHEMA = "file_path string, batch_order bigint, run string"
-RANK_SCHEMA = "file_path string, batch_order bigint"
+LOG_SCHEMA = "file_path string, received_at timestamp_ntz, run string"
+LINE_SCHEMA = ("file_name string, line_no int, loaded_at timestamp_ntz, accounting_date string, "
+               "quantity string, invoice_id string, invoice_line_number string, "
+               "erp_commodity_id string, amount string, city string, ship_mode string, run string")
 
 
 def _log_path(target: str) -> str:
@@ -36,24 +38,25 @@ def _data_path(target: str) -> str:
 
 
 def read_progress(spark: SparkSession, target: str) -> DataFrame:
-    """Files already loaded (``file_path``, ``batch_order``, ``run``)."""
-    try:
-        return spark.read.parquet(_log_path(target))
-    except AnalysisException:
-        return spark.createDataFrame([], LOG_SCHEMA)
+    """Files already loaded (``file_path``, ``received_at``, ``run``)."""
+    log = read_if_exists(spark, _log_path(target), LOG_SCHEMA)
+    return spark.createDataFrame([], LOG_SCHEMA) if log is None else log
 
 
-def rank_files(spark: SparkSession, landed: DataFrame) -> DataFrame:
-    """ERP files with ``batch_order``: 1-based rank by (received_at, file_path).
+def rank_files(files: DataFrame) -> DataFrame:
+    """Add ``batch_order``: the 1-based rank by (received_at, file_path).
 
-    The rank is computed with a distributed sort and ``zipWithIndex`` (which
-    counts rows per sorted partition, then numbers them), not a window over
-    a single partition.
+    Files are ranked within their hour of arrival, after all files of the hours
+    before, so no task sorts the whole list.
     """
-    erp = landed.where(F.col("feed") == "erp").select("file_path", "received_at") \
-        .orderBy("received_at", "file_path")
-    ranked = erp.rdd.zipWithIndex().map(lambda p: (p[0]["file_path"], p[1] + 1))
-    return spark.createDataFrame(ranked, RANK_SCHEMA)
+    files = files.withColumn("__hour", F.date_trunc("hour", "received_at"))
+    before = Window.orderBy("__hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = files.groupBy("__hour").count().select(
+        F.col("__hour").alias("__of"), F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__before"))
+    within = F.row_number().over(Window.partitionBy("__hour").orderBy("received_at", "file_path"))
+    return (files.withColumn("__within", within).join(hours, F.col("__hour").eqNullSafe(F.col("__of")))
+            .withColumn("batch_order", F.col("__before") + F.col("__within"))
+            .drop("__hour", "__of", "__before", "__within"))
 
 
 def run_ingest(spark: SparkSession, landed: DataFrame, lines: DataFrame, target: str,
@@ -62,48 +65,30 @@ def run_ingest(spark: SparkSession, landed: DataFrame, lines: DataFrame, target:
 
     Returns the number of files logged by this run.
     """
-    done = read_progress(spark, target)
-    pending = rank_files(spark, landed).join(done.select("file_path"), "file_path", "left_anti")
+    pending = (landed.where("feed = 'erp'").groupBy("file_path").agg(F.min("received_at").alias("received_at"))
+               .join(read_progress(spark, target), "file_path", "left_anti"))
     if max_files is not None:
-        cutoff = pending.select(F.min("batch_order")).first()[0]
-        if cutoff is None:
-            return 0
-        pending = pending.where(F.col("batch_order") < cutoff + max_files)
+        pending = pending.orderBy("received_at", "file_path").limit(max_files)
     pending = pending.cache()
     n = pending.count()
-    if n == 0:
-        pending.unpersist()
-        return 0
-    run = uuid.uuid4().hex
-    picked = lines.join(broadcast_if_small(pending.withColumnRenamed("file_path", "file_name")),
-                        "file_name").select(*INVOICE_COLUMNS, "batch_order").distinct()
-    # batch_order stays a column: a folder per file would make every task
-    # write one small file per landed file.  Sorting within each task keeps
-    # the Parquet min/max statistics of batch_order tight for readers.
-    picked.sortWithinPartitions("batch_order").write.parquet(
-        os.path.join(_data_path(target), f"run={run}"))
-    pending.withColumn("run", F.lit(run)).write.mode("append").parquet(_log_path(target))
+    if n:
+        run = uuid.uuid4().hex
+        picked = lines.join(pending, lines["file_name"] == pending["file_path"], "left_semi")
+        # Sorting within each task keeps the Parquet statistics of file_name
+        # tight for readers, without a folder per landed file.
+        picked.select(*INVOICE_COLUMNS).distinct().sortWithinPartitions("file_name").write.parquet(
+            os.path.join(_data_path(target), f"run={run}"))
+        pending.withColumn("run", F.lit(run)).write.mode("append").parquet(_log_path(target))
     pending.unpersist()
     return n
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
-    """The curated table: lines of logged files only."""
-    done = read_progress(spark, target)
-    try:
-        data = spark.read.parquet(_data_path(target))
-    except AnalysisException:
-        return spark.createDataFrame([], invoice_lines_schema_with_order(spark))
-    return data.join(done, (data["batch_order"] == done["batch_order"])
-                     & (data["file_name"] == done["file_path"]) & (data["run"] == done["run"]),
-                     "left_semi").select(*INVOICE_COLUMNS, "batch_order")
-
-
-def invoice_lines_schema_with_order(spark: SparkSession) -> str:
-    return ("file_name string, line_no int, loaded_at timestamp_ntz, accounting_date string, "
-            "quantity string, invoice_id string, invoice_line_number string, "
-            "erp_commodity_id string, amount string, city string, ship_mode string, "
-            "batch_order bigint")
+    """The curated table: the lines of logged files, with their file's rank."""
+    files = rank_files(read_progress(spark, target)).withColumnRenamed("file_path", "file_name")
+    data = read_if_exists(spark, _data_path(target), LINE_SCHEMA)
+    data = spark.createDataFrame([], LINE_SCHEMA) if data is None else data
+    return data.join(files, ["file_name", "run"]).select(*INVOICE_COLUMNS, "batch_order")
 
 
 def incremental_file_ingest(spark: SparkSession, base_dir: str, target: str | None = None

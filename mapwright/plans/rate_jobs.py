@@ -13,7 +13,6 @@ from mapwright.functions.dates import seconds_to_ntz, strict_timestamp_seconds
 from mapwright.operators import aggregates as A
 from mapwright.operators import tables as T
 from mapwright.operators.intervals import merge_touching, overlap_pairs
-from mapwright.operators.joins import broadcast_if_small
 from mapwright.operators.lines import latest_per_key
 from mapwright.operators.lookup import (
     LANE, RATE_LANE, SHIPMENT_GROUP, match_rates, rate_bounds, rate_lookup, resolve_lookup,
@@ -215,11 +214,12 @@ WHERE regexp_full_match(rate_effective_date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2
 def unmatched_shipments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct shipment groups that find no rate, with the reason."""
     rates = freight_rates(spark, base_dir)
-    groups = shipments(spark, base_dir).groupBy(*SHIPMENT_GROUP).agg(
+    ships = shipments(spark, base_dir)
+    groups = ships.groupBy(*SHIPMENT_GROUP).agg(
         F.count(F.lit(1)).alias("shipments"))
-    matched = match_rates(groups, rates).groupBy(*SHIPMENT_GROUP, "shipments", "__t").agg(
+    matched = match_rates(groups, rates, ships).groupBy(*SHIPMENT_GROUP, "shipments", "__t").agg(
         F.count("rate_id").alias("__matches"))
-    lanes = broadcast_if_small(rates.select(*RATE_LANE).distinct().withColumn("__lane", F.lit(True)))
+    lanes = rates.select(*RATE_LANE).distinct().withColumn("__lane", F.lit(True))
     cond = [matched[a] == lanes[b] for a, b in zip(LANE, RATE_LANE)]
     out = matched.where(F.col("__matches") == 0).join(lanes, cond, "left")
     reason = (F.when(F.col("__t").isNull(), F.lit("bad_time"))
@@ -243,10 +243,11 @@ def carrier_monthly_rate_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     Current shipments are first counted per lookup group, so each group is
     priced once however many shipments share it.
     """
-    cur = current_shipments(shipments(spark, base_dir)).where(
+    ships = shipments(spark, base_dir)
+    cur = current_shipments(ships).where(
         strict_timestamp_seconds("shipped_at").isNotNull())
     groups = cur.groupBy(*SHIPMENT_GROUP).agg(F.count(F.lit(1)).alias("__n"))
-    priced = resolve_lookup(match_rates(groups, freight_rates(spark, base_dir)),
+    priced = resolve_lookup(match_rates(groups, freight_rates(spark, base_dir), ships),
                             [*SHIPMENT_GROUP, "__n"])
     n = F.col("__n")
     return (priced.groupBy("carrier", F.substring("shipped_at", 1, 7).alias("month"))
@@ -369,8 +370,8 @@ GROUP BY 1, 2
 def shipment_rate_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every (distinct shipment group, valid rate) pair of the lookup before it
     is collapsed; groups without a rate keep one row with NULL rate fields."""
-    groups = shipments(spark, base_dir).select(*SHIPMENT_GROUP).distinct()
-    matched = match_rates(groups, freight_rates(spark, base_dir))
+    ships = shipments(spark, base_dir)
+    matched = match_rates(ships.select(*SHIPMENT_GROUP).distinct(), freight_rates(spark, base_dir), ships)
     return matched.select(*SHIPMENT_GROUP, "rate_id", "ocean_l1q_ou",
                           seconds_to_ntz("__eff").alias("valid_from"),
                           seconds_to_ntz("__exp").alias("valid_to"))

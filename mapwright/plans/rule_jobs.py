@@ -9,10 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapwright.operators import rules as R
-from mapwright.operators.joins import broadcast_if_small
 from mapwright.operators.lines import distinct_lines
 from mapwright.operators.routing import file_stem, route_files as route_files_op, winning_routes
-from mapwright.plans.route_and_map import MAX_ROUTES
 from mapwright.session import job_dir
 from mapwright.sources import csv as csv_io
 from mapwright.sources.tables import (
@@ -170,53 +168,28 @@ def apply_named_ruleset(spark: SparkSession, base_dir: str, name: str = NAMED_RU
     rule (by seq) fails the job.
     """
     table = invoice_lines(spark, base_dir)
-    all_rules = R.load_rules(rule_mappings(spark, base_dir), name)
-    counted = R.effective_rules(all_rules)
-    _raise_if_set_invalid(all_rules, counted, table.columns)
+    counted = R.checked_ruleset(rule_mappings(spark, base_dir), name, table.columns)
     lines = distinct_lines(table, R.referenced_columns(counted, table.columns))
     return R.apply_rules_long(lines, counted, LINE_KEY, check=False)
 
 
-def _raise_if_set_invalid(all_rules, counted, columns):
-    problems = R.set_problems(all_rules, columns)
-    if problems:
-        rule, reason = min(problems, key=lambda p: p[0].seq)
-        raise R.RuleError(f"invalid rule {rule.describe()}: {reason}")
-
-
-def _ruleset_targets(spark, base_dir) -> dict[str, str]:
-    """Which table each rule set maps: 'shipments' when every route to it
-    comes from the 'shipments' stem, else 'invoice_lines'."""
-    rows = file_routes(spark, base_dir).select(
-        F.lower("transformation").alias("ruleset"),
-        F.lower("file_config_name").alias("stem")).distinct().limit(MAX_ROUTES + 1).collect()
-    if len(rows) > MAX_ROUTES:
-        raise ValueError(f"more than {MAX_ROUTES} routes")
-    stems: dict[str, set] = {}
-    for r in rows:
-        stems.setdefault(r["ruleset"], set()).add(r["stem"])
-    return {rs: ("shipments" if s == {"shipments"} else "invoice_lines") for rs, s in stems.items()}
-
-
 def validate_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every rule that cannot be applied, one row per reason.
 
     Each set is checked in seq order against the columns of the table it
-    maps plus the outputs of its earlier rules.
+    maps plus the outputs of its earlier rules.  A set maps shipments if only
+    the stem ``shipments`` routes to it, otherwise invoice lines.
     """
-    all_rules = R.load_rules(rule_mappings(spark, base_dir))
-    targets = _ruleset_targets(spark, base_dir)
-    columns = {"invoice_lines": invoice_lines(spark, base_dir).columns,
-               "shipments": shipments(spark, base_dir).columns}
-    by_set: dict[str, list] = {}
-    for rule in all_rules:
-        by_set.setdefault(rule.transformation.lower(), []).append(rule)
-    out = []
-    for rs, rules in by_set.items():
-        for rule, reason in R.check_rules(rules, columns[targets.get(rs, "invoice_lines")]):
-            out.append((rule.seq, rule.transformation, rule.output_column, rule.command, reason))
-    return spark.createDataFrame(
-        out, "seq int, transformation string, output_column string, command string, reason string")
+    def names(table: DataFrame):
+        return F.array(*[F.lit(c.lower()) for c in table.columns])
+
+    targets = file_routes(spark, base_dir).groupBy(F.lower("transformation").alias("__set")).agg(
+        F.every(F.lower("file_config_name") == "shipments").alias("__ships"))
+    rules = rule_mappings(spark, base_dir)
+    rules = rules.join(targets, F.lower("transformation") == F.col("__set"), "left")
+    known = F.when(F.col("__ships"), names(shipments(spark, base_dir))).otherwise(
+        names(invoice_lines(spark, base_dir)))
+    return R.invalid_rules(rules, known).select("seq", "transformation", "output_column", "command", "reason")
 
 
 def ruleset_effective_rules(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -275,8 +248,8 @@ def route_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
                    .groupBy(F.lower("transformation").alias("__rs"))
                    .agg(F.count(F.lit(1)).alias("ruleset_rules")))
     out = (files.join(lines, "stem", "left")
-           .join(broadcast_if_small(routes), "stem", "left")
-           .join(broadcast_if_small(rule_counts), F.lower(F.col("ruleset")) == F.col("__rs"), "left"))
+           .join(routes, "stem", "left")
+           .join(rule_counts, F.lower(F.col("ruleset")) == F.col("__rs"), "left"))
     return out.select(
         "stem", "files",
         F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),

@@ -7,7 +7,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from mapwright.functions import checks, numbers
 from mapwright.operators.lookup import SHIPMENT_GROUP, rate_lookup
@@ -31,21 +30,6 @@ def read_stream(spark: SparkSession, path: str, schema: str,
     return reader.parquet(path)
 
 
-def _batch_writer(out_dir: str):
-    """``foreachBatch`` sink writing ``<out_dir>/batch=<id>`` once (replay-safe)."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        store.write_once(batch, os.path.join(out_dir, f"batch={batch_id}"))
-    return write
-
-
-def read_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
-    """Everything written by a batch sink (empty if nothing yet)."""
-    try:
-        return spark.read.parquet(out_dir).drop("batch")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def dedupe_lines(stream: DataFrame) -> DataFrame:
     """Drop repeated arrivals of a line, keeping the first.
 
@@ -121,14 +105,14 @@ def start_hourly_arrivals(stream: DataFrame, out_dir: str, checkpoint: str,
     kept across batches, so nothing waits for a watermark to be emitted.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.write_once(hourly_file_counts(batch), os.path.join(out_dir, f"batch={batch_id}"))
+        store.write_batch(hourly_file_counts(batch), out_dir, batch_id)
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if trigger_once else writer).start()
 
 
 def read_hourly_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = read_batches(spark, out_dir, "window_start timestamp_ntz, file_name string, lines bigint")
+    parts = store.read_batches(spark, out_dir, "window_start timestamp_ntz, file_name string, lines bigint")
     return parts.groupBy("window_start").agg(F.sum("lines").alias("lines"),
                                              F.count_distinct("file_name").alias("files"))
 
@@ -140,16 +124,20 @@ def start_quarantine_lines(stream: DataFrame, out_dir: str, checkpoint: str, tri
     checked = dedupe_lines(stream).withColumn("reasons", checks.line_check_failures())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        outcome = F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
-        store.write_once(batch.withColumn("outcome", outcome),
-                         os.path.join(out_dir, f"batch={batch_id}"), ["outcome"])
+        batch = batch.persist()
+        valid = F.size("reasons") == 0
+        store.write_batch(batch.where(valid), os.path.join(out_dir, "clean"), batch_id)
+        store.write_batch(batch.where(~valid), os.path.join(out_dir, "quarantine"), batch_id)
+        batch.unpersist()
 
     writer = checked.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if trigger_once else writer).start()
 
 
 def read_quarantine_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = read_batches(spark, out_dir, INVOICE_SCHEMA + ", reasons array<string>, outcome string")
+    schema = INVOICE_SCHEMA + ", reasons array<string>"
+    rows = (store.read_batches(spark, os.path.join(out_dir, "clean"), schema)
+            .unionByName(store.read_batches(spark, os.path.join(out_dir, "quarantine"), schema)))
     return rows.select(*LINE_KEY, (F.size("reasons") == 0).alias("valid"), "reasons")
 
 
@@ -165,9 +153,8 @@ def start_route_and_map(stream: DataFrame, plan: RM.RoutingPlan, out_dir: str, c
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.cache()
-        store.write_once(RM.map_routed(batch, plan, INVOICE_COLUMNS),
-                         os.path.join(out_dir, "mapped", f"batch={batch_id}"))
-        store.write_once(RM.quarantined(batch), os.path.join(out_dir, "quarantine", f"batch={batch_id}"))
+        store.write_batch(RM.map_routed(batch, plan, INVOICE_COLUMNS), os.path.join(out_dir, "mapped"), batch_id)
+        store.write_batch(RM.quarantined(batch), os.path.join(out_dir, "quarantine"), batch_id)
         batch.unpersist()
 
     writer = tagged.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -177,8 +164,8 @@ def start_route_and_map(stream: DataFrame, plan: RM.RoutingPlan, out_dir: str, c
 def read_route_and_map(spark: SparkSession, out_dir: str) -> DataFrame:
     schema = ("file_name string, line_no int, ruleset string, output_column string, "
               "value string, status string")
-    return (read_batches(spark, os.path.join(out_dir, "mapped"), schema)
-            .unionByName(read_batches(spark, os.path.join(out_dir, "quarantine"), schema))
+    return (store.read_batches(spark, os.path.join(out_dir, "mapped"), schema)
+            .unionByName(store.read_batches(spark, os.path.join(out_dir, "quarantine"), schema))
             .select(*RM.OUTPUT_COLUMNS))
 
 
@@ -194,14 +181,14 @@ def start_shipment_rate_lookup(stream: DataFrame, rates: DataFrame, out_dir: str
     groups = stream.select(*SHIPMENT_GROUP).dropDuplicates(SHIPMENT_GROUP)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.write_once(rate_lookup(batch, rates), os.path.join(out_dir, f"batch={batch_id}"))
+        store.write_batch(rate_lookup(batch, rates), out_dir, batch_id)
 
     writer = groups.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if trigger_once else writer).start()
 
 
 def read_shipment_rate_lookup(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, out_dir, "carrier string, origin string, destination string, "
+    return store.read_batches(spark, out_dir, "carrier string, origin string, destination string, "
                                         "shipped_at string, n_rates bigint, picked_rate double")
 
 

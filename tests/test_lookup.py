@@ -3,6 +3,7 @@
 import itertools
 import random
 
+from pyspark.sql import functions as F
 
 from mapwright.operators import intervals, lookup
 from mapwright.operators.joins import effective_date_join
@@ -56,6 +57,17 @@ def brute_lookup(ships, rates):
     return out
 
 
+def test_an_open_ended_rate_costs_only_the_months_of_the_shipments(spark):
+    ships = spark.createDataFrame(SHIPS, SHIP_SCHEMA)
+    rates = [(8, "brightline", "harrowmere", "tolvik", "0001-01-01 00:00:00", "9999-12-31 23:59:59", 5.0)]
+    left = spark.createDataFrame([(0,), (86400 * 40,)], "t long")
+    right = spark.createDataFrame([(0, 253402300799)], "lo long, hi long").withColumn("k", F.lit(1))
+    joined = intervals.range_lookup(left.withColumn("j", F.lit(1)), right, [("j", "k")], "t", "lo", "hi", (0, 86400 * 40))
+    assert joined.where("lo IS NOT NULL").count() == 2
+    found = lookup.rate_lookup(ships, spark.createDataFrame(rates, RATE_SCHEMA)).where("n_rates = 1").collect()
+    assert [(r["carrier"], r["picked_rate"]) for r in found] == [("brightline", 5.0)]
+
+
 def test_lookup_matches_brute_force(spark):
     got = lookup.rate_lookup(spark.createDataFrame(SHIPS, SHIP_SCHEMA),
                              spark.createDataFrame(RATES, RATE_SCHEMA)).collect()

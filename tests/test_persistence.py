@@ -53,10 +53,8 @@ def test_incremental_ingest_restarts_without_repeats(spark, tmp_path):
     target = str(tmp_path / "ingest")
     assert ingest.run_ingest(spark, landed, lines, target, max_files=2) == 2
     # a stopped run: data of the next files written, progress not yet logged
-    pending = ingest.rank_files(spark, landed).join(ingest.read_progress(spark, target), "file_path", "left_anti")
-    part = lines.join(pending.withColumnRenamed("file_path", "file_name"), "file_name").dropDuplicates(["file_name", "line_no"])
-    part.select(*lines.columns, "batch_order").write \
-        .parquet(os.path.join(target, "lines", "run=stopped"))
+    loaded = ingest.read_progress(spark, target).withColumnRenamed("file_path", "file_name")
+    lines.join(loaded, "file_name", "left_anti").distinct().write.parquet(os.path.join(target, "lines", "run=stopped"))
     assert ingest.read_ingested(spark, target).select("file_name").distinct().count() == 2
     while ingest.run_ingest(spark, landed, lines, target, max_files=3):
         pass
@@ -70,6 +68,21 @@ def test_incremental_ingest_restarts_without_repeats(spark, tmp_path):
     assert all(rank[f] == o for f, o in orders.items())
 
 
+def test_a_file_listed_late_takes_its_place_among_the_others(spark, tmp_path):
+    # made-up file list for the test
+    times = {"b.csv": "2024-01-02 10:00:00", "c.csv": "2024-01-02 10:30:00", "a.csv": "2024-01-01 09:00:00"}
+    landed = spark.createDataFrame(list(times.items()), "file_path string, received_at string").selectExpr(
+        "file_path", "cast(received_at AS timestamp_ntz) received_at", "'erp' feed")
+    lines = spark.read.parquet(f"{data_dir('odd')}/invoice_lines.parquet").limit(1)
+    lines = lines.drop("file_name").crossJoin(landed.select(F.col("file_path").alias("file_name")))
+    target = str(tmp_path / "late")
+    assert ingest.run_ingest(spark, landed.where("file_path != 'a.csv'"), lines, target) == 2
+    ranks = lambda: dict(ingest.read_ingested(spark, target).select("file_name", "batch_order").collect())
+    assert ranks() == {"b.csv": 1, "c.csv": 2}
+    assert ingest.run_ingest(spark, landed, lines, target) == 1
+    assert ranks() == {"a.csv": 1, "b.csv": 2, "c.csv": 3}
+
+
 def test_export_round_trips_through_csv(spark, tmp_path):
     base = data_dir("odd")
     out = str(tmp_path / "export")

@@ -24,8 +24,33 @@ def test_reader_of_an_overridden_rule_is_checked_against_the_table(df):
     rules = [R.Rule("m", None, "Substring", "accounting_date|6|2", seq=1),
              R.Rule("x", None, "DirectMap", "m", seq=2),
              R.Rule("M", None, "Substring", "accounting_date|1|4", seq=3)]
-    # The check sees outputs of every earlier rule, so rule 2 is valid.
-    assert R.check_rules(rules, df.columns) == []
+    with pytest.raises(R.RuleError, match="seq 2"):
+        R.apply_rules(df, rules)
+
+
+def test_a_column_written_twice_has_one_long_form_row(df):
+    rules = [R.Rule("filled", None, "FillNull", "0|amount", seq=1),
+             R.Rule("Amount", None, "AddPrefix", "amount|EUR ", seq=2)]
+    out = R.apply_rules_long(df.withColumn("k", F.monotonically_increasing_id()), rules, ["k"])
+    assert sorted(r["value"] for r in out.collect()) == ["EUR ", "EUR 0", "EUR 0", "EUR 1.00"]
+    assert {r["output_column"] for r in out.collect()} == {"Amount"}
+
+
+def test_invalid_rules_of_a_table_match_the_check_before_mapping(spark, df):
+    rows = [(1, "a", "x", None, "DirectMap", "posting_date"), (2, "A", "b", None, "Substring", "city|1"),
+            (3, "a", "c", None, "AddPrefx", "code|L-"), (4, "a", "d", None, "Substring", "absent|x|+2"),
+            (5, "a", "e", None, "AddPrefixIfNotNull", "P"), (6, "a", "f", "CITY", "AddPrefixIfNotNull", None),
+            (7, "a", "g", None, "IfNullThenCol", "later|F"), (8, "a", "later", None, "StaticValue", None),
+            (9, "a", "h", None, "FillNull", "0|absent"), (10, "other", "i", None, "DirectMap", "later"),
+            (11, "a", "j", None, None, "city"), (12, "a", "k", None, "DirectMap", None)]
+    schema = ("seq int, transformation string, output_column string, dependent_column string, "
+              "command string, logic string")
+    mappings = spark.createDataFrame(rows, schema)
+    known = F.array(*[F.lit(c) for c in df.columns])
+    found = sorted((r["seq"], r["reason"]) for r in R.invalid_rules(mappings, known).collect())
+    want = [(r.seq, why) for name in ("a", "other") for r, why in R.check_rules(R.load_rules(mappings, name), df.columns)]
+    assert found == sorted(want)
+    assert (4, "bad_number") in found and (7, "unknown_column") in found and (10, "unknown_column") in found
 
 
 def test_overridden_rule_is_dropped(df):

@@ -7,6 +7,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from mapwright.plans import invoice_reports
+from mapwright.sources import store
 from mapwright.streaming import jobs as J
 from tests.conftest import data_dir
 
@@ -78,6 +79,15 @@ def test_stream_rate_lookup_equals_batch(spark, tmp_path):
     assert same(got, shipment_rate_lookup(spark, base))
 
 
+def test_a_batch_that_stopped_halfway_is_replayed_once(spark, tmp_path):
+    table, batch = str(tmp_path / "table"), spark.range(10)
+    assert store.read_batches(spark, table, "id long").count() == 0
+    batch.write.parquet(f"{table}/data/batch=0/attempt=stopped")  # written, never committed
+    assert store.write_batch(batch, table, 0) and not store.write_batch(batch, table, 0)
+    assert store.write_batch(spark.range(10, 15), table, 1)
+    assert sorted(r["id"] for r in store.read_batches(spark, table, "id long").collect()) == list(range(15))
+
+
 def test_a_file_that_arrives_late_keeps_its_lines(spark, tmp_path):
     feed, out, checkpoint = (str(tmp_path / n) for n in ("feed", "out", "checkpoint"))
     names = [c.split()[0] for c in J.INVOICE_SCHEMA.split(", ")]
