@@ -21,11 +21,6 @@ def month_index(seconds) -> Column:
     return (F.year(day) - 1970) * 12 + F.month(day) - 1
 
 
-def explode_months(df: DataFrame, lo: str, hi: str, out: str = "__bucket") -> DataFrame:
-    """One row per calendar month an interval ``[lo, hi]`` touches."""
-    return df.withColumn(out, F.explode(F.sequence(month_index(lo), month_index(hi))))
-
-
 def range_lookup(left: DataFrame, right: DataFrame, pairs, at: str, lo: str, hi: str,
                  within: tuple, how: str = "left") -> DataFrame:
     """Join ``left`` rows to the ``right`` intervals that contain ``at``.
@@ -54,29 +49,28 @@ def overlap_pairs(df: DataFrame, keys, id_col: str, lo: str, hi: str, carry=())
 
     One row per pair with ``a.id < b.id``; columns ``<id>_a``, ``<id>_b``,
     the keys, ``lo``/``hi`` and the ``carry`` columns of both sides suffixed
-    ``_a`` and ``_b``.  Each pair is emitted in the first month both
-    intervals share, so months never duplicate a pair.
+    ``_a`` and ``_b``.  Of two overlapping intervals, the one that starts first
+    contains the start of the other, so each pair meets in one month: that of the later
+    start.  Open ends cost no more rows than the months up to the last start.
     """
     cols = [id_col, lo, hi, *carry]
-    base = explode_months(df.select(*keys, *cols), lo, hi, "__bucket").withColumn(
-        "__first", month_index(lo))
-    a = base.select(*keys, "__bucket", *[F.col(c).alias(c + "_a") for c in cols + ["__first"]])
-    b = base.select(*keys, "__bucket", *[F.col(c).alias(c + "_b") for c in cols + ["__first"]])
-    cond = ((F.col(id_col + "_a") < F.col(id_col + "_b"))
-            & (F.col(lo + "_a") <= F.col(hi + "_b")) & (F.col(lo + "_b") <= F.col(hi + "_a"))
-            & (F.col("__bucket") == F.greatest("__first_a", "__first_b")))
-    return a.join(b, [*keys, "__bucket"]).where(cond).drop("__bucket", "__first_a", "__first_b")
-
-
-def merge_touching(df: DataFrame, keys, lo: str, hi: str, gap: int = 1) -> DataFrame:
-    """Merge intervals of equal ``keys`` that overlap or touch.
-
-    Two intervals join when one starts at most ``gap`` after the other ends;
-    joining is transitive.  Classic gaps-and-islands: sort by start within
-    the key, start a new island when the start passes the running maximum
-    end plus ``gap``.  Returns keys, ``lo`` (earliest start), ``hi`` (latest
-    end) and ``rates`` (intervals merged).
-    """
+    last_start = F.lit(df.agg(F.max(lo)).first()[0]).cast("bigint")
+    months = F.sequence(month_index(lo), month_index(F.least(F.col(hi), last_start)))
+    row = F.struct(*cols)
+    earlier = df.where(F.col(lo) <= F.col(hi)).select(*keys, row.alias("__x"), F.explode(months).alias("__bucket"))
+    later = df.where(F.col(lo) <= F.col(hi)).select(*keys, row.alias("__y"), month_index(lo).alias("__bucket"))
+    x, y = F.col("__x"), F.col("__y")
+    starts_first = (x[lo] < y[lo]) | ((x[lo] == y[lo]) & (x[id_col] < y[id_col]))
+    pairs = earlier.join(later, [*keys, "__bucket"]).where(starts_first & (y[lo] <= x[hi]))
+    in_order = x[id_col] < y[id_col]
+    pairs = pairs.select(*keys, F.when(in_order, x).otherwise(y).alias("__a"),
+                         F.when(in_order, y).otherwise(x).alias("__b"))
+    return pairs.select(*keys, *[F.col(f"__{side}.{c}").alias(f"{c}_{side}") for side in "ab" for c in cols])
+
+
+def _merge_sorted(df: DataFrame, keys, lo: str, hi: str, gap: int) -> DataFrame:
+    """Sort by start within the key and start a new island where the start passes
+    the running maximum end plus ``gap``."""
     order = Window.partitionBy(*keys).orderBy(lo, hi)
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -85,5 +79,19 @@ def merge_touching(df: DataFrame, keys, lo: str, hi: str, gap: int = 1) -> DataF
     islands = (df.withColumn("__start", starts)
                .withColumn("__island", F.sum("__start").over(upto)))
     return (islands.groupBy(*keys, "__island")
-            .agg(F.min(lo).alias(lo), F.max(hi).alias(hi), F.count(F.lit(1)).alias("rates"))
+            .agg(F.min(lo).alias(lo), F.max(hi).alias(hi), F.sum("rates").alias("rates"))
             .drop("__island"))
+
+
+def merge_touching(df: DataFrame, keys, lo: str, hi: str, gap: int = 1) -> DataFrame:
+    """Merge intervals of equal ``keys`` that overlap or touch.
+
+    Two intervals join when one starts at most ``gap`` after the other ends;
+    joining is transitive.  Intervals that start in the same month are merged
+    first, so a key with very many of them is sorted month by month and only
+    the merged stretches meet.  Returns keys, ``lo`` (earliest start), ``hi``
+    (latest end) and ``rates`` (intervals merged).
+    """
+    rows = df.select(*keys, lo, hi, month_index(lo).alias("__month"), F.lit(1).alias("rates"))
+    monthly = _merge_sorted(rows, [*keys, "__month"], lo, hi, gap).drop("__month")
+    return _merge_sorted(monthly, keys, lo, hi, gap)
