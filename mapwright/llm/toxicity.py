@@ -15,10 +15,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapwright.llm.words import Words, blocks, mix
+from mapwright.session import stage
 
 STEMS = (4, 5, 6, 7)
 POSITIVE_LIMIT, UNLABELLED_LIMIT, FEATURE_LIMIT = 5_000, 20_000, 30_000
@@ -126,24 +128,38 @@ def train(docs: DataFrame, positives: DataFrame, unlabelled: DataFrame, prior: f
 
     sample = docs.join(toxic, "doc_id", "left_semi").select("text", F.lit(True).alias("toxic")).unionByName(
         docs.join(pick(unlabelled, UNLABELLED_LIMIT), "doc_id", "left_semi").select("text", F.lit(False).alias("toxic")))
-    rows = sample.mapInArrow(present, "toxic boolean, features array<int>").toArrow()
-    is_toxic = rows.column("toxic").to_numpy()
-    lists = rows.column("features").combine_chunks()
-    lists = [np.asarray(x.values) for x in lists] if len(rows) else []
-    pos = [x for x, t in zip(lists, is_toxic) if t]
-    unl = [x for x, t in zip(lists, is_toxic) if not t]
-    if not pos or not unl:
+    sample = stage(spark, sample.mapInArrow(present, "toxic boolean, features array<int>"), "toxicity-sample")
+    n_pos, n_unl = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    if not n_pos or not n_unl:
         return features[:0], np.array([-5.0])
+    found = sample.select("toxic", F.explode("features").alias("feature")).groupBy("feature").agg(
+        F.count_if("toxic").alias("seen"), F.count_if(~F.col("toxic")).alias("other")).toArrow()
+    seen, other = np.zeros(len(features)), np.zeros(len(features))
+    for counts, name in ((seen, "seen"), (other, "other")):
+        counts[found.column("feature").to_numpy()] = found.column(name).to_numpy()
     # Keep features whose count in toxic texts is no accident: the log-likelihood
     # ratio against the count that unlabelled texts lead one to expect.
-    seen, other = (np.bincount(np.concatenate([*x, []]).astype(np.int64), minlength=len(features)) for x in (pos, unl))
-    expected = (np.maximum(other - prior * seen * len(unl) / len(pos), 0) + 1) / len(unl) * len(pos)
+    expected = (np.maximum(other - prior * seen * n_unl / n_pos, 0) + 1) / n_unl * n_pos
     evidence = seen * np.log(np.maximum(seen, 1) / expected) - (seen - expected)
     kept = np.flatnonzero((seen > 3 * expected) & (evidence > 10))
-    new = np.full(len(features), -1)
+    new = np.full(len(features), -1, np.int32)
     new[kept] = np.arange(len(kept))
-    only = [[new[x][new[x] >= 0] for x in group] for group in (pos, unl)]
-    return features[kept], fit_nnpu(*only, len(kept), prior)
+
+    def narrow(batches):
+        for batch in batches:
+            lists = batch.column("features")
+            places = new[lists.flatten().to_numpy()]
+            ends = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+            ends = np.append(0, np.cumsum(places >= 0))[ends].astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("toxic"), pa.ListArray.from_arrays(pa.array(ends), pa.array(places[places >= 0]))],
+                ["toxic", "features"])
+
+    # Only what training uses comes to one place.
+    rows = sample.mapInArrow(narrow, sample.schema).toArrow()
+    positive, unlabelled = ([x.values.to_numpy() for x in rows.filter(pc.equal(rows.column("toxic"), is_toxic))
+                             .column("features")] for is_toxic in (True, False))
+    return features[kept], fit_nnpu(positive, unlabelled, len(kept), prior)
 
 
 def toxicity_of(spark: SparkSession, features: np.ndarray, weights: np.ndarray):
