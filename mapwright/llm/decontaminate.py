@@ -9,7 +9,10 @@ items whose best scores cannot reach it are, and only the rest is scored.
 
 A hit counts if both parts of the item occur in the passage: its question (all
 but the last sentence) and its answer (the last sentence).  Overlap is the
-share of the part's neighbouring word pairs.
+share of the part's neighbouring word pairs.  One altered word would spoil all
+pairs of a short answer, so those before it count too; the answer's own words
+must then occur as well, or the question alone would do.  Punctuation only
+separates words, so marks put around a copied item do not hide it.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from mapwright.llm.words import Words, blocks, mix
 K1, B = 1.2, 0.75
 PASSAGE = 64           # words; a query is two neighbouring passages
 ITEM_BLOCK = 8         # items per block of the index
+ANSWER_PAIRS = 5       # word pairs at least by which an answer is recognized
 # An index is broadcast, so it holds at most this much item text; a larger
 # benchmark is searched in several passes.
 INDEX_BYTES = 16 << 20
@@ -54,16 +58,19 @@ def _pairs(hashes: np.ndarray) -> np.ndarray:
 
 def build_index(items: list[tuple]) -> Index:
     """Index ``(item_id, text)`` rows; items without words are left out."""
-    words = Words(pa.array([t for _, t in items], pa.string()))
-    hashes = words.hashes()
+    sentences = [re.split(r"[.?!][\x20\x09-\x0D]+", text or "") for _, text in items]
+    words = Words(pa.array([s for item in sentences for s in item], pa.string()), punctuation=False)
+    hashes, sizes = words.hashes(), np.diff(words.first)
+    ends = np.cumsum([0] + [len(item) for item in sentences])
     ids, parts, rows = [], [], []
-    for (item_id, text), a, b in zip(items, words.first[:-1], words.first[1:]):
+    for (item_id, _), opens, closes in zip(items, ends[:-1], ends[1:]):
+        a, b = words.first[opens], words.first[closes]
         if b > a:
-            last = re.split(r"[.?!][\x20\x09-\x0D]+", text.strip(" \t\n\v\f\r"))[-1]
-            answer = max(1, len(re.findall(r"[^\x20\x09-\x0D]+", last)))
+            filled = sizes[opens:closes]
+            answer = int(filled[filled > 0][-1])
             pairs = _pairs(hashes[a:b])
             cut = max(0, len(pairs) - answer)
-            parts.append((pairs[:cut], pairs[cut:], hashes[a:b]))
+            parts.append((pairs[:cut], pairs[max(0, min(cut, len(pairs) - ANSWER_PAIRS)):], hashes[b - answer:b], b - a))
             rows.append(np.unique(hashes[a:b], return_counts=True))
             ids.append(item_id)
     sizes = np.array([c.sum() for _, c in rows], float)
@@ -131,11 +138,11 @@ def _hits(index: Index, words: Words, threshold: float, overlap: float):
             if score > found.get((t, item), (0,))[0]:
                 found[t, item] = score, int(p - base[t])
     for (t, item), (score, p) in found.items():
-        question, answer, whole = index.parts[item]
-        a = words.first[t] + max(0, p * PASSAGE - len(whole))
-        b = min(words.first[t + 1], words.first[t] + (p + 2) * PASSAGE + len(whole))
+        question, answer, own, size = index.parts[item]
+        a = words.first[t] + max(0, p * PASSAGE - size)
+        b = min(words.first[t + 1], words.first[t] + (p + 2) * PASSAGE + size)
         pairs = _pairs(hashes[a:b])
-        shares = _overlap(question, pairs), _overlap(answer, pairs)
+        shares = _overlap(question, pairs), min(_overlap(answer, pairs), _overlap(own, hashes[a:b]))
         if min(shares) >= overlap:
             yield t, item, score, *shares
 
@@ -149,7 +156,8 @@ def with_benchmark_items(docs: DataFrame, benchmark: DataFrame, threshold: float
     exists): an array of structs with ``item_id``, ``score`` (share of the item's own
     BM25 score reached by the best passage), ``question_overlap`` and
     ``answer_overlap``; empty for clean texts.  A-Z count as a-z.  An item of one
-    sentence is all answer.  NULL, empty and blank texts and items match nothing.
+    sentence is all answer.  Texts and items without words, such as NULL, empty
+    and blank ones or punctuation alone, match nothing.
     Repeated items are reported once each.
     """
     spark = docs.sparkSession
@@ -163,7 +171,7 @@ def with_benchmark_items(docs: DataFrame, benchmark: DataFrame, threshold: float
         def find(texts: pa.Array) -> pa.Array:
             index, ends, rows = shared.value, [0], []
             for block in blocks(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
-                hits = sorted(_hits(index, Words(block.column("text")), threshold, overlap))
+                hits = sorted(_hits(index, Words(block.column("text"), punctuation=False), threshold, overlap))
                 ends += (len(rows) + np.searchsorted([h[0] for h in hits], np.arange(len(block)), "right")).tolist()
                 rows += hits
             fields = [pa.array([index.ids[h[1]] for h in rows], item_type)] + [

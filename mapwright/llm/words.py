@@ -38,14 +38,28 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _punctuation(raw: np.ndarray) -> np.ndarray:
+    """Which bytes belong to ASCII punctuation or to a character of U+0080-00BF,
+    U+2000-207F or U+3000-303F, where Unicode has its common punctuation."""
+    found = (raw > 32) & (raw < 128) & ~(((raw | 32) >= 97) & ((raw | 32) <= 122)) & ~((raw >= 48) & (raw <= 57))
+    for lead in (b"\xc2", b"\xe2\x80", b"\xe2\x81", b"\xe3\x80"):
+        at = np.flatnonzero(raw[:max(0, len(raw) - len(lead))] == lead[0])
+        if len(lead) > 1:
+            at = at[raw[at + 1] == lead[1]]
+        for i in range(len(lead) + 1):
+            found[at + i] = True
+    return found
+
+
 class Words:
     """The words of a block of texts.
 
     ``first[i]:first[i + 1]`` are the words of text ``i``; ``start`` and
-    ``end`` are their places in ``data``.  A NULL text has no words.
+    ``end`` are their places in ``data``.  A NULL text has no words.  Without
+    ``punctuation``, punctuation separates words as white space does.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = True):
+    def __init__(self, texts: pa.Array, lower: bool = True, punctuation: bool = True):
         texts = pc.fill_null(texts, "").cast(pa.large_string())
         _, offsets, data = texts.buffers()
         at = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -55,6 +69,8 @@ class Words:
         if lower:
             self.data = raw + (((raw >= 65) & (raw <= 90)).view(np.uint8) << 5)
         inside = (raw != 32) & ((raw < 9) | (raw > 13))
+        if not punctuation:
+            inside &= ~_punctuation(raw)
         opens = inside.copy()
         opens[1:] &= ~inside[:-1]
         cut = at[:-1][at[:-1] < len(raw)]

@@ -111,3 +111,21 @@ def test_benchmark_items_are_found_inside_texts(spark):
     found = {r.doc_id: [x.item_id for x in r.benchmark_items] for r in with_benchmark_items(docs, bench).collect()}
     assert found == {i: [i] for i in range(12)} | {50: [], 51: [], 52: [], 53: []}
     assert with_benchmark_items(docs, bench.limit(0)).where("size(benchmark_items) > 0").count() == 0
+
+
+def test_benchmark_items_with_short_answers_are_found(spark):
+    items = [(1, "Which river runs through the old town and under nine stone bridges? Osel."),
+             (2, "Name the two metals that the smith of the northern village melts. Tin, lead.")]
+    river, metals = (text for _, text in items)
+    rows = ["so### " + river + "### and%%% on", "\u201c" + metals + "\u201d&&& more", river.replace("stone bridges", "stone arches"),
+            river.replace(" Osel.", ""), metals.replace("Tin, lead.", "Nobody knows."), river.replace("? ", "?")]
+    docs = spark.createDataFrame([(i, t, "s", 0) for i, t in enumerate(rows)], SCHEMA)
+    found = with_benchmark_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r.doc_id: [x.item_id for x in r.benchmark_items] for r in found} == {
+        0: [1], 1: [2], 2: [1], 3: [], 4: [], 5: [1]}
+
+
+def test_punctuation_can_separate_words():
+    w = Words(pa.array(["\u00abAb\u00bb,c\u2019d### ***", "\u3001", "x\u3002", "e\u0301", None]), punctuation=False)
+    assert [bytes(w.data[a:b]).decode() for a, b in zip(w.start, w.end)] == ["ab", "c", "d", "x", "e\u0301"]
+    assert w.first.tolist() == [0, 3, 3, 4, 5, 5]
