@@ -7,12 +7,13 @@ returns every item above the threshold, pruned as in block-max WAND: a passage
 whose terms' best scores cannot reach the threshold is skipped, then blocks of
 items whose best scores cannot reach it are, and only the rest is scored.
 
-A hit counts if both parts of the item occur in the passage: its question (all
-but the last sentence) and its answer (the last sentence).  Overlap is the
-share of the part's neighbouring word pairs.  One altered word would spoil all
-pairs of a short answer, so those before it count too; the answer's own words
-must then occur as well, or the question alone would do.  Punctuation only
-separates words, so marks put around a copied item do not hide it.
+Every passage above the threshold is checked, and the best that passes is
+reported.  It passes if both parts of the item occur in it: its question (all but
+the last sentence) and its answer (the last sentence).  Overlap is the share of
+the part's neighbouring word pairs.  One altered word would spoil all pairs of a
+short answer, so those before it count too; the answer's own words must then
+occur as well, or the question alone would do.  Punctuation only separates words,
+so marks put around a copied item do not hide it.
 """
 
 from __future__ import annotations
@@ -130,21 +131,24 @@ def _hits(index: Index, words: Words, threshold: float, overlap: float):
     passage, term = both // len(index.terms), both % len(index.terms)
     bound = np.bincount(passage, index.best[term], minlength=per_text.sum() + 1)
     first = np.searchsorted(passage, np.arange(per_text.sum() + 2))
-    found = {}
-    for p in np.flatnonzero(bound[:-1] + bound[1:] >= threshold):
+    likely = bound[:-1] + bound[1:] >= threshold
+    likely[base + per_text - 1] = False  # from a gap, a query would be the next text's
+    pairs, found = _pairs(hashes), {}
+    for p in np.flatnonzero(likely):
         query = np.unique(term[first[p]:first[p + 2]])
+        t = int(np.searchsorted(base, p, "right")) - 1
+        at = words.first[t] + int(p - base[t]) * PASSAGE
         for item, score in search(index, query, threshold):
-            t = int(np.searchsorted(base, p, "right")) - 1
-            if score > found.get((t, item), (0,))[0]:
-                found[t, item] = score, int(p - base[t])
-    for (t, item), (score, p) in found.items():
-        question, answer, own, size = index.parts[item]
-        a = words.first[t] + max(0, p * PASSAGE - size)
-        b = min(words.first[t + 1], words.first[t] + (p + 2) * PASSAGE + size)
-        pairs = _pairs(hashes[a:b])
-        shares = _overlap(question, pairs), min(_overlap(answer, pairs), _overlap(own, hashes[a:b]))
-        if min(shares) >= overlap:
-            yield t, item, score, *shares
+            if score <= found.get((t, item), (0,))[0]:
+                continue
+            question, answer, own, size = index.parts[item]
+            a, b = max(words.first[t], at - size), min(words.first[t + 1], at + 2 * PASSAGE + size)
+            near = pairs[a:b - 1]
+            shares = _overlap(question, near), min(_overlap(answer, near), _overlap(own, hashes[a:b]))
+            if min(shares) >= overlap:
+                found[t, item] = score, *shares
+    for (t, item), hit in found.items():
+        yield t, item, *hit
 
 
 def with_benchmark_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, overlap: float = 0.6,
@@ -154,7 +158,7 @@ def with_benchmark_items(docs: DataFrame, benchmark: DataFrame, threshold: float
 
     Keeps the rows and columns of ``docs`` and adds ``into`` (replaced if it
     exists): an array of structs with ``item_id``, ``score`` (share of the item's own
-    BM25 score reached by the best passage), ``question_overlap`` and
+    BM25 score reached by the best passage that holds it), ``question_overlap`` and
     ``answer_overlap``; empty for clean texts.  A-Z count as a-z.  An item of one
     sentence is all answer.  Texts and items without words, such as NULL, empty
     and blank ones or punctuation alone, match nothing.

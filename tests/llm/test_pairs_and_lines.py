@@ -125,6 +125,24 @@ def test_benchmark_items_with_short_answers_are_found(spark):
         0: [1], 1: [2], 2: [1], 3: [], 4: [], 5: [1]}
 
 
+def test_benchmark_items_are_found_beside_better_scoring_passages(spark):
+    rng = random.Random(4)
+    question, answer = words(rng, 40), words(rng, 12)
+    item = " ".join(question) + ". " + " ".join(answer)
+    altered = " ".join(question[:36] + ["else"] * 4) + ". " + " ".join(answer)
+    mixed = question + answer
+    rng.shuffle(mixed)
+    far = " ".join("fill" + str(i) for i in range(400))
+    # The second text has all words of the item in another order, far from the altered copy.
+    rows = [(0, altered, "s", 0), (1, item, "s", 0), (2, f"{altered} {far} {' '.join(mixed)}", "s", 0), (3, far, "s", 0),
+            (4, item, "s", 0)]
+    docs = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+    found = with_benchmark_items(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    scores = {r.doc_id: [x.score for x in r.benchmark_items] for r in found}
+    assert {i: len(s) for i, s in scores.items()} == {0: 1, 1: 1, 2: 1, 3: 0, 4: 1}
+    assert scores[0][0] < 0.99 and scores[2][0] < 0.99 < scores[1][0]
+
+
 def test_punctuation_can_separate_words():
     w = Words(pa.array(["\u00abAb\u00bb,c\u2019d### ***", "\u3001", "x\u3002", "e\u0301", None]), punctuation=False)
     assert [bytes(w.data[a:b]).decode() for a, b in zip(w.start, w.end)] == ["ab", "c", "d", "x", "e\u0301"]
