@@ -84,6 +84,14 @@ def test_spread_lines_keep_their_first_occurrence(spark):
     assert remove_spread_lines(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_short_lines_are_removed_when_widely_spread(spark):
+    rows = [(i, f"text {i}\nAll rights reserved.\n\n{'Home' if i < 9 else 'Yes ' + str(i)}", f"s{i}", i) for i in range(12)]
+    found = {r.doc_id: r.removed for r in remove_spread_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {0: []} | {i: [1] for i in range(1, 12)}
+    fewer = remove_spread_lines(spark.createDataFrame(rows, SCHEMA), min_sites_short=9).collect()
+    assert {r.doc_id: r.removed for r in fewer} == {0: []} | {i: [1, 3] if i < 9 else [1] for i in range(1, 12)}
+
+
 def test_benchmark_search_returns_all_items_above_the_threshold():
     rng = random.Random(3)
     items = [(i, " ".join(words(rng, rng.randrange(3, 40)))) for i in range(70)] + [(99, " "), (98, None)]
