@@ -2,7 +2,8 @@
 
 The benchmark items are the indexed documents of a BM25 search and every
 passage of every training text is a query.  Item scores are divided by the score
-an item gives itself, so one threshold fits short and long items.  The search
+an item gives itself, so one threshold fits short and long items.  Items longer
+than a passage are indexed in pieces, and one piece leads to the item.  The search
 returns every item above the threshold, pruned as in block-max WAND: a passage
 whose terms' best scores cannot reach the threshold is skipped, then blocks of
 items whose best scores cannot reach it are, and only the rest is scored.
@@ -39,7 +40,11 @@ INDEX_BYTES = 16 << 20
 
 @dataclass
 class Index:
-    """Postings by term: items and impacts, and blocks with their best impacts."""
+    """Postings by term: items and impacts, and blocks with their best impacts.
+
+    Each piece of a long item is an item of its own here; ``whole`` has its place
+    in ``ids`` and ``parts``.
+    """
 
     ids: list
     terms: np.ndarray
@@ -51,6 +56,7 @@ class Index:
     block_ids: np.ndarray
     block_best: np.ndarray
     parts: list
+    whole: np.ndarray
 
 
 def _pairs(hashes: np.ndarray) -> np.ndarray:
@@ -63,7 +69,7 @@ def build_index(items: list[tuple]) -> Index:
     words = Words(pa.array([s for item in sentences for s in item], pa.string()), punctuation=False)
     hashes, sizes = words.hashes(), np.diff(words.first)
     ends = np.cumsum([0] + [len(item) for item in sentences])
-    ids, parts, rows = [], [], []
+    ids, parts, rows, whole = [], [], [], []
     for (item_id, _), opens, closes in zip(items, ends[:-1], ends[1:]):
         a, b = words.first[opens], words.first[closes]
         if b > a:
@@ -72,7 +78,9 @@ def build_index(items: list[tuple]) -> Index:
             pairs = _pairs(hashes[a:b])
             cut = max(0, len(pairs) - answer)
             parts.append((pairs[:cut], pairs[max(0, min(cut, len(pairs) - ANSWER_PAIRS)):], hashes[b - answer:b], b - a))
-            rows.append(np.unique(hashes[a:b], return_counts=True))
+            for piece in np.array_split(hashes[a:b], -(-(b - a) // PASSAGE)):
+                rows.append(np.unique(piece, return_counts=True))
+                whole.append(len(ids))
             ids.append(item_id)
     sizes = np.array([c.sum() for _, c in rows], float)
     term = np.concatenate([np.zeros(0, np.uint64)] + [t for t, _ in rows])
@@ -90,7 +98,7 @@ def build_index(items: list[tuple]) -> Index:
     opens = np.flatnonzero(np.diff(term * (len(rows) + 1) + item // ITEM_BLOCK, prepend=-1))
     return Index(ids, terms, np.maximum.reduceat(impact, first[:-1]) if len(terms) else impact, first, item,
                  impact, np.searchsorted(term[opens], np.arange(len(terms) + 1)), item[opens] // ITEM_BLOCK,
-                 np.maximum.reduceat(impact, opens) if len(opens) else impact, parts)
+                 np.maximum.reduceat(impact, opens) if len(opens) else impact, parts, np.array(whole, int))
 
 
 def _gather(first: np.ndarray, terms: np.ndarray) -> np.ndarray:
@@ -138,7 +146,8 @@ def _hits(index: Index, words: Words, threshold: float, overlap: float):
         query = np.unique(term[first[p]:first[p + 2]])
         t = int(np.searchsorted(base, p, "right")) - 1
         at = words.first[t] + int(p - base[t]) * PASSAGE
-        for item, score in search(index, query, threshold):
+        for piece, score in search(index, query, threshold):
+            item = int(index.whole[piece])
             if score <= found.get((t, item), (0,))[0]:
                 continue
             question, answer, own, size = index.parts[item]
@@ -158,7 +167,7 @@ def with_benchmark_items(docs: DataFrame, benchmark: DataFrame, threshold: float
 
     Keeps the rows and columns of ``docs`` and adds ``into`` (replaced if it
     exists): an array of structs with ``item_id``, ``score`` (share of the item's own
-    BM25 score reached by the best passage that holds it), ``question_overlap`` and
+    BM25 score, or of its best piece's, reached by the best passage that holds it), ``question_overlap`` and
     ``answer_overlap``; empty for clean texts.  A-Z count as a-z.  An item of one
     sentence is all answer.  Texts and items without words, such as NULL, empty
     and blank ones or punctuation alone, match nothing.

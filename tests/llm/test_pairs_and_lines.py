@@ -151,6 +151,16 @@ def test_benchmark_items_are_found_beside_better_scoring_passages(spark):
     assert scores[0][0] < 0.99 and scores[2][0] < 0.99 < scores[1][0]
 
 
+def test_long_benchmark_items_are_found(spark):
+    item = " ".join(f"w{i}" for i in range(900)) + ". " + " ".join(f"a{i}" for i in range(8))
+    fill = " ".join(f"fill{i}" for i in range(150))
+    part = " ".join(item.split()[:400])  # without the answer
+    docs = spark.createDataFrame([(0, f"{fill} {item} {fill}", "s", 0), (1, f"{fill} {part}", "s", 0)], SCHEMA)
+    bench = spark.createDataFrame([(5, "short one. yes"), (6, item)], "item_id long, text string")
+    found = {r.doc_id: [x.item_id for x in r.benchmark_items] for r in with_benchmark_items(docs, bench).collect()}
+    assert found == {0: [6], 1: []}
+
+
 def test_punctuation_can_separate_words():
     w = Words(pa.array(["\u00abAb\u00bb,c\u2019d### ***", "\u3001", "x\u3002", "e\u0301", None]), punctuation=False)
     assert [bytes(w.data[a:b]).decode() for a, b in zip(w.start, w.end)] == ["ab", "c", "d", "x", "e\u0301"]
