@@ -5,42 +5,16 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapwright.functions.dates import is_iso_date
+from mapwright.functions.types import TYPES, fitting_types, narrowest_type
 from mapwright.operators.routing import file_stem
 from mapwright.plans.route_and_map import WRITERS, folder_name
 from mapwright.session import job_dir
 from mapwright.sources.csv import csv_records
 from mapwright.sources.tables import read_table
 
-# Column types from narrow to wide; a column gets the first that all its values fit.
-TYPES = {"int": "int", "bigint": "bigint", "double": "double", "date": "date", "timestamp": "timestamp_ntz",
-         "boolean": "boolean", "string": "string"}
-
-
-def fitting_types(value: Column) -> Column:
-    """The types a text fits, as bits in the order of ``TYPES``."""
-    whole = value.rlike(r"^[+-]?[0-9]+\z")
-    time = value.rlike(r"^.{10}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z")
-    fits = {
-        "int": whole & value.try_cast("int").isNotNull(),
-        "bigint": whole & value.try_cast("bigint").isNotNull(),
-        "double": value.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"),
-        "date": is_iso_date(value),
-        "timestamp": time & is_iso_date(F.substring(value, 1, 10)),
-        "boolean": value.rlike(r"^(?i:true|false)\z"),
-        "string": F.lit(True),
-    }
-    return sum((F.when(fits[name], 1 << i).otherwise(0) for i, name in enumerate(TYPES)), F.lit(0))
-
-
-def narrowest_type(bits: Column) -> Column:
-    """The first of ``TYPES`` whose bit is set; NULL for a column without values."""
-    return F.coalesce(*[F.when(bits.bitwiseAND(1 << i) != 0, name) for i, name in enumerate(TYPES)])
-
-
 def column_types(records: DataFrame) -> DataFrame:
     """Per file and column, its type and that of the column in all files of its kind.
 
