@@ -12,11 +12,11 @@ TYPES = {"int": "int", "bigint": "bigint", "double": "double", "date": "date", "
          "boolean": "boolean", "string": "string"}
 
 
-def fitting_types(value: Column) -> Column:
-    """The types a text fits, as bits in the order of ``TYPES``."""
+def type_checks(value: Column) -> dict[str, Column]:
+    """Per type, whether a text fits it."""
     whole = value.rlike(r"^[+-]?[0-9]+\z")
     time = value.rlike(r"^.{10}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z")
-    fits = {
+    return {
         "int": whole & value.try_cast("int").isNotNull(),
         "bigint": whole & value.try_cast("bigint").isNotNull(),
         "double": value.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"),
@@ -25,6 +25,11 @@ def fitting_types(value: Column) -> Column:
         "boolean": value.rlike(r"^(?i:true|false)\z"),
         "string": F.lit(True),
     }
+
+
+def fitting_types(value: Column) -> Column:
+    """The types a text fits, as bits in the order of ``TYPES``."""
+    fits = type_checks(value)
     return sum((F.when(fits[name], 1 << i).otherwise(0) for i, name in enumerate(TYPES)), F.lit(0))
 
 
