@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mapwright.functions._util import as_col
+from mapwright.operators.sweep import stretch
 
 
 def month_index(seconds) -> Column:
@@ -22,21 +23,27 @@ def month_index(seconds) -> Column:
 
 
 def range_lookup(left: DataFrame, right: DataFrame, pairs, at: str, lo: str, hi: str,
-                 within: tuple, how: str = "left") -> DataFrame:
+                 within: tuple, how: str = "left", cuts: list[int] = ()) -> DataFrame:
     """Join ``left`` rows to the ``right`` intervals that contain ``at``.
 
     Equality on ``pairs`` plus ``lo <= at <= hi``, both ends inclusive.  The
     right side is exploded into its months and both sides also join on the
     month of ``at``; every match is found exactly once.  ``within`` holds the
     least and the greatest ``at`` (None if there is none): intervals are cut to the
-    months between them, so an open end costs no more rows than that.  Left rows with a NULL ``at`` or key find nothing (and are
-    kept by a left join).
+    months between them, so an open end costs no more rows than that.  ``cuts`` are
+    times that divide crowded months further, see
+    :func:`~mapwright.operators.sweep.time_cuts`.  Left rows with a NULL ``at`` or key
+    find nothing (and are kept by a left join).
     """
+    def cell(seconds) -> Column:
+        # Both parts only grow with time, so every month and cut begins a cell.
+        return month_index(seconds) + stretch(seconds, cuts)
+
     first, last = (F.lit(x).cast("bigint") for x in within)
     r = right.where((F.col(lo) <= F.col(hi)) & (F.col(lo) <= last) & (F.col(hi) >= first))
-    r = r.withColumn("__rbucket", F.explode(F.sequence(month_index(F.greatest(F.col(lo), first)),
-                                                       month_index(F.least(F.col(hi), last)))))
-    lft = left.withColumn("__lbucket", month_index(at))
+    r = r.withColumn("__rbucket", F.explode(F.sequence(cell(F.greatest(F.col(lo), first)),
+                                                       cell(F.least(F.col(hi), last)))))
+    lft = left.withColumn("__lbucket", cell(at))
     cond = lft["__lbucket"] == r["__rbucket"]
     for a, b in pairs:
         cond = cond & (lft[a] == r[b])

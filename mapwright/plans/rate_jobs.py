@@ -15,8 +15,9 @@ from mapwright.operators import tables as T
 from mapwright.operators.intervals import merge_touching, overlap_pairs
 from mapwright.operators.lines import latest_per_key
 from mapwright.operators.lookup import (
-    LANE, RATE_LANE, SHIPMENT_GROUP, match_rates, rate_bounds, rate_lookup, resolve_lookup,
+    LANE, RATE_LANE, SHIPMENT_GROUP, match_rates, price_shipments, rate_bounds, rate_lookup, rate_pieces,
 )
+from mapwright.operators.sweep import running, time_cuts
 from mapwright.plans import sql_fragments as Q
 from mapwright.plans.sql_fragments import ts_seconds
 from mapwright.session import job_dir
@@ -36,7 +37,10 @@ def current_shipments(ships: DataFrame) -> DataFrame:
 
 def shipment_rate_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per distinct shipment group: distinct valid rates and the picked rate."""
-    return rate_lookup(shipments(spark, base_dir), freight_rates(spark, base_dir))
+    ships = shipments(spark, base_dir)
+    groups = ships.select(*SHIPMENT_GROUP).distinct()
+    priced = price_shipments(groups, rate_pieces(freight_rates(spark, base_dir)), table=ships)
+    return priced.select(*SHIPMENT_GROUP, "n_rates", "picked_rate")
 
 
 def _lookup_sql(groups: str) -> str:
@@ -156,13 +160,26 @@ RATE_CHECKS = ("bad_effective", "bad_expiry", "inverted", "no_amount", "ambiguou
 
 
 def rate_problems(rates: DataFrame) -> DataFrame:
-    """Every rate with ``reasons``: its problems in check order (may be empty)."""
-    pairs = _usable_overlaps(rates).where(
-        ~F.coalesce(F.col("ocean_l1q_ou_a") == F.col("ocean_l1q_ou_b"), F.lit(False)))
-    ambiguous = (pairs.select(F.col("rate_id_a").alias("rate_id"))
-                 .union(pairs.select(F.col("rate_id_b").alias("rate_id"))).distinct()
-                 .withColumn("__ambiguous", F.lit(True)))
-    b = rate_bounds(rates).join(ambiguous, "rate_id", "left")
+    """Every rate with ``reasons``: its problems in check order (may be empty).
+
+    A rate is ambiguous if it overlaps more usable rates of its lane than those with
+    its own amount; both are counted from running sums, without comparing pairs.
+    """
+    b = rate_bounds(rates)
+    usable = b.where("__usable").dropna(subset=RATE_LANE).select("rate_id", *RATE_LANE, "ocean_l1q_ou", "__eff", "__exp")
+    borders = usable.select("rate_id", *RATE_LANE, "ocean_l1q_ou", F.inline(F.array(
+        F.struct(F.col("__eff").alias("__t"), F.lit(1).alias("begun"), F.lit(0).alias("ended")),
+        F.struct(F.col("__exp").alias("__t"), F.lit(0).alias("begun"), F.lit(1).alias("ended")))))
+    cuts = time_cuts(borders, "__t", table=rates)
+    # A rate overlaps those begun by its end, but for those that ended before it began.
+    overlaps = F.sum(F.when(F.col("ended") == 1, F.col("begun_so_far")).otherwise(-F.col("ended_so_far")))
+    sums = {"begun_so_far": ("sum", "begun"), "ended_so_far": ("sum", "ended")}
+    met = running(borders, RATE_LANE, ["__t", "ended"], sums, cuts).groupBy("rate_id").agg(overlaps.alias("__all"))
+    alike = running(borders.where("ocean_l1q_ou IS NOT NULL"), [*RATE_LANE, "ocean_l1q_ou"], ["__t", "ended"], sums, cuts
+                    ).groupBy("rate_id").agg(overlaps.alias("__alike"))
+    ambiguous = (met.join(alike, "rate_id", "left").where(F.col("__all") > F.coalesce("__alike", F.lit(1)))
+                 .select("rate_id", F.lit(True).alias("__ambiguous")))
+    b = b.join(ambiguous, "rate_id", "left")
     checks = [
         F.when(F.col("__eff").isNull(), F.lit("bad_effective")),
         F.when(F.col("__exp").isNull(), F.lit("bad_expiry")),
@@ -217,12 +234,10 @@ def unmatched_shipments(spark: SparkSession, base_dir: str) -> DataFrame:
     ships = shipments(spark, base_dir)
     groups = ships.groupBy(*SHIPMENT_GROUP).agg(
         F.count(F.lit(1)).alias("shipments"))
-    matched = match_rates(groups, rates, ships).groupBy(*SHIPMENT_GROUP, "shipments", "__t").agg(
-        F.count("rate_id").alias("__matches"))
+    unmatched = price_shipments(groups, rate_pieces(rates), table=ships).where("valid_rates = 0")
     lanes = rates.select(*RATE_LANE).distinct().withColumn("__lane", F.lit(True))
-    cond = [matched[a] == lanes[b] for a, b in zip(LANE, RATE_LANE)]
-    out = matched.where(F.col("__matches") == 0).join(lanes, cond, "left")
-    reason = (F.when(F.col("__t").isNull(), F.lit("bad_time"))
+    out = unmatched.join(lanes, [unmatched[a] == lanes[b] for a, b in zip(LANE, RATE_LANE)], "left")
+    reason = (F.when(strict_timestamp_seconds("shipped_at").isNull(), F.lit("bad_time"))
               .when(F.col("__lane").isNull(), F.lit("no_lane"))
               .otherwise(F.lit("no_period")))
     return out.select(*SHIPMENT_GROUP, reason.alias("reason"), "shipments")
@@ -247,8 +262,7 @@ def carrier_monthly_rate_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     cur = current_shipments(ships).where(
         strict_timestamp_seconds("shipped_at").isNotNull())
     groups = cur.groupBy(*SHIPMENT_GROUP).agg(F.count(F.lit(1)).alias("__n"))
-    priced = resolve_lookup(match_rates(groups, freight_rates(spark, base_dir), ships),
-                            [*SHIPMENT_GROUP, "__n"])
+    priced = price_shipments(groups, rate_pieces(freight_rates(spark, base_dir)), table=ships)
     n = F.col("__n")
     return (priced.groupBy("carrier", F.substring("shipped_at", 1, 7).alias("month"))
             .agg(F.sum(n).alias("shipments"),

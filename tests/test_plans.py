@@ -42,8 +42,12 @@ def test_top_k_limits_before_the_shuffle(spark):
         assert "WindowGroupLimit" in plan(df)
 
 
-def test_rate_lookup_is_an_equi_join(spark):
-    for df in [rate_jobs.shipment_rate_lookup(spark, data_dir("sf0.001")),
+def test_rate_lookup_joins_no_rates_to_shipments(spark):
+    assert "Join" not in plan(rate_jobs.shipment_rate_lookup(spark, data_dir("sf0.001")))
+
+
+def test_rate_matches_are_an_equi_join(spark):
+    for df in [rate_jobs.shipment_rate_matches(spark, data_dir("sf0.001")),
                rate_jobs.rate_interval_overlaps(spark, data_dir("sf0.001"))]:
         p = plan(df)
         assert "BroadcastNestedLoopJoin" not in p and "CartesianProduct" not in p
