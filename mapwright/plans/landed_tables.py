@@ -4,17 +4,31 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapwright.functions.types import TYPES, fitting_types, narrowest_type
 from mapwright.operators.routing import file_stem
-from mapwright.plans.route_and_map import WRITERS, folder_name
 from mapwright.session import job_dir
 from mapwright.sources.csv import csv_records
 from mapwright.sources.tables import read_table
 
+# Kinds whose tables are written at the same time.
+WRITERS = 8
+
+
+def folder_name(kind: str) -> str:
+    """A folder name for a kind of file, percent-encoded so that no two kinds share one.
+
+    Spark skips folders that begin with a dot or an underscore, so these are
+    encoded there too.
+    """
+    name = quote(kind, safe=" ")
+    return f"%{ord(name[0]):02X}{name[1:]}" if name[:1] in (".", "_") else name
+
+
 def column_types(records: DataFrame) -> DataFrame:
     """Per file and column, its type and that of the column in all files of its kind.
 

@@ -132,7 +132,7 @@ def test_route_and_map_agrees_with_named_ruleset(spark, tmp_path):
     assert bad.groupBy("file_name", "line_no").count().where("count > 1").count() == 0
     assert bad.where(F.col("output_column").isNotNull()).count() == 0
     # written outputs: one CSV folder per mapped rule set, with every input column
-    written = spark.read.csv(str(tmp_path / "run" / "mapped" / "invoice_std"), header=True)
+    written = spark.read.csv(str(tmp_path / "run" / "mapped" / "ruleset=invoice_std"), header=True)
     assert set(spark.read.parquet(f"{base}/invoice_lines.parquet").columns) <= set(written.columns)
     quarantine = spark.read.parquet(str(tmp_path / "run" / "quarantine"))
     assert quarantine.count() == bad.count()

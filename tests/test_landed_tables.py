@@ -96,3 +96,9 @@ def test_release_impact_names_invalid_versions(spark):
                                  (2, "bad", "a", None, "DirectMap", "absent")], schema)
     assert sorted(tuple(r) for r in rule_release.release_impact(lines, routes, old, new).collect()) == [
         ("bad", None, 1, None, "new_invalid"), ("good", "city", 1, 1, "ok")]
+
+
+def test_folder_names_are_distinct_and_visible():
+    names = ["a b", "a_b", "a%20b", "a/b", "_a", "%5Fa", ".", "..", "A"]
+    folders = [landed_tables.folder_name(n) for n in names]
+    assert len(set(folders)) == len(names) and not any(f[0] in "._" or "/" in f for f in folders)
