@@ -13,6 +13,7 @@ set never shuffles and never calls Python per row.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from dataclasses import dataclass
 from typing import Iterable
@@ -145,6 +146,14 @@ def _ref(env: dict, name: str) -> Column:
     return env[name.lower()][1]
 
 
+def _substring_bounds(position: int, length: int) -> tuple[int, int]:
+    """The same stretch of any text with both numbers in the 32-bit range."""
+    most = (1 << 31) - 1
+    if position < -most:
+        position, length = -most, length + position + most
+    return min(position, most), max(-most, min(length, most))
+
+
 def rule_column(rule: Rule, env: dict | None = None) -> Column:
     """The column expression of one rule (FillNull excepted).
 
@@ -167,7 +176,7 @@ def rule_column(rule: Rule, env: dict | None = None) -> Column:
     if cmd == "NullColumn":
         return F.lit(None).cast("string")
     if cmd == "Substring":
-        return F.substring(ref(a[0]).cast("string"), int(a[1]), int(a[2]))
+        return F.substring(ref(a[0]).cast("string"), *_substring_bounds(int(a[1]), int(a[2])))
     if cmd == "AddSuffix":
         return F.concat(ref(a[0]).cast("string"), F.lit(a[1]))
     if cmd == "ChangeDateFormat":
@@ -225,6 +234,37 @@ def compile_rules(rules: list[Rule], schema) -> CompiledRules:
                          outputs=[(spelling, env[key][1]) for key, spelling in outputs.items()])
 
 
+def column_definitions(rules: list[Rule], schema) -> dict[str, str]:
+    """What each column that effective, checked ``rules`` write is made of.
+
+    Maps lower-cased column names to a digest of the command, its arguments and,
+    for columns among them, their own definitions down to the input columns.  Two
+    rule lists give a column the same values if its definition is the same, however
+    the other rules differ.
+    """
+    text_columns = {f.name.lower() for f in schema.fields if f.dataType.typeName() == "string"}
+    inputs, made = {f.name.lower() for f in schema.fields}, {}
+
+    def source(name: str | None) -> tuple:
+        key = (name or "").lower()
+        return ("made", made[key]) if key in made else ("input", key)
+
+    for rule in rules:
+        key, parts = rule.output_column.lower(), list(rule.args)
+        if rule.command == "FillNull":
+            key = parts[1].lower()
+            if key not in made and key not in text_columns & inputs:
+                continue
+            parts = [parts[0], source(key)]
+        else:
+            spec = COMMANDS[rule.command]
+            parts = [source(part) if i in spec.columns else part for i, part in enumerate(parts)]
+            if spec.reads_dependent:
+                parts.append(source(rule.dependent_column))
+        made[key] = hashlib.sha256(repr((rule.command, parts)).encode()).hexdigest()
+    return made
+
+
 def apply_rules(df: DataFrame, rules: list[Rule], check: bool = True) -> DataFrame:
     """Apply a rule list to a table: every input column kept, outputs appended
     or replaced in place.  Row count is unchanged.
