@@ -11,6 +11,10 @@ from mapwright.functions._util import as_col
 # fraction alone) and an optional exponent, with surrounding white space.
 _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _SURROUNDING_WS = r"^\s+|\s+$"
+# Sign, whole part, fraction and exponent of such a number.
+_PARTS = r"^([+-]?)(\d*)\.?(\d*)[eE]([+-]?\d+)$"
+# Exponents beyond this give the same: 0 or a number out of range.
+_FAR = 10_000
 
 # Money: optional '-', digits, optional '.' and one or two digits.
 _AMOUNT = r"^-?\d+(\.\d{1,2})?\z"
@@ -26,10 +30,21 @@ def cast_int(c) -> Column:
     text = F.regexp_replace(c.cast("string"), _SURROUNDING_WS, "")
     # The fraction is cut from the text, as a cast would round a long one.
     whole = F.regexp_replace(text, r"^(?<sign>[+-]?)(?<digits>\d*)\.\d*$", "${sign}0${digits}")
-    number = whole.try_cast("decimal(38,18)")
+    number = F.when(text.rlike("[eE]"), _cut_exponential(text)).otherwise(whole).try_cast("decimal(38,18)")
     return F.when(c.cast("string").rlike(_NUMBER), number.try_cast("int"))
 
 
+def _cut_exponential(text) -> Column:
+    """The whole part, as digits, of a number with an exponent, which says where its
+    fraction begins."""
+    sign, before, after, power = (F.regexp_extract(text, _PARTS, i) for i in range(1, 5))
+    far = F.when(power.startswith("-"), -_FAR).otherwise(_FAR)
+    power = F.greatest(F.lit(-_FAR), F.least(F.coalesce(power.try_cast("int"), far), F.lit(_FAR)))
+    places = F.greatest(F.length(before) + power, F.lit(0))
+    digits = F.rpad(F.substring(F.concat(before, after), F.lit(1), places), places, "0")
+    return F.concat(sign, F.lit("0"), F.regexp_replace(digits, "^0+", ""))
+
+
 def parse_amount(c) -> Column:
     """Read money text such as ``-12.5`` as ``decimal(18,2)``; else NULL."""
     c = as_col(c)
