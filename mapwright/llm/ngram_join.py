@@ -17,6 +17,12 @@ an n-gram every set is first compared with a few hubs of the group; afterwards
 only sets that are still in different components are compared.  So thousands of
 near copies cost a few comparisons each, and yet no link between components is
 missed.
+
+Pages that share a template but differ too much for a link are told apart before
+they meet: in the first n-gram that two sets share, all earlier ones of both differ.
+Each set's share of the differences that a link allows, less those before the n-gram,
+must add up to at least 0 for a pair, so of any two sets that can link one has room
+left by itself, and sets without room are only compared with those.
 """
 
 from __future__ import annotations
@@ -181,11 +187,14 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     group = Window.partitionBy("gram")
     # Prefix n-grams of at least two different sets, each with one of its hubs.
     draw = F.xxhash64("set_id", F.pmod("gram", F.lit(HUBS)))
-    shared = stage(spark, _prefixes(docs, width, percent, common)
+    room = F.col("n").cast("long") * (100 - percent) - F.col("position").cast("long") * (100 + percent)
+    shared = stage(spark, _prefixes(docs, width, percent, common).repartition("gram").distinct()
+                   .withColumn("room", room).withColumn("most_room", F.max("room").over(group))
+                   .where("room + most_room >= 0")
                    .withColumns({"hub": F.min(F.struct(draw.alias("draw"), "set_id", "n")).over(group),
                                  "least": F.min("set_id").over(group), "most": F.max("set_id").over(group)})
-                   .where("least != most").select("gram", "set_id", "n", "position", "hub.set_id", "hub.n")
-                   .toDF("gram", "set_id", "n", "position", "hub", "hub_n"), "ngram-prefixes")
+                   .where("least != most").select("gram", "set_id", "n", "position", "room", "hub.set_id", "hub.n")
+                   .toDF("gram", "set_id", "n", "position", "room", "hub", "hub_n"), "ngram-prefixes")
     parity = stage(spark, sets.where("set_id IS NOT NULL").select("set_id", *PARITY).distinct(), "ngram-parity")
 
     spokes = shared.where(F.col("set_id") != F.col("hub")).select(
@@ -201,20 +210,19 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
     found = component_stars(links)
     member = stage(spark, shared.join(found.withColumnRenamed("v", "set_id"), "set_id", "left")
-                   .select("gram", "set_id", "n", "position",
+                   .select("gram", "set_id", "n", "position", "room",
                            F.coalesce("label", "set_id").alias("part")), "ngram-parts")
     sizes = member.groupBy("gram", "part").count()
     largest = sizes.groupBy("gram").agg(F.max_by("part", F.struct("count", "part")).alias("main"),
                                         F.count(F.lit(1)).alias("parts")).where("parts > 1")
     open_groups = stage(spark, member.join(largest, "gram").join(parity, "set_id"), "ngram-open")
-    columns = ["set_id", "n", "position", "part", *PARITY]
+    columns = ["set_id", "n", "position", "room", "part", *PARITY]
     x = open_groups.where("part != main").select("gram", *[F.col(c).alias(c + "_x") for c in columns])
-    y = open_groups.select("gram", "main", *[F.col(c).alias(c + "_y") for c in columns])
-    pairs = x.join(y, (x["gram"] == y["gram"]) & (F.col("part_x") != F.col("part_y"))
-                   & ((F.col("part_y") == F.col("main")) | (F.col("set_id_x") < F.col("set_id_y")))
-                   # In the first n-gram a pair shares, all earlier ones of both differ.
-                   & _can_link(F.col("n_x"), F.col("n_y"), F.greatest(
-                       _differ("_x", "_y"), F.col("position_x") + F.col("position_y")), percent))
+    y = open_groups.select(F.col("gram").alias("gram_y"), "main", *[F.col(c).alias(c + "_y") for c in columns])
+    meets = ((F.col("gram") == F.col("gram_y")) & (F.col("part_x") != F.col("part_y")) & (F.col("room_x") + F.col("room_y") >= 0)
+             & ((F.col("part_y") == F.col("main")) | (F.col("set_id_x") < F.col("set_id_y")))
+             & _can_link(F.col("n_x"), F.col("n_y"), _differ("_x", "_y"), percent))
+    pairs = x.where("room_x >= 0").join(y, meets).unionByName(x.where("room_x < 0").join(y.where("room_y >= 0"), meets))
     swap = F.col("set_id_x") > F.col("set_id_y")
     pairs = pairs.select(
         F.when(swap, F.col("set_id_y")).otherwise(F.col("set_id_x")).alias("a"),
