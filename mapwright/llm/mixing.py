@@ -41,14 +41,15 @@ def source_targets(sizes: DataFrame, weights, mix_share: float, max_epochs: floa
     fills = Window.orderBy(F.col("cap") / F.col("weight"), F.col("source").asc_nulls_last())
     full = fills.rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy(F.lit(0))
-    rows = (rows.withColumn("budget", F.sum("source_size").over(everything) * F.lit(float(mix_share)))
+    rows = (rows.withColumn("place", F.row_number().over(fills)).withColumn("budget", F.sum("source_size").over(everything) * F.lit(float(mix_share)))
             .withColumn("left_weight", F.sum("weight").over(everything)
                         - F.coalesce(F.sum("weight").over(full), F.lit(0.0)))
             .withColumn("level", (F.col("budget") - F.coalesce(F.sum("cap").over(full), F.lit(0.0)))
                         / F.col("left_weight")))
-    # The first source that the level does not fill fixes the level for all.
+    # The first source that the level does not fill fixes the level for all; those
+    # after it, also equal ones, assume that it was filled.
     level = F.min(F.when(F.col("level") * F.col("weight") < F.col("cap"),
-                         F.struct(F.col("cap") / F.col("weight"), "level"))).over(everything)["level"]
+                         F.struct("place", "level"))).over(everything)["level"]
     return rows.withColumn("at", level).select(
         "source", "source_size",
         F.least("cap", F.coalesce(F.col("at") * F.col("weight"), F.col("cap"))).alias("target"))
@@ -86,7 +87,6 @@ def mix_sources(docs: DataFrame, weights=(3, 1, 2), mix_share: float = 1.5, max_
                     .withColumn("p", F.col("open") / F.greatest("source_size", F.lit(1))),
                     "mix-targets")
 
-
     u = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     inclusion = F.col("p") / (1 - F.col("p")) * F.col("odds")
     ranked = (sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop(targets["source"])
@@ -96,11 +96,13 @@ def mix_sources(docs: DataFrame, weights=(3, 1, 2), mix_share: float = 1.5, max_
     bins = ranked.where("rank IS NOT NULL").groupBy("source", "bin").agg(
         F.sum("size").alias("words"), F.first("open").alias("open"))
     upto = F.sum("words").over(Window.partitionBy("source").orderBy("bin"))
+    # One row per source, written so that Spark sees how small it is.
     border = (bins.withColumn("upto", upto).where(F.col("upto") >= F.col("open"))
               .groupBy("source").agg(F.min(F.struct("bin", (F.col("upto") - F.col("words"))
                                                     .alias("before"))).alias("border"))
               .select("source", "border.bin", "border.before")
               .withColumnsRenamed({"source": "at", "bin": "border"}))
+    border = stage(spark, border, "mix-borders")
     ranked = ranked.join(border, ranked["source"].eqNullSafe(border["at"]), "left")
     # Inside the boundary bin a document is taken if that ends nearer the target.
     run = F.sum("size").over(Window.partitionBy("source").orderBy("rank", "doc_id"
@@ -116,6 +118,8 @@ def mix_sources(docs: DataFrame, weights=(3, 1, 2), mix_share: float = 1.5, max_
 
 def mix_document_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """The mix over the whole ``documents`` table: 150% of its words, sources
-    weighted 3, 1, 2 in turn, no document more than twice."""
-    return mix_sources(spark.read.parquet(f"{base_dir}/documents.parquet")).select(
+    weighted 3, 1, 2 in turn, no document more than twice.  Longer documents are
+    likelier to be taken again."""
+    return mix_sources(spark.read.parquet(f"{base_dir}/documents.parquet"),
+                       odds=F.log2(2 + F.coalesce(F.length("text"), F.lit(0)))).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "copies")
