@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 BUCKETS = 1 << 14
 MOST_WORDS = (1 << 31) - 1
-# The trusted multinomial is counted from at most this many trusted documents.
-TRUSTED_LIMIT = 20_000
 THRESHOLD = -0.1
 
 
@@ -30,12 +28,12 @@ def words_of(text: Column) -> Column:
 
 
 def with_buckets(docs: DataFrame) -> DataFrame:
-    """Add ``buckets``: those of all ``words`` and pairs of neighbouring words."""
-    n = F.greatest(F.size("words") - 1, F.lit(0))
-    pairs = F.zip_with(F.slice("words", F.lit(1), n), F.slice("words", F.lit(2), n),
+    """Add ``__buckets``: those of all ``__words`` and pairs of neighbouring words."""
+    n = F.greatest(F.size("__words") - 1, F.lit(0))
+    pairs = F.zip_with(F.slice("__words", F.lit(1), n), F.slice("__words", F.lit(2), n),
                        lambda a, b: F.pmod(F.hash(a, b), F.lit(BUCKETS)))
-    return docs.withColumn("buckets", F.concat(
-        F.transform("words", lambda w: F.pmod(F.hash(w), F.lit(BUCKETS))), pairs))
+    return docs.withColumn("__buckets", F.concat(
+        F.transform("__words", lambda w: F.pmod(F.hash(w), F.lit(BUCKETS))), pairs))
 
 
 def with_repeated_words(docs: DataFrame) -> DataFrame:
@@ -46,32 +44,32 @@ def with_repeated_words(docs: DataFrame) -> DataFrame:
     step is a column of its own because a lambda would evaluate a nested
     expression anew for every element.
     """
-    n = F.greatest(F.size("words") - 2, F.lit(0))
-    hashes = F.zip_with(F.zip_with(F.slice("words", F.lit(1), n), F.slice("words", F.lit(2), n),
+    n = F.greatest(F.size("__words") - 2, F.lit(0))
+    hashes = F.zip_with(F.zip_with(F.slice("__words", F.lit(1), n), F.slice("__words", F.lit(2), n),
                                    lambda a, b: F.struct(a.alias("a"), b.alias("b"))),
-                        F.slice("words", F.lit(3), n), lambda ab, c: F.xxhash64(ab["a"], ab["b"], c))
-    places = F.flatten(F.transform("twice", lambda w: F.array(w["i"], w["i"] + 1, w["i"] + 2)))
-    return (docs.withColumn("hashes", hashes)
-            .withColumn("windows", F.when(
-                F.size(F.array_distinct("hashes")) < F.size("hashes"),
-                F.sort_array(F.transform("hashes", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
-            .withColumn("twice", F.filter("windows", lambda w, i: (
-                w["h"] == F.get("windows", i - 1)["h"]) | (w["h"] == F.get("windows", i + 1)["h"])))
-            .withColumn("n_repeat_words", F.when(F.col("twice").isNotNull(), F.size(F.array_distinct(places)))
+                        F.slice("__words", F.lit(3), n), lambda ab, c: F.xxhash64(ab["a"], ab["b"], c))
+    places = F.flatten(F.transform("__twice", lambda w: F.array(w["i"], w["i"] + 1, w["i"] + 2)))
+    return (docs.withColumn("__hashes", hashes)
+            .withColumn("__windows", F.when(
+                F.size(F.array_distinct("__hashes")) < F.size("__hashes"),
+                F.sort_array(F.transform("__hashes", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
+            .withColumn("__twice", F.filter("__windows", lambda w, i: (
+                w["h"] == F.get("__windows", i - 1)["h"]) | (w["h"] == F.get("__windows", i + 1)["h"])))
+            .withColumn("n_repeat_words", F.when(F.col("__twice").isNotNull(), F.size(F.array_distinct(places)))
                         .otherwise(0).cast("long"))
-            .drop("hashes", "windows", "twice"))
+            .drop("__hashes", "__windows", "__twice"))
 
 
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``words`` and the basic counts of every text; see :func:`judge_quality`."""
+    """Add ``__words`` and the basic counts of every text; see :func:`judge_quality`."""
     full = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(full, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    docs = docs.withColumns({"words": words_of(F.col(text)), "lines": lines})
+    docs = docs.withColumns({"__words": words_of(F.col(text)), "__lines": lines})
     return with_repeated_words(docs).withColumns({
-        "n_words": F.size("words").cast("long"),
+        "n_words": F.size("__words").cast("long"),
         "word_chars": F.length(F.regexp_replace(full, r"[\x20\x09-\x0D]+", "")).cast("long"),
         "n_symbols": F.regexp_count(full, F.lit(r"[#*$%&|<>]")).cast("long"),
-        "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long")}).drop("lines")
+        "n_dup_lines": (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long")}).drop("__lines")
 
 
 def log_ratios(trusted: DataFrame, corpus: DataFrame, text: str = "text") -> list[float]:
@@ -108,25 +106,23 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, text: str = "text",
     documents or an empty corpus all ratios are flat and only the basic rules
     decide.  Existing columns with these names are replaced.
     """
-    docs = docs.drop("words", "lines", "buckets", "total", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                     "base_failed", "llr", "kept")
+    docs = docs.drop("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "llr", "kept")
     weights = log_ratios(trusted, docs, text) if trusted.limit(1).count() else [0.0] * BUCKETS
     table = F.split(F.lit(",".join(f"{w:.6f}" for w in weights)), ",").cast("array<double>")
     scored = with_buckets(text_statistics(docs, text))
-    total = F.aggregate("buckets", F.lit(0.0), lambda s, b: s + F.get(table, b))
-    return (scored.withColumn("total", total).withColumns({
+    total = F.aggregate("__buckets", F.lit(0.0), lambda s, b: s + F.get(table, b))
+    return (scored.withColumn("__total", total).withColumns({
         "base_failed": (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
-        "llr": F.when(F.size("buckets") > 0, F.col("total") / F.size("buckets"))})
+        "llr": F.when(F.size("__buckets") > 0, F.col("__total") / F.size("__buckets"))})
         .withColumn("kept", ~F.col("base_failed") & (F.coalesce("llr", F.lit(0.0)) >= threshold))
-        .drop("words", "buckets", "total"))
+        .drop("__words", "__buckets", "__total"))
 
 
 def judge_document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Judge the whole ``documents`` table; documents labelled good are trusted."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
-    good = (spark.read.parquet(f"{base_dir}/labels.parquet").where("quality = 1").select("doc_id")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_LIMIT))
-    trusted = docs.join(F.broadcast(good), "doc_id", "left_semi")
+    good = spark.read.parquet(f"{base_dir}/labels.parquet").where("quality = 1").select("doc_id")
+    trusted = docs.join(good, "doc_id", "left_semi")
     return judge_quality(docs, trusted).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "llr")
