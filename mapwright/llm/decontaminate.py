@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,10 +64,15 @@ def _pairs(hashes: np.ndarray) -> np.ndarray:
     return mix(hashes[:-1] * np.uint64(3) + hashes[1:])
 
 
+def _words(texts: pa.Array) -> Words:
+    """Words without punctuation, all letters in lower case."""
+    return Words(pc.utf8_lower(texts), lower=False, punctuation=False)
+
+
 def build_index(items: list[tuple]) -> Index:
     """Index ``(item_id, text)`` rows; items without words are left out."""
     sentences = [re.split(r"[.?!][\x20\x09-\x0D]+", text or "") for _, text in items]
-    words = Words(pa.array([s for item in sentences for s in item], pa.string()), punctuation=False)
+    words = _words(pa.array([s for item in sentences for s in item], pa.string()))
     hashes, sizes = words.hashes(), np.diff(words.first)
     ends = np.cumsum([0] + [len(item) for item in sentences])
     ids, parts, rows, whole = [], [], [], []
@@ -168,7 +174,7 @@ def with_benchmark_items(docs: DataFrame, benchmark: DataFrame, threshold: float
     Keeps the rows and columns of ``docs`` and adds ``into`` (replaced if it
     exists): an array of structs with ``item_id``, ``score`` (share of the item's own
     BM25 score, or of its best piece's, reached by the best passage that holds it), ``question_overlap`` and
-    ``answer_overlap``; empty for clean texts.  A-Z count as a-z.  An item of one
+    ``answer_overlap``; empty for clean texts.  Letter case does not count.  An item of one
     sentence is all answer.  Texts and items without words, such as NULL, empty
     and blank ones or punctuation alone, match nothing.
     Repeated items are reported once each.
@@ -184,7 +190,7 @@ def with_benchmark_items(docs: DataFrame, benchmark: DataFrame, threshold: float
         def find(texts: pa.Array) -> pa.Array:
             index, ends, rows = shared.value, [0], []
             for block in blocks(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
-                hits = sorted(_hits(index, Words(block.column("text"), punctuation=False), threshold, overlap))
+                hits = sorted(_hits(index, _words(block.column("text")), threshold, overlap))
                 ends += (len(rows) + np.searchsorted([h[0] for h in hits], np.arange(len(block)), "right")).tolist()
                 rows += hits
             fields = [pa.array([index.ids[h[1]] for h in rows], item_type)] + [
