@@ -6,6 +6,8 @@ with the columns of ``documents``; the last adds where each row goes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,25 @@ from mapwright.llm.toxicity import detect_toxicity
 from mapwright.session import stage
 
 
+def _filtered(docs: DataFrame, find: Callable[[DataFrame], DataFrame], keep: str) -> DataFrame:
+    """The rows of ``docs`` for which ``keep`` holds in the result of ``find``.
+
+    ``find`` adds columns to its rows.  Columns of ``docs`` that it does not read get
+    other names meanwhile, so none is replaced by a result.
+    """
+    others = {c: f"__kept_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    found = find(docs.withColumnsRenamed(others)).where(keep)
+    return found.select(*[F.col(others.get(c, c)).alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents predicted to be toxic."""
+    """Drop documents predicted to be toxic.
+
+    NULL and empty texts are judged like any other and stay unless such texts are
+    mostly labelled toxic.  Repeated rows get the same verdict.
+    """
     labels = spark.read.parquet(f"{base_dir}/labels.parquet")
-    return detect_toxicity(docs, labels).where("predicted = 0").select(*docs.columns)
+    return _filtered(docs, lambda rows: detect_toxicity(rows, labels), "predicted = 0")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -36,13 +53,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item.
+
+    NULL and empty texts contain none and stay, as do repeated rows of clean texts.
+    """
     benchmark = spark.read.parquet(f"{base_dir}/benchmark.parquet")
-    return with_benchmark_items(docs, benchmark).where(F.size("benchmark_items") == 0).select(*docs.columns)
+    return _filtered(docs, lambda rows: with_benchmark_items(rows, benchmark), "size(benchmark_items) = 0")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their target weights."""
+    """Repeat or leave out documents so that sources reach their target weights.
+
+    Texts without words have no size and come as often as their source is repeated
+    whole.  Rows without a source are a source of their own.  Rows equal in id, source
+    and text are treated alike.
+    """
     keyed = docs.withColumn("__key", F.xxhash64("doc_id", "source", "text"))
     copies = (mix_sources(keyed, doc_id="__key").where("copies > 0")
               .groupBy(F.col("doc_id").alias("__key")).agg(F.max("copies").cast("int").alias("__copies")))
@@ -51,7 +76,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def shard(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Shuffle the rows into 16 shards of equal row counts."""
+    """Shuffle the rows into 16 shards of equal row counts.
+
+    NULL and empty texts and repeated rows take a place each.
+    """
     return shard_rows(docs)
 
 
