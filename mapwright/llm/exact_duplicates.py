@@ -29,10 +29,13 @@ def _bit(keys: list[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(64 * BITMAP_WORDS))
 
 
-def _mark_repeated(rows: DataFrame, candidates: DataFrame, keys: list[str], flag: str) -> DataFrame:
-    """Add ``flag``: whether several ``candidates`` may have the row's ``keys``."""
-    repeated = candidates.groupBy(*keys).count().where("count > 1")
-    bitmap = (repeated.select(_bit(keys).alias("__bit")).groupBy(F.shiftright("__bit", 6).alias("__word"))
+def mark_members(rows: DataFrame, members: DataFrame, keys: list[str], flag: str) -> DataFrame:
+    """Add ``flag``: whether ``members`` may have a row with the same ``keys``.
+
+    Where it is false there is none.  The table that every task gets for this has a
+    fixed size, however many members there are.
+    """
+    bitmap = (members.select(_bit(keys).alias("__bit")).groupBy(F.shiftright("__bit", 6).alias("__word"))
               .agg(F.bit_or(F.expr("shiftleft(1L, cast(__bit % 64 AS int))")).alias("__bits")))
     found = rows.withColumn("__bit", _bit(keys))
     found = found.join(F.broadcast(bitmap), F.shiftright("__bit", 6) == F.col("__word"), "left")
@@ -40,6 +43,11 @@ def _mark_repeated(rows: DataFrame, candidates: DataFrame, keys: list[str], flag
     return found.withColumn(flag, F.coalesce(hit, F.lit(False))).drop("__bit", "__word", "__bits")
 
 
+def _mark_repeated(rows: DataFrame, candidates: DataFrame, keys: list[str], flag: str) -> DataFrame:
+    """Add ``flag``: whether several ``candidates`` may have the row's ``keys``."""
+    return mark_members(rows, candidates.groupBy(*keys).count().where("count > 1"), keys, flag)
+
+
 def exact_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", carry=()) -> DataFrame:
     """Find rows with identical texts and choose the one that stays.
 

@@ -17,6 +17,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mapwright.llm.exact_duplicates import mark_members
+
 WORD = r"[^\x20\x09-\x0D]+"
 BUCKETS = 1 << 14
 MOST_WORDS = (1 << 31) - 1
@@ -122,7 +124,9 @@ def judge_document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Judge the whole ``documents`` table; documents labelled good are trusted."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
     good = spark.read.parquet(f"{base_dir}/labels.parquet").where("quality = 1").select("doc_id")
-    trusted = docs.join(good, "doc_id", "left_semi")
+    # Only texts that may be trusted are shuffled to meet the labels.
+    likely = mark_members(docs, good, ["doc_id"], "__likely").where("__likely").select("doc_id", "text")
+    trusted = likely.join(good.hint("merge"), "doc_id", "left_semi")
     return judge_quality(docs, trusted).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "llr")
