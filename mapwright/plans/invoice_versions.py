@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from mapwright.functions import checks, numbers, text
 from mapwright.functions.dates import is_iso_date
-from mapwright.operators.lines import latest_per_key
+from mapwright.operators.lines import distinct_lines, latest_per_key
 from mapwright.plans.delivery_jobs import (
     CURATED_KEY, CURATED_ORDER, RESENT_FILE_DETECTION_SQL, curated_invoice_updates, resent_files,
-    staged_content_lines,
 )
 from mapwright.plans.sql_fragments import WS, WS_CHARS, amount, iso_date_ok, line_reasons, qty
 from mapwright.session import job_dir, stage
@@ -43,11 +42,11 @@ def build_invoice_fact(spark: SparkSession, base_dir: str, out_dir: str | None =
     latest is chosen, so a newer invalid line never replaces an older valid one.
     """
     out_dir = out_dir or job_dir(spark, "build_invoice_fact")
-    lines = staged_content_lines(spark, invoice_lines(spark, base_dir), "invoice-fact-lines")
+    lines = invoice_lines(spark, base_dir)
     resent = stage(spark, resent_files(lines).select("file_name"), "invoice-fact-resent")
-    checked = (lines.join(resent, "file_name", "left_anti").select(*INVOICE_COLUMNS)
-               .withColumn("reasons", checks.line_check_failures()))
-    checked.where(F.size("reasons") > 0).write.parquet(os.path.join(out_dir, "quarantine"))
+    checked = lines.join(resent, "file_name", "left_anti").withColumn("reasons", checks.line_check_failures())
+    distinct_lines(checked.where(F.size("reasons") > 0), [*INVOICE_COLUMNS, "reasons"]) \
+        .write.parquet(os.path.join(out_dir, "quarantine"))
     valid = checked.where(F.size("reasons") == 0).drop("reasons")
     facts = os.path.join(out_dir, "invoice_lines")
     latest_per_key(valid, CURATED_KEY, CURATED_ORDER).select(*typed_invoice_line()).write.parquet(facts)

@@ -447,16 +447,16 @@ def shipment_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shipments delivered in more than one version, with what changed.
 
     A version is a distinct (carrier, origin, destination, shipped_at) of a
-    shipment id, NULL equal to NULL.  Counts are distinct counts that combine
-    map-side; nothing per shipment is collected.
+    shipment id, NULL equal to NULL.  Repeats are removed first, on each map task;
+    a field changed if the versions left differ in it or only some have it.
     """
-    ships = shipments(spark, base_dir)
-    changed = {c: (F.count_distinct(F.struct(c)) > 1).alias(f"{c}_changed") for c in SHIPMENT_CONTENT}
-    return (ships.groupBy("shipment_id")
-            .agg(F.count_distinct(F.struct(*SHIPMENT_CONTENT)).alias("versions"),
-                 F.min("received_at").alias("first_received"),
-                 F.max("received_at").alias("last_received"),
-                 *changed.values())
+    versions = shipments(spark, base_dir).groupBy("shipment_id", *SHIPMENT_CONTENT).agg(
+        F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    changed = [(F.coalesce(F.min(c) != F.max(c), F.lit(False))
+                | ((F.count(c) > 0) & (F.count(c) < F.count(F.lit(1))))).alias(f"{c}_changed") for c in SHIPMENT_CONTENT]
+    return (versions.groupBy("shipment_id")
+            .agg(F.count(F.lit(1)).alias("versions"), F.min("first").alias("first_received"),
+                 F.max("last").alias("last_received"), *changed)
             .where(F.col("versions") > 1))
 
 

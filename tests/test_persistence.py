@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from mapwright.operators.lines import latest_per_key
 from mapwright.plans import delivery_jobs as D
 from mapwright.plans import ingest
 from mapwright.sources import csv as C
@@ -128,9 +129,41 @@ def test_stage_round_trips_below_the_checkpoint_folder(spark):
     assert all(os.path.normpath(urlparse(p).path).startswith(root + os.sep) for p in staged.inputFiles())
 
 
-def test_staged_resent_detection_matches_unstaged_lines(spark):
+def test_resent_files_have_the_same_lines_as_the_earliest(spark):
     lines = spark.read.parquet(f"{data_dir('odd')}/invoice_lines.parquet")
-    hashed = D.hashed_content_lines(lines)
-    staged = D.staged_content_lines(spark, lines, "resent_test")
-    cols = ["file_name", "original_file", "lines"]
-    assert rows(D.resent_files(staged), cols) == rows(D.resent_files(hashed), cols)
+    # made-up copies for the test: one whole, one with an altered city, one with a line less
+    name = lines.groupBy("file_name").count().orderBy(F.desc("count"), "file_name").first()["file_name"]
+    one, last = lines.where(F.col("file_name") == name), lines.where(F.col("file_name") == name).agg(F.max("line_no")).first()[0]
+    later = one.withColumn("loaded_at", F.expr("loaded_at + INTERVAL 900 DAYS"))
+    altered = F.when(F.col("line_no") == last, F.lit("elsewhere")).otherwise(F.col("city"))
+    lines = (lines.unionByName(later.withColumn("file_name", F.lit("copy"))).unionByName(later.withColumn("file_name", F.lit("copy")))
+             .unionByName(later.withColumns({"file_name": F.lit("altered"), "city": altered}))
+             .unionByName(later.withColumn("file_name", F.lit("short")).where(F.col("line_no") < last)))
+    content, time = {}, {}
+    for r in lines.collect():
+        content.setdefault(r.file_name, set()).add(tuple(r[c] for c in D.FILE_LINE_CONTENT))
+        time[r.file_name] = min(time.get(r.file_name, r.loaded_at), r.loaded_at)
+    expected = set()
+    for f in content:
+        first = min((time[g], g) for g in content if content[g] == content[f])[1]
+        if first != f:
+            expected.add((f, first, len(content[f])))
+    found = {tuple(r) for r in D.resent_files(lines).select("file_name", "original_file", "lines").collect()}
+    assert found == expected and "copy" in {f for f, _, _ in found}
+
+
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    target = str(tmp_path / "t")
+    rows = spark.range(1000).selectExpr("id k", "1 version", "'old' v")
+    latest = lambda df: latest_per_key(df, ["k"], ["version"])
+    assert len(store.merge_buckets(spark, target, rows, ["k"], latest, buckets=16)) == 16
+    before = set(store.read_current(spark, target).inputFiles())
+    new = spark.createDataFrame([(5, 2, "new"), (5, 2, "new"), (None, 1, "null key")], "k long, version int, v string")
+    touched = store.merge_buckets(spark, target, new, ["k"], latest)
+    after = store.read_current(spark, target)
+    assert len(touched) <= 2 and after.columns == rows.columns and after.count() == 1001
+    assert {r.k: r.v for r in after.where("v != 'old'").collect()} == {5: "new", None: "null key"}
+    kept = before & set(after.inputFiles())
+    assert kept and not any(f"__bucket={b}/" in path for path in kept for b in touched)
+    assert store.merge_buckets(spark, target, new.limit(0), ["k"], latest) == []
+    assert store.read_current(spark, target).count() == 1001
