@@ -43,16 +43,42 @@ def plain_address(url):
     return F.when(host != "", address)
 
 
+def absolute_url(target, base):
+    """``target`` as a link on the page ``base`` means it.
+
+    Takes whole URLs, ``//host/path``, ``/path``, ``?query`` and ``path`` with leading
+    ``./`` or ``../`` parts.  Other schemes (``mailto:``), empty targets and relative
+    ones on a page without a host give NULL.
+    """
+    root = F.regexp_extract(base, r"^[^:/?#]+://[^/?#]+", 0)
+    path = F.regexp_extract(base, r"^[^:/?#]+://[^/?#]+([^?#]*)", 1)
+    folder = F.regexp_replace(path, r"[^/]*$", "")
+    up = F.length(F.regexp_extract(target, r"^(?:\./)*((?:\.\./)*)", 1)) / 3
+    parts = F.filter(F.split(folder, "/"), lambda part: part != "")
+    kept = F.slice(parts, 1, F.greatest(F.size(parts) - up.cast("int"), F.lit(0)))
+    rest = F.regexp_replace(target, r"^(?:\.{1,2}/)+", "")
+    relative = F.concat(root, F.lit("/"), F.array_join(F.transform(kept, lambda part: F.concat(part, F.lit("/"))), ""), rest)
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+            .when((target == "") | (root == "") | target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+            .when(target.startswith("//"), F.concat(F.regexp_extract(root, r"^[^:]+:", 0), target))
+            .when(target.startswith("/"), F.concat(root, target))
+            .when(target.startswith("?"), F.concat(root, path, target))
+            .when(target.startswith("#"), F.concat(F.regexp_extract(base, r"^[^#]*", 0), target))
+            .otherwise(relative))
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Addresses that name the same page: ``src``, ``dst``.
 
     Edges come from canonical links and refresh redirects in the page's HTML.
-    Relative targets and pages without a URL give no edge.
+    Relative targets are read from the page's own URL.  Pages without a URL give
+    no edge.
     """
     found = F.array(*[F.regexp_extract(F.coalesce(html, F.lit("")), p, 1)
                       for p in (CANONICAL, REFRESH)])
     return (pages.select(F.col(url).alias("src"), F.explode(found).alias("dst"))
-            .where("src IS NOT NULL AND dst LIKE '%://%'"))
+            .select("src", absolute_url(F.col("dst"), F.col("src")).alias("dst"))
+            .where("src IS NOT NULL AND dst IS NOT NULL"))
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -82,13 +108,18 @@ def filter_urls(pages: DataFrame, rules: DataFrame, links: DataFrame | None = No
     Adds ``host``, ``path``, ``rule`` (the rule that decided, NULL if none fits),
     ``alias_of`` (the smallest address of its aliases) and ``verdict``.  Of two
     equally long rules an allow wins.  A URL without a rule is blocked if an alias
-    is blocked by a rule and none is allowed by one.  A NULL or malformed URL has
+    is blocked by a rule and none is allowed by one; aliases count even if they are
+    only named in ``links`` and no page of their own.  A NULL or malformed URL has
     an empty host and path, no aliases, and is allowed.  Repeated rows get the same
     verdict.  Existing columns with these names are replaced.
     """
     pages = pages.drop("host", "path", "rule", "alias_of", "verdict")
     spark = pages.sparkSession
-    urls = pages.select(F.col(url).alias("url")).where(F.col("url").isNotNull()).distinct()
+    urls = pages.select(F.col(url).alias("url"))
+    if links is not None:
+        links = stage(spark, links.select("src", "dst"), "url-links")
+        urls = urls.union(links.select("src")).union(links.select("dst"))
+    urls = urls.where(F.col("url").isNotNull()).distinct()
     ruled = stage(spark, urls.join(match_rules(urls, rules), "url", "left")
                   .withColumn("address", plain_address(F.col("url"))), "url-rules")
     if links is not None:

@@ -1,15 +1,17 @@
 """Mixing, sharding, URL rules, quality rules and the whole pipeline."""
 
 import collections
+from urllib.parse import urljoin
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from mapwright.llm.mixing import mix_sources
 from mapwright.llm.quality_rules import judge_quality
 from mapwright.llm.sharding import permute, shard_rows
-from mapwright.llm.url_filters import RULES, filter_urls, page_links
+from mapwright.llm.url_filters import RULES, absolute_url, filter_urls, page_links
 from tests.conftest import data_dir
 
 SCHEMA = "doc_id long, text string, source string, copies string"
@@ -79,6 +81,25 @@ def test_url_verdicts_follow_rules_then_aliases(spark):
     assert filter_urls(pages.limit(0), rules).count() == 0
 
 
+def test_links_to_urls_without_a_page_pass_on_their_rules(spark):
+    # made-up pages: their canonical links name addresses that were never fetched
+    link = '<link rel="canonical" href="{}">'.format
+    rows = [(1, "https://a.org/x/p?q", link("https://b.net/es/1")), (2, "https://c.net/de/y/p", link("../../es/2")),
+            (3, "https://d.org/", link("mailto:someone")), (4, "https://e.org/1", link("//e.net/fr/1")),
+            (5, "https://f.org/1", link("https://f.com/1")), (5, "https://f.org/1", link("https://f.net/es/"))]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
+    found = {r.page_id: r.verdict for r in filter_urls(pages, rules, page_links(pages)).collect()}
+    assert found == {1: "block", 2: "block", 3: "allow", 4: "block", 5: "allow"}
+
+
+@pytest.mark.parametrize("target", ["https://x.org/", "//h.org/a", "/a/b", "?q=1", "#top", "c", "./c", "../c", "../../../c", "d/e?f"])
+def test_relative_links_are_resolved_like_urljoin(spark, target):
+    for base in ("http://g.org/a/b/c?x=/y", "http://g.org", "http://g.org/a/"):
+        found = spark.range(1).select(absolute_url(F.lit(target), F.lit(base))).first()[0]
+        assert found.split("#")[0].rstrip("/") == urljoin(base, target).split("#")[0].rstrip("/")
+
+
 def test_quality_counts_and_verdicts(spark):
     prose = " ".join(f"w{i % 40 + i // 40 * (i % 2) }" for i in range(80))
     junk = " ".join(f"<{i}|{i * i}>" for i in range(80))
