@@ -23,7 +23,7 @@ from mapwright.llm.words import Words, blocks, mix
 from mapwright.session import stage
 
 STEMS = (4, 5, 6, 7)
-POSITIVE_LIMIT, UNLABELLED_LIMIT, FEATURE_LIMIT = 5_000, 20_000, 30_000
+POSITIVE_LIMIT, UNLABELLED_LIMIT = 5_000, 20_000
 EDGES = b".,;:!?()[]{}\"'|#*$%&<>"
 _EDGE = np.isin(np.arange(256), np.frombuffer(EDGES, np.uint8))
 
@@ -94,7 +94,7 @@ def train(docs: DataFrame, positives: DataFrame, unlabelled: DataFrame, prior: f
     """Features (sorted hashes) and weights from two lists of ``doc_id``.
 
     At most POSITIVE_LIMIT and UNLABELLED_LIMIT documents are used, picked by a
-    hash of their id.
+    hash of their id.  Every feature of at least three confirmed texts is weighed.
     """
     spark = docs.sparkSession
 
@@ -112,8 +112,7 @@ def train(docs: DataFrame, positives: DataFrame, unlabelled: DataFrame, prior: f
 
     toxic = pick(positives, POSITIVE_LIMIT)
     counted = (docs.join(toxic, "doc_id", "left_semi").select("text").mapInArrow(hashes, "feature long")
-               .groupBy("feature").count().where("count >= 3")
-               .orderBy(F.desc("count"), "feature").limit(FEATURE_LIMIT))
+               .groupBy("feature").count().where("count >= 3"))
     features = np.sort(counted.select("feature").toArrow().column(0).to_numpy().view(np.uint64))
     shared = spark.sparkContext.broadcast(features)
 

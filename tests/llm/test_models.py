@@ -95,3 +95,12 @@ def test_toxic_texts_are_found_among_unlabelled_ones(spark):
     assert found[9000].predicted == found[9001].predicted == 0 and found[None].predicted == 1
     assert detect_toxicity(docs, labels.limit(0)).where("predicted = 1").count() == 0
     assert detect_toxicity(docs.limit(0), labels).count() == 0
+
+
+def test_rare_toxic_terms_count_beside_many_common_words(spark):
+    # made-up words: each confirmed text has thousands of common words and one rare term
+    common = " ".join(f"c{i:05d}" for i in range(31000))
+    docs = spark.range(80).selectExpr("id doc_id", f"'{common}' || if(id % 2 = 1, ' zz' || id % 4 || 'quo', '') text")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id long, toxic int")
+    found = {r.doc_id: r.predicted for r in detect_toxicity(docs, labels).collect()}
+    assert found == {i: i % 2 for i in range(80)}
