@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapwright.llm.words import Words, blocks, mix
+from mapwright.session import stage
 
 K1, B = 1.2, 0.75
 PASSAGE = 64           # words; a query is two neighbouring passages
@@ -50,12 +52,12 @@ class Index:
     ids: list
     terms: np.ndarray
     best: np.ndarray
-    first: np.ndarray
     items: np.ndarray
     impacts: np.ndarray
     block_first: np.ndarray
     block_ids: np.ndarray
     block_best: np.ndarray
+    block_opens: np.ndarray
     parts: list
     whole: np.ndarray
 
@@ -102,26 +104,28 @@ def build_index(items: list[tuple]) -> Index:
     term, item, impact = term[order], item[order], impact[order]
     first = np.searchsorted(term, np.arange(len(terms) + 1))
     opens = np.flatnonzero(np.diff(term * (len(rows) + 1) + item // ITEM_BLOCK, prepend=-1))
-    return Index(ids, terms, np.maximum.reduceat(impact, first[:-1]) if len(terms) else impact, first, item,
+    return Index(ids, terms, np.maximum.reduceat(impact, first[:-1]) if len(terms) else impact, item,
                  impact, np.searchsorted(term[opens], np.arange(len(terms) + 1)), item[opens] // ITEM_BLOCK,
-                 np.maximum.reduceat(impact, opens) if len(opens) else impact, parts, np.array(whole, int))
+                 np.maximum.reduceat(impact, opens) if len(opens) else impact, np.append(opens, len(item)), parts, np.array(whole, int))
 
 
-def _gather(first: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    """Places of all postings of ``terms``."""
-    sizes = first[terms + 1] - first[terms]
-    return np.repeat(first[terms] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+def _gather(first: np.ndarray, lists: np.ndarray) -> np.ndarray:
+    """All places in ``lists``, where list k goes from ``first[k]`` up to ``first[k + 1]``."""
+    sizes = first[lists + 1] - first[lists]
+    return np.repeat(first[lists] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 def search(index: Index, terms: np.ndarray, threshold: float) -> list[tuple[int, float]]:
-    """All items scoring at least ``threshold`` for a query of distinct terms."""
+    """All items scoring at least ``threshold`` for a query of distinct terms.
+
+    Postings are read only in blocks whose best scores can reach it.
+    """
     at = _gather(index.block_first, terms)
     bound = np.bincount(index.block_ids[at], index.block_best[at])
     live = bound >= threshold - 1e-9
     if not live.any():
         return []
-    at = _gather(index.first, terms)
-    at = at[live[index.items[at] // ITEM_BLOCK]]
+    at = _gather(index.block_opens, at[live[index.block_ids[at]]])
     scores = np.bincount(index.items[at], index.impacts[at])
     return [(int(i), float(scores[i])) for i in np.flatnonzero(scores >= threshold - 1e-9)]
 
@@ -200,12 +204,22 @@ def with_benchmark_items(docs: DataFrame, benchmark: DataFrame, threshold: float
         return find
 
     item_type = items.select("item_id").limit(0).toArrow().schema.field(0).type
-    found = []
-    for k in range(passes):
+    def search_part(k, texts):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k)
         rows = [(r["item_id"], r["text"]) for r in part.orderBy("item_id", "text").collect()]
-        found.append(finder(spark.sparkContext.broadcast(build_index(rows)))(F.col(text)))
-    return docs.withColumn(into, F.concat(*found) if passes > 1 else found[0])
+        return finder(spark.sparkContext.broadcast(build_index(rows)))(texts)
+
+    if passes == 1:
+        return docs.withColumn(into, search_part(0, F.col(text)))
+    # One job per index, so that a worker holds one at a time.  The row numbers
+    # stay what they are once they are written.
+    docs = stage(spark, docs.withColumn("__row", F.monotonically_increasing_id()), "benchmark-texts")
+    found = [stage(spark, docs.select("__row", search_part(k, F.col(text)).alias("__found"))
+                   .where(F.size("__found") > 0), "benchmark-hits") for k in range(passes)]
+    hits = reduce(DataFrame.unionByName, found).groupBy("__row").agg(
+        F.array_sort(F.flatten(F.collect_list("__found"))).alias("__found"))
+    return (docs.join(hits, "__row", "left").withColumn(into, F.coalesce("__found", F.array().cast(kind)))
+            .drop("__row", "__found"))
 
 
 def find_benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -101,7 +101,7 @@ def test_benchmark_search_returns_all_items_above_the_threshold():
         query = sorted({rng.randrange(len(index.terms)) for _ in range(rng.randrange(1, 60))})
         scores = {}
         for term in query:
-            for k in range(index.first[term], index.first[term + 1]):
+            for k in range(*index.block_opens[index.block_first[term:term + 2]]):
                 scores[index.items[k]] = scores.get(index.items[k], 0) + index.impacts[k]
         want = {i for i, s in scores.items() if s >= 0.3}
         assert {i for i, _ in search(index, pa.array(query).to_numpy(), 0.3)} == want
@@ -165,3 +165,22 @@ def test_punctuation_can_separate_words():
     w = Words(pa.array(["\u00abAb\u00bb,c\u2019d### ***", "\u3001", "x\u3002", "e\u0301", None]), punctuation=False)
     assert [bytes(w.data[a:b]).decode() for a, b in zip(w.start, w.end)] == ["ab", "c", "d", "x", "e\u0301"]
     assert w.first.tolist() == [0, 3, 3, 4, 5, 5]
+
+
+def test_a_benchmark_searched_in_several_passes_gives_the_same_items(spark, monkeypatch):
+    rng = random.Random(12)
+    text = lambda n: " ".join(f"w{rng.randrange(400)}" for _ in range(n))
+    items = [(i, f"{text(30)}. {text(8)}") for i in range(40)]
+    rows = [(i, f"{text(i)} {items[i][1]} {text(20)} {items[(i * 7) % 40][1]}", "kept") for i in range(0, 40, 3)]
+    rows += [(100, text(300), "kept"), (101, None, None), (101, None, None), (102, "", "kept")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, benchmark_items string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+
+    def found():
+        got = with_benchmark_items(docs, bench)
+        assert got.columns == docs.columns
+        return sorted((r.doc_id, [x.item_id for x in r.benchmark_items]) for r in got.collect())
+    once = found()
+    assert all({i, (i * 7) % 40} <= set(hits) for i, hits in once if i < 100) and not any(h for i, h in once if i >= 100)
+    monkeypatch.setattr("mapwright.llm.decontaminate.INDEX_BYTES", 2000)
+    assert found() == once
