@@ -74,6 +74,21 @@ def test_only_changed_columns_are_computed(spark, tmp_path):
     assert len([f for f in folders if f.startswith("attempt=")]) == 2
 
 
+def test_new_and_dropped_columns_are_not_compared(spark, tmp_path):
+    root = str(tmp_path / "values")
+    lines = spark.createDataFrame([("in/a.csv", n, "x") for n in range(9)], "file_name string, line_no int, city string")
+    routes = spark.createDataFrame([(1, "a", "s")], "seq int, file_config_name string, transformation string")
+
+    def update(column):
+        table = spark.createDataFrame([(1, "s", column, None, "DirectMap", "city")], RULES)
+        return M.update_mapped_values(lines, routes, table, root)
+
+    for column, rows in (("one", 9), ("two", 18)):
+        changes = update(column)
+        assert "hashpartitioning" not in changes._jdf.queryExecution().executedPlan().toString()
+        assert changes.count() == rows
+
+
 def test_substring_bounds_beyond_32_bits(spark):
     df = spark.createDataFrame([("abcdef",)], "c string")
     far = 99_999_999_999
