@@ -11,6 +11,7 @@ from mapwright.functions import checks, numbers
 from mapwright.operators import classify
 from mapwright.operators.lines import distinct_lines
 from mapwright.operators.routing import file_stem
+from mapwright.session import stage
 from mapwright.sources.tables import LINE_KEY, invoice_lines
 
 # The ship modes a line may carry, after trimming and upper-casing.
@@ -48,15 +49,18 @@ def predict_ship_modes(lines: DataFrame, seed: int = SEED) -> DataFrame:
     only if it beats the majority mode on the hold-out, else every line gets
     the majority mode.
     """
-    lines = distinct_lines(lines).withColumn("label", ship_mode_label(F.col("ship_mode")))
+    # All steps below read the staged features, so lines are de-duplicated and parsed once.
+    lines = stage(lines.sparkSession, distinct_lines(lines).select(
+        *LINE_KEY, ship_mode_label(F.col("ship_mode")).alias("label"),
+        *[value.alias(name) for name, value in line_features().items()]), "line-features")
     bucket = F.abs(F.xxhash64(F.lit(seed), *LINE_KEY)) % 1000
     lines = lines.withColumn("__holdout", bucket < int(HOLDOUT_SHARE * 1000))
-    feats = line_features()
+    feats = {name: F.col(name) for name in line_features()}
     labelled = lines.where(F.col("label").isNotNull())
     train = labelled.where(~F.col("__holdout"))
     held = labelled.where(F.col("__holdout"))
-    model = classify.fit(train, LINE_KEY, "label", feats, SHIP_MODES)
-    model_acc, majority_acc = classify.accuracy(model, held, LINE_KEY, "label", feats)
+    model = classify.fit(train, "label", feats, SHIP_MODES)
+    model_acc, majority_acc = classify.accuracy(model, held, "label", feats)
     model.use_model = model_acc > majority_acc
     log.info("ship-mode model hold-out accuracy %.4f, majority rule %.4f, using %s",
              model_acc, majority_acc, "model" if model.use_model else "majority")
