@@ -54,6 +54,13 @@ def preview_limit(df: DataFrame, keys, n: int = 20) -> DataFrame:
     return df.orderBy(*keys).limit(n)
 
 
+def _replace(value: Column, pattern: str, replacement: str) -> Column:
+    """Replace a regex; one that only stands for itself is searched as plain text, which is faster."""
+    if pattern and not set(pattern) & set("\\.[]{}()*+?^$|") and not set(replacement) & set("\\$"):
+        return F.replace(value, F.lit(pattern), F.lit(replacement))
+    return F.regexp_replace(value, pattern, replacement)
+
+
 def replace_all_columns(df: DataFrame, steps, text_casts: dict[str, Column] | None = None
                         ) -> DataFrame:
     """Apply ordered regex replacements to every column, making all text.
@@ -67,6 +74,6 @@ def replace_all_columns(df: DataFrame, steps, text_casts: dict[str, Column] | No
         return text_casts.get(name, F.col(f"`{name}`").cast("string"))
 
     return df.select([
-        functools.reduce(lambda e, s: F.regexp_replace(e, s[0], s[1]), steps, as_text(c)).alias(c)
+        functools.reduce(lambda e, s: _replace(e, *s), steps, as_text(c)).alias(c)
         for c in df.columns
     ])

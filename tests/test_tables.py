@@ -39,6 +39,14 @@ def test_preview_and_replace_all(spark):
     assert [r["code-Id"] for r in out.collect()] == ['x"""1', 'y"""2', None]
 
 
+def test_plain_patterns_are_replaced_without_a_regex(spark):
+    df = spark.createDataFrame([("a-b.c$",), (None,)], "c string")
+    plain = T.replace_all_columns(df, [("-", '"'), ("b", "")])
+    assert "regexp_replace" not in plain._jdf.queryExecution().optimizedPlan().toString()
+    assert [r["c"] for r in plain.collect()] == ['a".c$', None]
+    assert T.replace_all_columns(df, [("[a-c]", "x"), (r"\.", "$0$0")]).first()["c"] == "x-x..x$"
+
+
 def test_aggregates(spark):
     df = df_of(spark)
     assert A.row_count(df).first()["n"] == 3
