@@ -88,7 +88,8 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     files = rank_files(read_progress(spark, target)).withColumnRenamed("file_path", "file_name")
     data = read_if_exists(spark, _data_path(target), LINE_SCHEMA)
     data = spark.createDataFrame([], LINE_SCHEMA) if data is None else data
-    return data.join(files, ["file_name", "run"]).select(*INVOICE_COLUMNS, "batch_order")
+    # There is one row per file, so all tasks can hold them and no line is shuffled.
+    return data.join(F.broadcast(files), ["file_name", "run"]).select(*INVOICE_COLUMNS, "batch_order")
 
 
 def incremental_file_ingest(spark: SparkSession, base_dir: str, target: str | None = None

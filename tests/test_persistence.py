@@ -9,6 +9,7 @@ from mapwright.plans import delivery_jobs as D
 from mapwright.plans import ingest
 from mapwright.sources import csv as C
 from mapwright.sources import store
+from mapwright.sources.tables import INVOICE_CONTENT_COLUMNS
 from tests.conftest import data_dir
 
 
@@ -167,3 +168,19 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     assert kept and not any(f"__bucket={b}/" in path for path in kept for b in touched)
     assert store.merge_buckets(spark, target, new.limit(0), ["k"], latest) == []
     assert store.read_current(spark, target).count() == 1001
+
+
+def test_ingested_lines_get_their_rank_without_a_shuffle(spark, tmp_path):
+    landed = spark.sql("SELECT 'a.csv' file_path, 'erp' feed, timestamp_ntz'2024-01-02 00:00:00' received_at")
+    lines = spark.range(3).selectExpr("'a.csv' file_name", "cast(id AS int) line_no",
+                                      "timestamp_ntz'2024-01-02 00:00:00' loaded_at", *[f"'x' {c}" for c in INVOICE_CONTENT_COLUMNS])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ingest.run_ingest(spark, landed, lines, str(tmp_path / "t"))
+        found = ingest.read_ingested(spark, str(tmp_path / "t"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert [r["batch_order"] for r in found.collect()] == [1, 1, 1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin [file_name" in plan
