@@ -99,3 +99,18 @@ def test_a_file_that_arrives_late_keeps_its_lines(spark, tmp_path):
         J.start_dedupe_lines(J.read_stream(spark, feed, J.INVOICE_SCHEMA), out, checkpoint).awaitTermination()
     found = spark.read.parquet(out).select("file_name", "line_no").collect()
     assert len(found) == len(set(found)) == 9
+
+
+def test_lines_seen_are_kept_on_disk_whatever_the_session_sets(spark, tmp_path):
+    session = spark.newSession()
+    for key in J.STATE_CONF:
+        session.conf.unset(key)
+    feed = str(tmp_path / "feed")
+    session.range(9).selectExpr("'a.csv' file_name", "cast(id % 3 AS int) line_no").write.parquet(feed)
+    stream = J.read_stream(session, feed, "file_name string, line_no int")
+    query = J.start_dedupe_lines(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    metrics = next(p for p in query.recentProgress if p["numInputRows"])["stateOperators"][0]["customMetrics"]
+    assert any(name.startswith("rocksdb") for name in metrics)
+    assert session.read.parquet(str(tmp_path / "out")).count() == 3
+    assert all(session.conf.get(key, None) is None for key in J.STATE_CONF)
