@@ -6,6 +6,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from mapwright.operators.lookup import rate_pieces
 from mapwright.plans import invoice_reports
 from mapwright.sources import store
 from mapwright.streaming import jobs as J
@@ -114,3 +115,21 @@ def test_lines_seen_are_kept_on_disk_whatever_the_session_sets(spark, tmp_path):
     assert any(name.startswith("rocksdb") for name in metrics)
     assert session.read.parquet(str(tmp_path / "out")).count() == 3
     assert all(session.conf.get(key, None) is None for key in J.STATE_CONF)
+
+
+def test_rates_are_worked_out_once_for_all_batches(spark, tmp_path, monkeypatch):
+    calls = []
+    monkeypatch.setattr(J, "rate_pieces", lambda rates: calls.append(1) or rate_pieces(rates))
+    ships = [(i, "f", "c", "a", "b", f"2024-01-0{i} 00:00:00", i) for i in range(1, 5)]
+    feed = str(tmp_path / "ships")
+    spark.createDataFrame(ships, "shipment_id bigint, source_file string, carrier string, origin string, "
+                          "destination string, shipped_at string, day int").selectExpr(
+        "* EXCEPT (day)", "cast(make_date(2024, 2, day) AS timestamp_ntz) AS received_at").repartition(2).write.parquet(feed)
+    rates = spark.createDataFrame([(1, "c", "a", "b", "2024-01-02 00:00:00", "2024-01-03 00:00:00", 5.0)],
+                                  "rate_id int, rate_carrier string, rate_origin string, rate_destination string, "
+                                  "rate_effective_date string, rate_expiry_date string, ocean_l1q_ou double")
+    stream = J.read_stream(spark, feed, J.SHIPMENT_SCHEMA, max_files_per_trigger=1)
+    J.start_shipment_rate_lookup(stream, rates, str(tmp_path / "o"), str(tmp_path / "ck")).awaitTermination()
+    assert store.committed_batches(spark, str(tmp_path / "o")) == 2 and len(calls) == 1
+    found = J.read_shipment_rate_lookup(spark, str(tmp_path / "o")).orderBy("shipped_at").collect()
+    assert [r["picked_rate"] for r in found] == [None, 5.0, 5.0, None]
