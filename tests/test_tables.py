@@ -77,3 +77,13 @@ def test_inline_table_and_inferred_csv(spark, tmp_path):
     assert str(typed.first()["d"]) == "2021-03-09"
     inferred = C.csv_scan_inferred(spark, out)
     assert dict(inferred.dtypes)["q"] == "int"
+
+
+def test_types_of_all_columns_are_checked_by_one_expression(spark):
+    table = spark.createDataFrame([("007", "3000000000", "2024-02-29", "2024-02-29 10:00:00", "1e3", "TRUE", "tin", None),
+                                   (None, "5", "2024-02-28", "2024-02-28", "7", "false", "2024-02-30", None)],
+                                  ", ".join(f"c{i} string" for i in range(8)))
+    types = C.column_types(table)
+    assert dict(types.collect()) == dict(enumerate(["int", "bigint", "date", "timestamp", "double", "boolean", "string"]))
+    plan = types._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("partial_bit_and") == 1
