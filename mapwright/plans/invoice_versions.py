@@ -71,15 +71,20 @@ FROM v WHERE k = 1
 def invoice_line_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every version of each invoice line with the period in which it was current.
 
-    The rows of one load are first reduced to the last of each line, which combines
-    map-side; only those are put in time order.  A load that repeats the
+    The rows of each line are shuffled and put in order once; all steps follow that
+    order.  The last row of a load counts for it, and a load that repeats the
     current content adds no version.
     """
-    loads = latest_per_key(curated_invoice_updates(invoice_lines(spark, base_dir)),
-                           [*CURATED_KEY, "loaded_at"], ["file_name", "line_no"])
+    in_order = Window.partitionBy(*CURATED_KEY).orderBy(*CURATED_ORDER)
     in_time = Window.partitionBy(*CURATED_KEY).orderBy("loaded_at")
-    content = F.struct(*VERSION_CONTENT)
-    changed = loads.withColumn("__same", content.eqNullSafe(F.lag(content).over(in_time))).where("NOT __same")
+    rows = curated_invoice_updates(invoice_lines(spark, base_dir))
+    ends_load = F.lead(F.lit(1)).over(in_order).isNull() | ~F.col("loaded_at").eqNullSafe(
+        F.lead("loaded_at").over(in_order))
+    loads = rows.withColumn("__last", ends_load).where("__last")
+    new = F.lag(F.lit(1)).over(in_time).isNull()
+    for c in VERSION_CONTENT:
+        new = new | ~F.col(c).eqNullSafe(F.lag(c).over(in_time))
+    changed = loads.withColumn("__new", new).where("__new")
     return changed.select(*CURATED_KEY, F.row_number().over(in_time).alias("version"),
                           F.col("loaded_at").alias("valid_from"), F.lead("loaded_at").over(in_time).alias("valid_to"),
                           *VERSION_CONTENT)

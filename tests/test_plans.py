@@ -2,7 +2,7 @@
 
 import pytest
 
-from mapwright.plans import invoice_recipes, invoice_reports, rate_jobs, rule_jobs
+from mapwright.plans import invoice_recipes, invoice_reports, invoice_versions, rate_jobs, rule_jobs
 from tests.conftest import data_dir
 
 
@@ -62,3 +62,22 @@ def test_filter_reaches_the_scan(spark):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "PushedFilters: [IsNotNull(rate_carrier), IsNotNull(rate_destination), " \
            "EqualTo(rate_carrier,kestrel line), EqualTo(rate_destination,velhalden bay)]" in p
+
+
+def write_lines(spark, folder, rows):
+    """Invoice lines of (file, line, day loaded, invoice, quantity); the rest is made up."""
+    spark.createDataFrame(rows, "file_name string, line_no int, day string, invoice_id string, quantity string").selectExpr(
+        "file_name", "line_no", "cast(day AS timestamp_ntz) AS loaded_at", "'2024-01-05' AS accounting_date", "quantity",
+        "invoice_id", "'1' AS invoice_line_number", "'ABCDE-12345' AS erp_commodity_id", "'1.00' AS amount",
+        "'Bergen' AS city", "'SEA' AS ship_mode").write.parquet(str(folder / "invoice_lines.parquet"))
+    return str(folder)
+
+
+def test_line_history_shuffles_lines_once(spark, tmp_path):
+    base = write_lines(spark, tmp_path, [
+        ("a", 1, "2024-01-01", "7", "1"), ("a", 2, "2024-01-01", "7", "2"), ("b", 1, "2024-01-02", "7", "2"),
+        ("b", 1, "2024-01-02", "7", "2"), ("c", 1, "2024-01-03", "7", None), ("d", 1, "2024-01-04", "7", "2")])
+    history = invoice_versions.invoice_line_history(spark, base)
+    assert plan(history).count("Exchange hashpartitioning") == 1
+    assert [(r["version"], r["valid_from"].day, r["valid_to"] and r["valid_to"].day, r["quantity"])
+            for r in history.orderBy("version").collect()] == [(1, 1, 3, "2"), (2, 3, 4, None), (3, 4, None, "2")]
