@@ -68,7 +68,9 @@ def overlap_pairs(df: DataFrame, keys, id_col: str, lo: str, hi: str, carry=())
     later = df.where(F.col(lo) <= F.col(hi)).select(*keys, row.alias("__y"), month_index(lo).alias("__bucket"))
     x, y = F.col("__x"), F.col("__y")
     starts_first = (x[lo] < y[lo]) | ((x[lo] == y[lo]) & (x[id_col] < y[id_col]))
-    pairs = earlier.join(later, [*keys, "__bucket"]).where(starts_first & (y[lo] <= x[hi]))
+    # Spark takes the rows spread over months for as few as the intervals, and would
+    # broadcast them all to every task.
+    pairs = earlier.hint("merge").join(later, [*keys, "__bucket"]).where(starts_first & (y[lo] <= x[hi]))
     in_order = x[id_col] < y[id_col]
     pairs = pairs.select(*keys, F.when(in_order, x).otherwise(y).alias("__a"),
                          F.when(in_order, y).otherwise(x).alias("__b"))

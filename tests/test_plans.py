@@ -81,3 +81,13 @@ def test_line_history_shuffles_lines_once(spark, tmp_path):
     assert plan(history).count("Exchange hashpartitioning") == 1
     assert [(r["version"], r["valid_from"].day, r["valid_to"] and r["valid_to"].day, r["quantity"])
             for r in history.orderBy("version").collect()] == [(1, 1, 3, "2"), (2, 3, 4, None), (3, 4, None, "2")]
+
+
+def test_overlapping_rates_are_not_spread_over_months_in_every_task(spark, tmp_path):
+    rates = [(i, "c", "a", "b", f"2024-01-{i:02d} 00:00:00", "2024-12-31 00:00:00", float(i % 2)) for i in range(1, 5)]
+    spark.createDataFrame(rates, "rate_id int, rate_carrier string, rate_origin string, rate_destination string, "
+                          "rate_effective_date string, rate_expiry_date string, ocean_l1q_ou double"
+                          ).write.parquet(str(tmp_path / "freight_rates.parquet"))
+    pairs = rate_jobs.rate_interval_overlaps(spark, str(tmp_path))
+    assert pairs.count() == 6
+    assert "BroadcastHashJoin" not in plan(pairs)
