@@ -281,14 +281,20 @@ def review_sample_per_file(spark: SparkSession, base_dir: str, k: int = REVIEW_S
     """A seeded sample of ``k`` distinct lines from every file.
 
     Lines are ranked by a seeded hash of their key, so the choice does not
-    depend on where rows are stored.  ``dense_rank`` gives copies of a line
-    the same rank; the ``<= k`` filter becomes a per-task group limit before
-    the shuffle, so a huge file contributes at most ``k`` lines per task.
+    depend on where rows are stored.  Each file's lines are dealt into a few groups;
+    ``k`` lines are no higher than the ``k``-th lowest of the groups' lowest hashes, so
+    only lines up to there are ranked and no task sorts whole files.  ``dense_rank``
+    gives copies of a line the same rank.
     """
     lines = invoice_lines(spark, base_dir)
     h = F.xxhash64(F.lit(seed), "file_name", "line_no")
+    lowest = lines.groupBy("file_name", F.pmod(h, F.lit(4 * k)).alias("__group")).agg(F.min(h).alias("__h"))
+    limits = lowest.groupBy(F.col("file_name").alias("__file")).agg(
+        F.get(F.sort_array(F.collect_list("__h")), F.lit(k - 1)).alias("__limit"))
+    near = lines.join(F.broadcast(limits), F.col("file_name").eqNullSafe(F.col("__file"))).where(
+        F.col("__limit").isNull() | (h <= F.col("__limit"))).select(*lines.columns)
     w = Window.partitionBy("file_name").orderBy(h, F.col("line_no"))
-    picked = lines.withColumn("__r", F.dense_rank().over(w)).where(F.col("__r") <= k)
+    picked = near.withColumn("__r", F.dense_rank().over(w)).where(F.col("__r") <= k)
     return picked.drop("__r").dropDuplicates(["file_name", "line_no"])
 
 

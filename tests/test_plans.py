@@ -91,3 +91,14 @@ def test_overlapping_rates_are_not_spread_over_months_in_every_task(spark, tmp_p
     pairs = rate_jobs.rate_interval_overlaps(spark, str(tmp_path))
     assert pairs.count() == 6
     assert "BroadcastHashJoin" not in plan(pairs)
+
+
+def test_review_sample_ranks_only_lines_that_may_be_drawn(spark, tmp_path):
+    base = write_lines(spark, tmp_path, [("a", i, "2024-01-01", "7", "1") for i in range(500)] * 2
+                       + [("b", i, "2024-01-01", "7", "1") for i in range(3)])
+    sample = invoice_reports.review_sample_per_file(spark, base)
+    lowest = spark.read.parquet(f"{base}/invoice_lines.parquet").where("file_name = 'a'").selectExpr(
+        "line_no", f"xxhash64({invoice_reports.REVIEW_SAMPLE_SEED}, file_name, line_no) AS h").distinct().orderBy("h").limit(5)
+    drawn = {(r["file_name"], r["line_no"]) for r in sample.collect()}
+    assert drawn == {("a", r["line_no"]) for r in lowest.collect()} | {("b", i) for i in range(3)}
+    assert "__limit" in plan(sample)
