@@ -2,6 +2,7 @@
 
 import pytest
 
+from mapwright.operators.lines import distinct_lines_in_place
 from mapwright.plans import invoice_recipes, invoice_reports, invoice_versions, rate_jobs, rule_jobs
 from tests.conftest import data_dir
 
@@ -102,3 +103,14 @@ def test_review_sample_ranks_only_lines_that_may_be_drawn(spark, tmp_path):
     drawn = {(r["file_name"], r["line_no"]) for r in sample.collect()}
     assert drawn == {("a", r["line_no"]) for r in lowest.collect()} | {("b", i) for i in range(3)}
     assert "__limit" in plan(sample)
+
+
+@pytest.mark.parametrize("most_copied", [0, 10])
+def test_lines_without_copies_are_not_shuffled(spark, tmp_path, most_copied):
+    base = write_lines(spark, tmp_path, [("a", i, "2024-01-01", "7", "1") for i in range(50)]
+                       + [("a", i, "2024-01-01", "7", "1") for i in range(5)])
+    table = spark.read.parquet(f"{base}/invoice_lines.parquet")
+    found = distinct_lines_in_place(table, ["city"], most_copied)
+    assert found.columns == ["file_name", "line_no", "city"]
+    assert sorted(r["line_no"] for r in found.collect()) == list(range(50))
+    assert ("LeftAnti" in plan(found)) == (most_copied > 0)
