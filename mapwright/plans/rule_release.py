@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapwright.operators import rules as R
-from mapwright.operators.lines import distinct_lines
+from mapwright.operators.lines import distinct_lines_in_place
 from mapwright.plans.route_and_map import routing_plan, tag_lines
 from mapwright.sources.csv import control_table
 from mapwright.sources.tables import LINE_KEY, file_routes, invoice_lines, read_table, rule_mappings
@@ -51,7 +51,7 @@ def release_impact(lines: DataFrame, routes: DataFrame, old: DataFrame, new: Dat
                 F.lit(name).alias("output_column"),
                 (~_final_text(before, name).eqNullSafe(_final_text(after, name))).alias("changed"),
                 F.lit("ok").alias("status")) for name in outputs]))
-    tagged = tag_lines(distinct_lines(lines, [c for c in columns if c in needed]), plans[0])
+    tagged = tag_lines(distinct_lines_in_place(lines, [c for c in columns if c in needed]), plans[0])
     return (tagged.select(F.col("__set").alias("ruleset"), F.inline(cases))
             .groupBy("ruleset", "output_column", "status")
             .agg(F.count(F.lit(1)).alias("lines"), F.sum(F.col("changed").cast("bigint")).alias("changed"))

@@ -3,7 +3,7 @@
 import pytest
 
 from mapwright.operators.lines import distinct_lines_in_place
-from mapwright.plans import invoice_recipes, invoice_reports, invoice_versions, rate_jobs, rule_jobs
+from mapwright.plans import invoice_recipes, invoice_reports, invoice_versions, rate_jobs, rule_jobs, rule_release
 from tests.conftest import data_dir
 
 
@@ -114,3 +114,8 @@ def test_lines_without_copies_are_not_shuffled(spark, tmp_path, most_copied):
     assert found.columns == ["file_name", "line_no", "city"]
     assert sorted(r["line_no"] for r in found.collect()) == list(range(50))
     assert ("LeftAnti" in plan(found)) == (most_copied > 0)
+
+
+def test_release_impact_leaves_lines_without_copies_in_place(spark):
+    p = plan(rule_release.rule_release_impact(spark, data_dir("sf0.001")))
+    assert "LeftAnti" in p and "LeftSemi" in p
