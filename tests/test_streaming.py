@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from mapwright.operators.lookup import rate_pieces
 from mapwright.plans import invoice_reports
+from mapwright.plans import route_and_map as RM
 from mapwright.sources import store
 from mapwright.streaming import jobs as J
 from tests.conftest import data_dir
@@ -133,3 +134,31 @@ def test_rates_are_worked_out_once_for_all_batches(spark, tmp_path, monkeypatch)
     assert store.committed_batches(spark, str(tmp_path / "o")) == 2 and len(calls) == 1
     found = J.read_shipment_rate_lookup(spark, str(tmp_path / "o")).orderBy("shipped_at").collect()
     assert [r["picked_rate"] for r in found] == [None, 5.0, 5.0, None]
+
+
+def test_routed_lines_come_once_whichever_batches_repeat_them(spark, tmp_path):
+    # Made-up lines: 40,000 of one file, so in two blocks; the second and third batch repeat some.
+    names = [c.split()[0] for c in J.INVOICE_SCHEMA.split(", ")]
+    line = lambda rows, file="'inv.1.csv'": rows.selectExpr(
+        f"{file} file_name", "cast(id AS int) line_no", "timestamp_ntz'2024-05-20 10:00:00' loaded_at", *[f"'x' {n}" for n in names[3:]])
+    batches = [line(spark.range(1, 30_001)), line(spark.range(29_990, 40_001)).unionByName(line(spark.range(40_000, 40_001))),
+               line(spark.range(1, 40_011)), line(spark.range(-1, 2), "'other.csv'")]
+    routes = spark.createDataFrame([(1, "inv", "s")], "seq int, file_config_name string, transformation string")
+    rules = spark.createDataFrame([(1, "s", "o", None, "DirectMap", "city")], "seq int, transformation string, "
+                                  "output_column string, dependent_column string, command string, logic string")
+    plan = RM.routing_plan(routes, rules, names)
+    feed, out, checkpoint = (str(tmp_path / n) for n in ("feed", "out", "checkpoint"))
+    for rows in batches:
+        rows.write.mode("append").parquet(feed)
+        query = J.start_route_and_map(J.read_stream(spark, feed, J.INVOICE_SCHEMA), plan, out, checkpoint)
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    found = J.read_route_and_map(spark, out).groupBy("status").agg(
+        F.count(F.lit(1)), F.count_distinct("file_name", "line_no")).orderBy("status").collect()
+    assert [tuple(r) for r in found] == [("mapped", 40_010, 40_010), ("no_route", 3, 3)]
+
+
+def test_a_replayed_batch_does_not_meet_its_own_lines(spark, tmp_path):
+    lines = spark.range(6).selectExpr("'a.csv' file_name", "cast(id % 3 AS int) line_no")
+    for batch, new in ((0, 3), (0, 3), (1, 0)):
+        assert J.new_lines(lines, str(tmp_path / "seen"), batch).count() == new
