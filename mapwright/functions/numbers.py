@@ -10,6 +10,8 @@ from mapwright.functions._util import as_col
 # A decimal number with optional sign, digits with an optional fraction (or a
 # fraction alone) and an optional exponent, with surrounding white space.
 _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+# Most numbers are of this kind and need no other look.
+_FEW_DIGITS = r"^[0-9]{1,9}\z"
 _SURROUNDING_WS = r"^\s+|\s+$"
 # Sign, whole part, fraction and exponent of such a number.
 _PARTS = r"^([+-]?)(\d*)\.?(\d*)[eE]([+-]?\d+)$"
@@ -27,11 +29,13 @@ def cast_int(c) -> Column:
     ``'1,200'``, ``''`` and values outside the 32-bit range give NULL.
     """
     c = as_col(c)
+    plain = c.cast("string").rlike(_FEW_DIGITS)
     text = F.regexp_replace(c.cast("string"), _SURROUNDING_WS, "")
     # The fraction is cut from the text, as a cast would round a long one.
     whole = F.regexp_replace(text, r"^(?<sign>[+-]?)(?<digits>\d*)\.\d*$", "${sign}0${digits}")
     number = F.when(text.rlike("[eE]"), _cut_exponential(text)).otherwise(whole).try_cast("decimal(38,18)")
-    return F.when(c.cast("string").rlike(_NUMBER), number.try_cast("int"))
+    return (F.when(plain, c.cast("string").cast("int"))
+            .when(c.cast("string").rlike(_NUMBER), number.try_cast("int")))
 
 
 def _cut_exponential(text) -> Column:

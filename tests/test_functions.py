@@ -178,3 +178,10 @@ def test_cast_int_cuts_long_fractions(spark):
     values = {"0.9999999999999999999": 0, "-1.99999999999999999999": -1, "1.5": 1, "12e1": 120}
     df = spark.createDataFrame([(v,) for v in values], "t string")
     assert {r.t: r.n for r in df.select("t", numbers.cast_int("t").alias("n")).collect()} == values
+
+
+def test_short_and_long_digits_read_alike(spark):
+    rows = [("7", 7), ("000000007", 7), ("0000000007", 7), ("999999999", 999999999), ("2147483647", 2147483647),
+            ("2147483648", None), ("7\n", 7), ("", None), (None, None)]
+    found = spark.createDataFrame(rows, "text string, want int").select(numbers.cast_int("text").alias("got"), "want").collect()
+    assert [r["got"] for r in found] == [r["want"] for r in found]
