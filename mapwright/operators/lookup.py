carrier_monthly_rate_cost: cut only crowded lanes in time

Symptom: Pricing shipments costs more per row once a table has over 2 million rows.
Evidence: From 1.2 to 12.5 million shipments CPU time grew from 82 to 1299 s and shuffled data from 271 to 5794 MB. All lanes were cut in time although none was too large for one task, so the shipments were worked out several times and joined with totals.
Fix: Only lanes with too many shipments for one task are cut. The rate that holds at a cut is carried into later stretches, so shipments are neither read twice nor joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 898 -> 493 s, shuffle 5.94 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.27 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 789 -> 705 MB; at 6 GB of input CPU 4856 -> 2044 s, shuffle 38.80 -> 12.84 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 2.84 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1043 -> 418 s, shuffle 5.96 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.26 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 789 -> 705 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mapwright.functions.dates import strict_timestamp_seconds
 from mapwright.operators.intervals import range_lookup
-from mapwright.operators.sweep import running, time_cuts
+from mapwright.operators.sweep import crowded_keys, running, stretch, time_cuts
 
 LANE = ["carrier", "origin", "destination"]
 RATE_LANE = ["rate_carrier", "rate_origin", "rate_destination"]
@@ -102,22 +102,33 @@ def price_shipments(groups: DataFrame, pieces: DataFrame, rows_per_cut: int | No
 
     ``groups`` has the lane columns and ``shipped_at``, each row once.  Pieces and
     shipments of a lane are put in one order, and a shipment takes the last piece
-    before it, so it meets one row however many rates overlap.  Without a readable
-    time, a full lane or a rate the counts are 0.  ``table`` is one that ``groups``
-    come from and that is cheaper to count.
+    before it, so it meets one row however many rates overlap.  Only lanes with too
+    many shipments for one task are cut in time.  Without a readable time, a full lane
+    or a rate the counts are 0.  ``table`` is one that ``groups`` come from and that is
+    cheaper to count.
     """
     at, values = strict_timestamp_seconds("shipped_at"), ["valid_rates", "n_rates", "picked_rate"]
     complete = at.isNotNull()
     for c in LANE:
         complete = complete & F.col(c).isNotNull()
-    # Rows that can find nothing are spread over groups of their own.
-    apart = F.when(complete, 0).otherwise(1 + F.pmod(F.xxhash64(*SHIPMENT_GROUP), F.lit(1000)))
-    ships = groups.withColumns({"__t": at, "__kind": F.lit(1), "__apart": apart})
     known = pieces.select(*[F.col(r).alias(c) for c, r in zip(LANE, RATE_LANE)], F.col("since").alias("__t"),
-                          F.lit(0).alias("__kind"), F.lit(0).alias("__apart"), F.struct(*values).alias("__piece"))
-    cuts = time_cuts(ships, "__t", rows_per_cut, table)
+                          F.lit(0).alias("__kind"), F.lit(0).alias("__part"), F.struct(*values).alias("__piece"))
+    part, table = F.lit(0), groups if table is None else table
+    crowded = crowded_keys(table, LANE, rows_per_cut)
+    if crowded is not None:
+        cuts = time_cuts(table.where(crowded).select(at.alias("__t")), "__t", rows_per_cut)
+        part = F.when(crowded, stretch(at, cuts)).otherwise(0)
+        known = known.withColumn("__part", F.when(crowded, stretch("__t", cuts)).otherwise(0))
+        # The last piece of a stretch may hold in any later one.
+        last = (known.where(crowded & (F.col("__part") < len(cuts))).groupBy(*LANE, "__part")
+                .agg(F.max("__t").alias("__t"), F.max_by("__piece", "__t").alias("__piece")))
+        known = known.unionByName(last.select(*LANE, "__t", F.lit(0).alias("__kind"), F.explode(
+            F.sequence(F.col("__part") + 1, F.lit(len(cuts)))).alias("__part"), "__piece"))
+    # Rows that can find nothing are spread over parts of their own.
+    apart = F.when(complete, part).otherwise(-1 - F.pmod(F.xxhash64(*SHIPMENT_GROUP), F.lit(1000)))
+    ships = groups.withColumns({"__t": at, "__kind": F.lit(1), "__part": apart})
     both = ships.unionByName(known, allowMissingColumns=True)
-    priced = running(both, [*LANE, "__apart"], ["__t", "__kind"], {"__found": ("last", "__piece")}, cuts).where("__kind = 1")
+    priced = running(both, [*LANE, "__part"], ["__t", "__kind"], {"__found": ("last", "__piece")}).where("__kind = 1")
     counts = [F.coalesce(f"__found.{c}", F.lit(0)).cast("bigint").alias(c) for c in values[:2]]
     return priced.select(*groups.columns, *counts, F.col("__found.picked_rate").alias("picked_rate"))
 

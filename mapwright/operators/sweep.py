@@ -31,6 +31,20 @@ def time_cuts(df: DataFrame, at: str, rows_per_cut: int | None = None, table: Da
     return sorted({int(t) for t in df.approxQuantile(at, shares, 0.2 / (wanted + 1))})
 
 
+def crowded_keys(df: DataFrame, keys, rows_per_cut: int | None = None) -> Column | None:
+    """A condition that holds for keys with too many rows for one task; None if there are none.
+
+    A key is crowded above ``rows_per_cut`` rows and above its share of a table that
+    has the most cuts, so there are never more than ``MOST_CUTS`` such keys.
+    """
+    most, rows = rows_per_cut or ROWS_PER_CUT, df.count()
+    if rows <= most:
+        return None
+    crowded = (df.dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
+               .where(F.col("__rows") > max(most, rows // MOST_CUTS)).select(*keys).collect())
+    return F.struct(*keys).isin([F.struct(*[F.lit(v) for v in key]) for key in crowded]) if crowded else None
+
+
 def stretch(at, cuts: list[int]) -> Column:
     """How many of the cuts lie at or before a time."""
     return sum((F.when(as_col(at) >= c, 1).otherwise(0) for c in cuts), F.lit(0))

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from mapwright.operators import lookup
-from mapwright.operators.sweep import running, time_cuts
+from mapwright.operators.sweep import crowded_keys, running, time_cuts
 from tests.test_lookup import RATE_SCHEMA, SHIP_SCHEMA, brute_lookup
 
 
@@ -51,3 +51,18 @@ def test_each_shipment_takes_one_piece_of_many_overlapping_rates(spark, rows_per
     assert {tuple(r[:4]): r.valid_rates for r in found} == {tuple(r[:4]): r[4] for r in joined}
     resolved = lookup.resolve_lookup(lookup.match_rates(groups, table, groups), lookup.SHIPMENT_GROUP).collect()
     assert {tuple(r[:4]): r.n_rates for r in found} == {tuple(r[:4]): r.n_rates for r in resolved}
+
+
+def test_only_lanes_with_too_many_shipments_are_cut_in_time(spark):
+    ships = [("hot" if i < 40 else f"c{i % 9}", "x", "y", moment(i, False)) for i in range(100)]
+    rates = [(i, c, "x", "y", moment(a, False), moment(a + 20, True), float(a)) for i, (c, a) in enumerate(
+        [("hot", 1), ("hot", 30), ("c3", 45), (None, 1)])]
+    groups, table = spark.createDataFrame(ships, SHIP_SCHEMA), spark.createDataFrame(rates, RATE_SCHEMA)
+    assert crowded_keys(groups, lookup.LANE, 50) is None
+    assert {r.carrier for r in groups.where(crowded_keys(groups, lookup.LANE, 15)).collect()} == {"hot"}
+    for rows_per_cut in (50, 15):
+        found = lookup.price_shipments(groups, lookup.rate_pieces(table), rows_per_cut)
+        # The shipments are neither read twice nor joined.
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert "Join" not in plan and plan.count("1 AS __kind") == 1
+        assert {tuple(r[:4]): (r.n_rates, r.picked_rate) for r in found.collect()} == brute_lookup(ships, rates)
