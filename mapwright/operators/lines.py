carrier_monthly_rate_cost: shuffle the latest shipments once, not doubled

Symptom: Choosing the latest record of each shipment moves more data than the table holds.
Evidence: The order of the records names all their columns, yet each row was sent twice over, as the row and as its place in the order.
Fix: Where the order has all columns, its greatest value is the latest row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 898 -> 493 s, shuffle 5.94 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.27 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 789 -> 705 MB; at 6 GB of input CPU 4856 -> 2044 s, shuffle 38.80 -> 12.84 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 2.84 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1043 -> 418 s, shuffle 5.96 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.26 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 789 -> 705 MB.

@@ -74,11 +74,12 @@ def latest_per_key(df: DataFrame, keys, order) -> DataFrame:
 
     Implemented as ``max_by`` over a struct of the order columns, which
     aggregates partially on each map task: a key with many versions never
-    has to be gathered in one place.
+    has to be gathered in one place.  If the order has all columns, it is the row.
     """
     others = [c for c in df.columns if c not in keys]
     order_key = F.struct(*[F.col(c) for c in order])
-    picked = F.max_by(F.struct(*[F.col(c) for c in others]), order_key)
+    picked = (F.max(order_key) if set(others) <= set(order)
+              else F.max_by(F.struct(*[F.col(c) for c in others]), order_key))
     return (df.groupBy(*keys).agg(picked.alias("__row"))
             .select(*keys, *[F.col("__row." + c).alias(c) for c in others])
             .select(*df.columns))

@@ -170,6 +170,15 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     assert store.read_current(spark, target).count() == 1001
 
 
+def test_a_row_ordered_by_all_its_columns_is_aggregated_once(spark):
+    rows = [(1, None, "z"), (1, 2, None), (1, 2, "a"), (1, 2, "a"), (None, None, None), (None, None, "b"), (2, None, None)]
+    df = spark.createDataFrame(rows, "k long, version int, v string")
+    latest = latest_per_key(df, ["k"], ["version", "v"])
+    assert sorted(map(tuple, latest.collect()), key=str) == sorted(
+        [(1, 2, "a"), (None, None, "b"), (2, None, None)], key=str)
+    assert "max_by" not in latest._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_ingested_lines_get_their_rank_without_a_shuffle(spark, tmp_path):
     landed = spark.sql("SELECT 'a.csv' file_path, 'erp' feed, timestamp_ntz'2024-01-02 00:00:00' received_at")
     lines = spark.range(3).selectExpr("'a.csv' file_name", "cast(id AS int) line_no",
