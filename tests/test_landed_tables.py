@@ -34,6 +34,15 @@ def test_records_keep_quotes_breaks_and_missing_fields(spark):
         {"id": "8", "day": "2024-03-01", "note": None}, {"id": "9", "day": None, "note": None}]
 
 
+def test_the_header_is_read_once_per_file(spark):
+    # Made-up files: a name that comes twice, a missing one, and texts without records.
+    records = csv_records(files(spark, [("a.csv", "id,ID,,x\n1,2,3,4\n,5\n"), ("b.csv", "x\n7,8\n"), *FILES[3:]]))
+    found = {(r["file_path"], r["record_no"]): r["record"] for r in records.where("record_no > 0").collect()}
+    assert found == {("a.csv", 1): {"id": "1", "x": "4"}, ("a.csv", 2): {"id": None, "x": None}, ("b.csv", 1): {"x": "7"}}
+    per_record, per_file = records._jdf.queryExecution().optimizedPlan().toString().split("Generate ")
+    assert "regexp_extract(body" in per_file and "regexp_extract(body" not in per_record
+
+
 def test_records_match_the_csv_module(spark):
     table = read_table(spark, data_dir("sf0.001"), "landed_csv").select("file_path", "body")
     got = {(r["file_path"], r["record_no"]): r["record"] for r in csv_records(table).collect()}
