load_typed_landed_csv: check the type of each value once

Symptom: Finding the column types reads all records twice.
Evidence: The types per kind of file are summed up from those per file and then joined to them, and each side checked every value anew (27 and 22 s CPU).
Fix: What is found per file is staged, and both sides read that small table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2026 -> 417 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.52 GB, longest task 195 -> 17 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 11384 -> 1618 s, shuffle 0.02 -> 0.01 GB, spill 1.51 -> 1.51 GB, read 4.76 -> 3.57 GB, longest task 960 -> 69 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1835 -> 430 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.52 GB, longest task 178 -> 19 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mapwright.functions.types import TYPES, fitting_types, narrowest_type
 from mapwright.operators.routing import file_stem
-from mapwright.session import job_dir
+from mapwright.session import job_dir, stage
 from mapwright.sources.csv import csv_records
 from mapwright.sources.tables import read_table
 
@@ -34,14 +34,15 @@ def column_types(records: DataFrame) -> DataFrame:
 
     ``records`` has ``file_path``, ``kind``, ``record_no`` and ``record``.  Every value
     says which types it fits; what fits all of them is a bitwise AND, so files and
-    kinds of any size combine map-side.
+    kinds of any size combine map-side.  The values are read once: what is found per
+    file is staged, and the kinds are summed up from that.
     """
     is_record = F.col("record_no") > 0
     value = F.when(is_record, F.col("value"))
     cells = records.select("file_path", "kind", "record_no", F.explode("record").alias("column_name", "value"))
-    per_file = cells.groupBy("file_path", "kind", "column_name").agg(
+    per_file = stage(records.sparkSession, cells.groupBy("file_path", "kind", "column_name").agg(
         F.count_if(is_record).alias("records"), F.count_if(is_record & F.col("value").isNull()).alias("empty"),
-        F.bit_and(F.when(value.isNotNull(), fitting_types(value))).alias("bits"))
+        F.bit_and(F.when(value.isNotNull(), fitting_types(value))).alias("bits")), "column-types")
     per_kind = per_file.groupBy("kind", "column_name").agg(narrowest_type(F.bit_and("bits")).alias("kind_type"))
     column_type = narrowest_type(F.col("bits"))
     return per_file.join(per_kind, ["kind", "column_name"]).select(

@@ -74,6 +74,14 @@ def test_typed_tables_and_report(spark, tmp_path):
     assert sorted(r["id"] for r in costs.collect()) == [7, 8, 9, 5_000_000_000]
 
 
+def test_values_are_read_once_to_find_types(spark):
+    records = csv_records(files(spark).selectExpr("file_path", "'k' kind", "body"))
+    types = landed_tables.column_types(records)
+    assert "Generate" not in types._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.column_name, r.kind_type) for r in types.collect()} == {
+        ("id", "bigint"), ("day", "timestamp"), ("note", "string"), ("on", "boolean"), ("share", "double")}
+
+
 def test_release_impact_matches_mapping_both_versions(spark):
     base = data_dir("sf0.001")
     lines, routes, old = invoice_lines(spark, base), file_routes(spark, base), rule_mappings(spark, base)
